@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding the raw tables as
 ``<name>.parquet`` and returns the report as a DataFrame.  The ten reports the
-shop publishes are also written to the catalog database ``pizza_reports``
-(replacing the earlier version atomically) and returned as read back from it.
+shop publishes are also written to the catalog database ``pizza_reports`` of
+the default warehouse (replacing the earlier version atomically) and returned
+as read back from it.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenline.operators import approx, counts, delivery, menu, quality, reports, rows
-from ovenline.sources import catalog
+from ovenline.plans.refresh import default_warehouse
+from ovenline.session import run_token
 from ovenline.sources.tables import deliveries, order_lines, read_raw
 
-REPORT_DATABASE = "pizza_reports"
 
-
-def publish_report(spark: SparkSession, name: str, report: DataFrame, database: str = REPORT_DATABASE) -> DataFrame:
-    """Publish one report as ``database.name`` and return it as read back from the catalog."""
-    return catalog.publish_table(report, database, name, catalog.default_root(spark, database))
+def publish_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Publish one report into the default warehouse and return it as read back from the catalog."""
+    warehouse = default_warehouse(spark)
+    return warehouse.publish(warehouse.report_database, "reports", name, report, run_token())
 
 
 # ---- the ten published reports -------------------------------------------------

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from ovenline.session import run_token
 
+# Text tables keep leading and trailing spaces of values (Spark's CSV writer trims by default).
+TEXT_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -90,7 +93,9 @@ def publish_table(
     Returns the table as read back through the catalog.
     """
     location = f"{root.rstrip('/')}/{name}/{version or run_token()}"
-    df.write.format(fmt).options(**dict(options or {})).mode("overwrite").save(location)
+    write_options = dict(TEXT_WRITE_OPTIONS if fmt == "csv" else {})
+    write_options.update(options or {})
+    df.write.format(fmt).options(**write_options).mode("errorifexists").save(location)
     return point_table_at(df.sparkSession, database, name, location, df.schema, fmt, options)
 
 
@@ -110,9 +115,11 @@ def replace_table_in_place(
     spark = df.sparkSession
     create_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+    write_options = dict(TEXT_WRITE_OPTIONS if fmt == "csv" else {})
+    write_options.update(options or {})
     (
         df.write.format(fmt)
-        .options(**dict(options or {}))
+        .options(**write_options)
         .option("path", location)
         .mode("overwrite")
         .saveAsTable(f"{database}.{name}")
