@@ -15,10 +15,17 @@ contents one uninterrupted run gives, however often the run was stopped.
 
 The six delivered-pizza reports share one join: the weighted delivered lines
 are written once to the run's work folder and each report scans that table.
+
+Staging tables are partitioned by ``load``: the refresh writes one load named
+after its run id, and :mod:`ovenline.plans.incremental` adds later batches as
+further loads.  Each report version records the loads it reflects in a
+``_loads`` file inside its folder (hidden from readers), so an incremental
+update knows exactly which rows a report already counts.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -35,6 +42,9 @@ from ovenline.sources.tables import read_all_raw
 
 STAGING_DATABASE = "pizza_staging"
 REPORT_DATABASE = "pizza_reports"
+# Partition column of the staging tables: the run or batch that loaded the rows.
+LOAD = "load"
+_LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
 
 # Called after each table is published, with the table's name.
 ProgressHook = Callable[[str], None]
@@ -58,6 +68,32 @@ def _is_complete(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path.suffix("/_SUCCESS")))
 
 
+def _write_text(spark: SparkSession, location: str, content: str) -> None:
+    path, fs = _hadoop_path(spark, location)
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(content.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def _read_text(spark: SparkSession, location: str) -> str | None:
+    path, fs = _hadoop_path(spark, location)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def check_load_id(load_id: str) -> str:
+    if not _LOAD_ID.match(load_id):
+        raise ValueError(f"load ids may hold letters, digits and _.:- only: {load_id!r}")
+    return load_id
+
+
 def _table_location(spark: SparkSession, database: str, name: str) -> str | None:
     if not spark.catalog.tableExists(f"{database}.{name}"):
         return None
@@ -88,19 +124,77 @@ class Warehouse:
         # One fresh folder per attempt; the run id prefix lets a resumed run recognise its own tables.
         return f"{self.root}/{layer}/{name}/{run_id}--{uuid.uuid4().hex[:8]}"
 
+    def qualified_root(self) -> str:
+        path, fs = _hadoop_path(self.spark, self.root)
+        return fs.makeQualified(path).toString().rstrip("/")
+
     def done_in_run(self, database: str, name: str, run_id: str) -> bool:
+        """True when the table already holds a complete version written by run ``run_id`` here."""
         location = _table_location(self.spark, database, name)
         if not location:
             return False
-        leaf = location.rstrip("/").rsplit("/", 1)[-1]
-        return leaf.startswith(f"{run_id}--") and _is_complete(self.spark, location)
-
-    def publish(self, database: str, layer: str, name: str, df: DataFrame, run_id: str) -> DataFrame:
+        parent, leaf = location.rstrip("/").rsplit("/", 1)
+        return (
+            parent.startswith(self.qualified_root() + "/")
+            and leaf.startswith(f"{run_id}--")
+            and _is_complete(self.spark, location)
+        )
+
+    def publish(
+        self, database: str, layer: str, name: str, df: DataFrame, run_id: str, loads: list[str] | None = None
+    ) -> DataFrame:
+        """Write a new version of a table and switch the catalog to it.
+
+        ``loads`` (default: the run id) is recorded in the version folder as the
+        staging loads the table reflects.
+        """
         location = self.folder(layer, name, run_id)
         options = catalog.TEXT_WRITE_OPTIONS if self.fmt == "csv" else {}
         df.write.format(self.fmt).options(**options).mode("errorifexists").save(location)
+        _write_text(self.spark, f"{location}/_loads", "\n".join(loads or [run_id]))
         return catalog.point_table_at(self.spark, database, name, location, df.schema, self.fmt)
 
+    def loads_of(self, database: str, name: str) -> list[str]:
+        """The staging loads the current version of a published table reflects."""
+        location = _table_location(self.spark, database, name)
+        content = _read_text(self.spark, f"{location}/_loads") if location else None
+        return [line for line in (content or "").splitlines() if line]
+
+    def publish_staging(self, name: str, df: DataFrame, run_id: str, load_id: str) -> DataFrame:
+        """Replace a staging table by a new one holding ``df`` as its only load."""
+        location = self.folder("staging", name, run_id)
+        loaded = df.withColumn(LOAD, F.lit(check_load_id(load_id)))
+        loaded.write.format(self.fmt).partitionBy(LOAD).mode("errorifexists").save(location)
+        table = catalog.qualified(self.staging_database, name)
+        catalog.create_database(self.spark, self.staging_database)
+        columns = ", ".join(f"{catalog.quote_ident(f.name)} {f.dataType.simpleString()}" for f in loaded.schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING {self.fmt} PARTITIONED BY ({LOAD}) LOCATION '{location}'"
+        )
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        return self.table(self.staging_database, name)
+
+    def staging_loads(self, name: str) -> list[str]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {catalog.qualified(self.staging_database, name)}").collect()
+        return [r[0].split("=", 1)[1] for r in rows]
+
+    def add_staging_load(self, name: str, df: DataFrame, load_id: str) -> None:
+        """Add ``df`` to a staging table as load ``load_id``; a load already present is left as it is."""
+        check_load_id(load_id)
+        if load_id in self.staging_loads(name):
+            return
+        location = f"{self.root}/loads/{name}/{load_id}--{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).mode("errorifexists").save(location)
+        self.spark.sql(
+            f"ALTER TABLE {catalog.qualified(self.staging_database, name)} "
+            f"ADD IF NOT EXISTS PARTITION ({LOAD}='{load_id}') LOCATION '{location}'"
+        )
+
+    def staged(self, name: str) -> DataFrame:
+        """A staging table with its raw columns only."""
+        return self.table(self.staging_database, name).drop(LOAD)
+
     def table(self, database: str, name: str) -> DataFrame:
         return self.spark.table(catalog.qualified(database, name))
 
@@ -136,14 +230,15 @@ def full_refresh(
     if missing:
         raise ValueError(f"raw tables missing: {sorted(missing)}")
 
+    check_load_id(run_id)
     for name in RAW_SCHEMAS:
         if not warehouse.done_in_run(warehouse.staging_database, name, run_id):
-            warehouse.publish(warehouse.staging_database, "staging", name, staged_rows(raw[name], name), run_id)
+            warehouse.publish_staging(name, staged_rows(raw[name], name), run_id, run_id)
         if on_published:
             on_published(name)
 
-    lines = warehouse.table(warehouse.staging_database, "customer_orders")
-    deliveries = warehouse.table(warehouse.staging_database, "runner_orders")
+    lines = warehouse.staged("customer_orders")
+    deliveries = warehouse.staged("runner_orders")
     pending = [
         name
         for name in reports.PUBLISHED_REPORTS

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.plans.refresh import Warehouse
+from ovenline.plans.refresh import LOAD, Warehouse
 from ovenline.schemas import RUNNER_ORDERS
 from ovenline.session import run_token
 
@@ -51,4 +51,5 @@ def upsert_deliveries(warehouse: Warehouse, corrections_path: str, run_id: str |
     staged = warehouse.table(warehouse.staging_database, "runner_orders")
     corrections = spark.read.schema(RUNNER_ORDERS).parquet(corrections_path)
     merged = current_rows(with_arrival(staged, 0).unionByName(with_arrival(corrections, 1)))
-    return warehouse.publish(warehouse.staging_database, "staging", "runner_orders", merged, run_id or run_token())
+    run_id = run_id or run_token()
+    return warehouse.publish_staging("runner_orders", merged, run_id, run_id).drop(LOAD)
