@@ -224,10 +224,14 @@ def order_hour_wise(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def per_order_time(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy(
+    # Group on the 8-byte timestamp and render it afterwards: the text form is
+    # one-to-one with the timestamp, and the shuffle keys stay small.
+    counts = weighted.groupBy("order_time").agg(_sum_weight())
+    return counts.select(
         timestamp_text("order_time").alias("order_time"),
         hour_of_day("order_time").alias("houre"),
-    ).agg(_sum_weight())
+        "count",
+    )
 
 
 ORDER_HOUR_WISE_SQL = DELIVERED_LINES_CTE + """

@@ -77,18 +77,12 @@ def merge_sums(previous: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
 def _new_customers(lines: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
     """One row: distinct customers of load ``new`` (null as a value) not in loads ``prior``.
 
-    The old lines are only probed for the batch's customers (a semi-join), and
-    the anti-join that follows has the batch's customers on both sides.
+    Both sides are de-duplicated before the anti-join; the partial aggregation
+    collapses a customer holding many lines to one row per task before any
+    shuffle, so no join task receives a hot customer's lines.
     """
     batch = _loads(lines, [new]).select("customer_id").distinct()
-    probe = batch.withColumnRenamed("customer_id", "c")
-    seen = (
-        _loads(lines, prior)
-        .select("customer_id")
-        .join(probe, F.col("customer_id").eqNullSafe(F.col("c")), "left_semi")
-        .distinct()
-        .withColumnRenamed("customer_id", "s")
-    )
+    seen = _loads(lines, prior).select(F.col("customer_id").alias("s")).distinct()
     unseen = batch.join(seen, F.col("customer_id").eqNullSafe(F.col("s")), "left_anti")
     return unseen.agg(F.count(F.lit(1)).alias("unique_customer_count"))
 

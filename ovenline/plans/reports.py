@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenline.operators import approx, counts, delivery, menu, quality, reports, rows
+from ovenline.operators import approx, counts, couriers, delivery, menu, quality, reports, rows
 from ovenline.plans.refresh import default_warehouse
 from ovenline.session import run_token
 from ovenline.sources.tables import deliveries, order_lines, read_raw
@@ -253,3 +253,22 @@ def product_name_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recipe_toppings_exploded(spark: SparkSession, base_dir: str) -> DataFrame:
     return menu.recipe_toppings(read_raw(spark, base_dir, "pizza_recipes"), read_raw(spark, base_dir, "pizza_toppings"))
+
+
+# ---- courier reports -------------------------------------------------------------
+
+
+def runner_signups_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return couriers.runner_signups_per_week(read_raw(spark, base_dir, "runners"))
+
+
+def runner_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return couriers.runner_success_rate(deliveries(spark, base_dir))
+
+
+def runner_pickup_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return couriers.runner_pickup_minutes(order_lines(spark, base_dir), deliveries(spark, base_dir))
+
+
+def runner_delivery_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return couriers.runner_delivery_speed(deliveries(spark, base_dir))

@@ -9,6 +9,8 @@ marker) is ignored and written again next to it.
 
 The totals table holds one row per key (hours, couriers, products, windows),
 so each batch costs a shuffle of the batch plus a read of that small table.
+A running instance removes the versions it wrote itself once two newer ones
+exist; versions written by other runs are left alone.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ class RunningTotals:
         self.keys = list(keys)
         self.sums = list(sums)
         self.schema = schema
+        self._written: list[str] = []
+        self.keep_versions = 2
 
     # -- storage --------------------------------------------------------------
 
@@ -80,6 +84,14 @@ class RunningTotals:
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
             .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         )
-        merged.write.mode("errorifexists").parquet(
-            f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        )
+        folder = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(folder)
+        self._written.append(folder)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Remove versions this instance wrote, beyond the newest ``keep_versions``."""
+        _, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        while len(self._written) > self.keep_versions:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)

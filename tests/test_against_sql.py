@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from ovenline.operators import approx, counts, delivery, menu, quality, reports, rows
+from ovenline.operators import approx, counts, couriers, delivery, menu, quality, reports, rows
 from ovenline.sources.tables import read_all_raw
 from tests.conftest import duck_over, normalised
 
@@ -56,6 +56,11 @@ CASES = {
     "absent_token_profile": (lambda t: quality.absent_token_profile(t[L], t[R]), quality.ABSENT_TOKEN_PROFILE_SQL),
     "product_name_lookup": (lambda t: menu.product_name_lookup(t[L], t[R], t["pizza_names"]), menu.PRODUCT_NAME_LOOKUP_SQL),
     "recipe_toppings_exploded": (lambda t: menu.recipe_toppings(t["pizza_recipes"], t["pizza_toppings"]), menu.RECIPE_TOPPINGS_EXPLODED_SQL),
+    "delivery_measures_parse": (lambda t: rows.delivery_measures(t[R]), couriers.DELIVERY_MEASURES_PARSE_SQL),
+    "runner_signups_per_week": (lambda t: couriers.runner_signups_per_week(t["runners"]), couriers.RUNNER_SIGNUPS_PER_WEEK_SQL),
+    "runner_success_rate": (lambda t: couriers.runner_success_rate(t[R]), couriers.RUNNER_SUCCESS_RATE_SQL),
+    "runner_pickup_minutes": (lambda t: couriers.runner_pickup_minutes(t[L], t[R]), couriers.RUNNER_PICKUP_MINUTES_SQL),
+    "runner_delivery_speed": (lambda t: couriers.runner_delivery_speed(t[R]), couriers.RUNNER_DELIVERY_SPEED_SQL),
 }
 
 
