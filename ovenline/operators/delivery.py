@@ -2,14 +2,13 @@
 
 A line is delivered once for every delivered record of its order: an order
 handed to two couriers who both delivered counts its lines twice, exactly as a
-plain inner join does.  Counting reports use :func:`weighted_delivered_lines`,
-which carries that multiplicity as a ``weight`` column instead of repeating
-rows.  Both sides are hash-partitioned on ``order_id``; the delivered side is
-first reduced to one row per order, and that aggregate's partitioning is reused
-by the join, so the plan has a single exchange per side.  Neither side is
-forced into a broadcast: the delivery table grows with the orders, and the
-planner (or adaptive execution, from measured sizes) only broadcasts a side
-that is proven small.
+plain inner join does.  Both sides are hash-partitioned on ``order_id``, one
+exchange each.  The join is a plain shuffle join on purpose: adaptive
+execution can then split the partition of an order that holds a large share of
+the lines (skew-join handling needs plain shuffles under both sides).  Neither
+side is forced into a broadcast: the delivery table grows with the orders, and
+the planner (or adaptive execution, from measured sizes) only broadcasts a
+side that is proven small.
 """
 
 from __future__ import annotations
@@ -46,7 +45,11 @@ def delivered_lines_with_records(lines: DataFrame, deliveries: DataFrame) -> Dat
 
 
 def delivered_counts_per_order(deliveries: DataFrame) -> DataFrame:
-    """``order_id`` and ``weight``: the number of delivered records of each order."""
+    """``order_id`` and ``weight``: the number of delivered records of each order.
+
+    Partial aggregation runs before the shuffle, so an order with many records
+    is combined map-side.
+    """
     return (
         delivered_records(deliveries)
         .where(F.col("order_id").isNotNull())
@@ -55,15 +58,6 @@ def delivered_counts_per_order(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def weighted_delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each delivered line once, with ``weight`` = its number of delivered records.
-
-    ``sum(weight)`` over any grouping equals ``count(*)`` over
-    :func:`delivered_lines`, without repeating rows for re-delivered orders.
-    """
-    return lines.join(delivered_counts_per_order(deliveries), "order_id", "inner")
-
-
 # SQL statements of the three join forms over tables named after the raw tables.
 JOIN_DELIVERED_INNER_SQL = """
 SELECT c.* FROM customer_orders c

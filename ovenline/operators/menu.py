@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenline.functions.text import strip_quotes_and_spaces, topping_ids
-from ovenline.operators.delivery import weighted_delivered_lines
+from ovenline.operators.delivery import delivered_lines
 
 
 def product_names(names: DataFrame) -> DataFrame:
@@ -22,11 +22,7 @@ def product_names(names: DataFrame) -> DataFrame:
 
 def product_name_lookup(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """Delivered pizzas per product, with the product's display name (null when not on the menu)."""
-    counts = (
-        weighted_delivered_lines(lines, deliveries)
-        .groupBy("pizza_id")
-        .agg(F.sum("weight").cast("bigint").alias("count"))
-    )
+    counts = delivered_lines(lines, deliveries).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("count"))
     return counts.join(product_names(names), "pizza_id", "left").select("pizza_id", "pizza_name", "count")
 
 

@@ -2,9 +2,12 @@
 
 ``lines`` is the ``customer_orders`` table (one row per pizza ordered) and
 ``deliveries`` the ``runner_orders`` table (one row per order handed to a
-courier).  Counting reports over delivered pizzas sum the ``weight`` of
-:func:`~ovenline.operators.delivery.weighted_delivered_lines`, so an order
-delivered twice counts its pizzas twice without materialising repeated rows.
+courier).  Reports over delivered pizzas count the rows of
+:func:`~ovenline.operators.delivery.delivered_lines`, one row per pairing of a
+line with a delivered record of its order.  That join has plain shuffles on
+both sides, so adaptive execution can split the partition of an order holding
+many lines; reports that group by order instead count lines per order before
+joining (see :func:`delivered_pizzas_per_order`).
 
 Each report has a SQL statement stating the same result over tables registered
 under their raw names (``*_SQL`` constants); the tests run them in DuckDB.
@@ -19,7 +22,7 @@ from ovenline.functions.temporal import day_of_week, hour_of_day, timestamp_text
 from ovenline.functions.text import pipe_lists
 from ovenline.functions.tokens import any_change_label, has_both_changes
 from ovenline.operators import relational as rel
-from ovenline.operators.delivery import delivered_lines, delivered_records, weighted_delivered_lines
+from ovenline.operators.delivery import delivered_counts_per_order, delivered_lines, delivered_records
 
 # Products counted by the per-customer product report: report column -> pizza_id.
 PRODUCT_COLUMNS = {"Meat_Lovers_count": 1, "Vegetarian_count": 2}
@@ -38,8 +41,8 @@ WITH delivered AS (
 """
 
 
-def _sum_weight(name: str = "count"):
-    return F.sum("weight").cast("bigint").alias(name)
+def _count(name: str = "count"):
+    return F.count(F.lit(1)).alias(name)
 
 
 def pizza_order_count(lines: DataFrame) -> DataFrame:
@@ -82,11 +85,11 @@ GROUP BY runner_id
 
 def type_pizza_delivered(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas per product id (names are not looked up)."""
-    return delivered_by_product(weighted_delivered_lines(lines, deliveries))
+    return delivered_by_product(delivered_lines(lines, deliveries))
 
 
-def delivered_by_product(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy("pizza_id").agg(_sum_weight())
+def delivered_by_product(paired: DataFrame) -> DataFrame:
+    return paired.groupBy("pizza_id").agg(_count())
 
 
 TYPE_PIZZA_DELIVERED_SQL = (
@@ -113,23 +116,28 @@ FROM customer_orders GROUP BY customer_id
 def delivered_pizzas_per_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``order_id``, ``count``: delivered pizzas of each order with any.
 
-    The join output is already hash-partitioned on ``order_id``, so this
-    aggregation adds no exchange.
+    Lines are counted per order before the join, so even an order holding a
+    large share of all lines reaches the join as one row per task; both join
+    sides are then aggregates partitioned on ``order_id`` and the join adds
+    no exchange.  count = lines of the order x its delivered records.
     """
-    return per_order_counts(weighted_delivered_lines(lines, deliveries))
+    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    return lines_per_order.join(delivered_counts_per_order(deliveries), "order_id").select(
+        "order_id", (F.col("lines") * F.col("weight")).cast("bigint").alias("count")
+    )
 
 
-def per_order_counts(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy("order_id").agg(_sum_weight())
+def per_order_counts(paired: DataFrame) -> DataFrame:
+    return paired.groupBy("order_id").agg(_count())
 
 
 def max_delivery_pizza_count(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The delivered order with the most delivered pizzas; ties go to the lowest order_id."""
-    return busiest_order(weighted_delivered_lines(lines, deliveries))
+    return rel.top_one(delivered_pizzas_per_order(lines, deliveries), "count", "order_id")
 
 
-def busiest_order(weighted: DataFrame) -> DataFrame:
-    return rel.top_one(per_order_counts(weighted), "count", "order_id")
+def busiest_order(paired: DataFrame) -> DataFrame:
+    return rel.top_one(per_order_counts(paired), "count", "order_id")
 
 
 MAX_DELIVERY_PIZZA_COUNT_SQL = (
@@ -150,11 +158,11 @@ SORT_DESCENDING_SQL = (
 
 def order_with_change_nochange(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per customer, delivered pizzas with at least one change and with none (long form)."""
-    return changes_per_customer(weighted_delivered_lines(lines, deliveries))
+    return changes_per_customer(delivered_lines(lines, deliveries))
 
 
-def changes_per_customer(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy("customer_id", any_change_label().alias("ischange")).agg(_sum_weight())
+def changes_per_customer(paired: DataFrame) -> DataFrame:
+    return paired.groupBy("customer_id", any_change_label().alias("ischange")).agg(_count())
 
 
 ORDER_WITH_CHANGE_NOCHANGE_SQL = DELIVERED_LINES_CTE + """
@@ -171,21 +179,12 @@ def order_with_exclusions_extras(lines: DataFrame, deliveries: DataFrame) -> Dat
     Lists are re-delimited with pipes and the time rendered as text; the line
     filter is applied below the join by the optimizer.
     """
-    both = lines.where(has_both_changes())
-    return _both_changes_rows(delivered_lines(both, deliveries))
-
+    return both_changes_rows(delivered_lines(lines.where(has_both_changes()), deliveries))
 
-def both_changes_rows(weighted: DataFrame) -> DataFrame:
-    """As :func:`order_with_exclusions_extras`, from weighted delivered lines: each line is
-    repeated ``weight`` times, one row per delivered pairing."""
-    repeated = weighted.where(has_both_changes()).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int")))
-    )
-    return _both_changes_rows(repeated)
 
-
-def _both_changes_rows(paired: DataFrame) -> DataFrame:
-    return paired.select(
+def both_changes_rows(paired: DataFrame) -> DataFrame:
+    """As :func:`order_with_exclusions_extras`, from delivered pairings."""
+    return paired.where(has_both_changes()).select(
         "order_id",
         "customer_id",
         "pizza_id",
@@ -206,10 +205,7 @@ FROM delivered_lines WHERE has_exclusions AND has_extras
 
 def both_changes_count(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Number of delivered pizzas with both an exclusion and an extra; one row, 0 when none."""
-    return (
-        weighted_delivered_lines(lines.where(has_both_changes()), deliveries)
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("pizza_count"))
-    )
+    return delivered_lines(lines.where(has_both_changes()), deliveries).agg(_count("pizza_count"))
 
 
 BOTH_CHANGES_COUNT_SQL = (
@@ -220,13 +216,13 @@ BOTH_CHANGES_COUNT_SQL = (
 
 def order_hour_wise(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas per exact order time (as text), with that time's hour as ``houre``."""
-    return per_order_time(weighted_delivered_lines(lines, deliveries))
+    return per_order_time(delivered_lines(lines, deliveries))
 
 
-def per_order_time(weighted: DataFrame) -> DataFrame:
+def per_order_time(paired: DataFrame) -> DataFrame:
     # Group on the 8-byte timestamp and render it afterwards: the text form is
     # one-to-one with the timestamp, and the shuffle keys stay small.
-    counts = weighted.groupBy("order_time").agg(_sum_weight())
+    counts = paired.groupBy("order_time").agg(_count())
     return counts.select(
         timestamp_text("order_time").alias("order_time"),
         hour_of_day("order_time").alias("houre"),
@@ -243,17 +239,17 @@ FROM delivered_lines GROUP BY 1, 2
 
 def order_dayofweek(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered pizzas per ISO week and weekday (years merged), sorted by both, nulls first."""
-    return per_week_and_weekday(weighted_delivered_lines(lines, deliveries))
+    return per_week_and_weekday(delivered_lines(lines, deliveries))
 
 
-def per_week_and_weekday(weighted: DataFrame) -> DataFrame:
+def per_week_and_weekday(paired: DataFrame) -> DataFrame:
     counts = (
-        weighted
+        paired
         .groupBy(
             week_of_year("order_time").alias("weekofyear"),
             day_of_week("order_time").alias("dayoftheweek"),
         )
-        .agg(_sum_weight())
+        .agg(_count())
     )
     return rel.sort_ascending(counts, "weekofyear", "dayoftheweek")
 
@@ -309,24 +305,24 @@ PUBLISHED_REPORTS = (
 
 
 def published_reports(
-    lines: DataFrame, deliveries: DataFrame, weighted: DataFrame | None = None
+    lines: DataFrame, deliveries: DataFrame, paired: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """The ten published reports as plans, keyed by table name.
 
-    ``weighted`` may pass weighted delivered lines that were already
-    materialised, so the six delivered reports share one join.
+    ``paired`` may pass delivered lines that were already materialised, so the
+    six delivered reports share one join.
     """
-    if weighted is None:
-        weighted = weighted_delivered_lines(lines, deliveries)
+    if paired is None:
+        paired = delivered_lines(lines, deliveries)
     return {
         "pizza_order_count": pizza_order_count(lines),
         "unique_customer_count": unique_customer_count(lines),
         "successful_order_by_runner": successful_order_by_runner(deliveries),
-        "type_pizza_delivered": delivered_by_product(weighted),
+        "type_pizza_delivered": delivered_by_product(paired),
         "pizza_type_ordercount": pizza_type_ordercount(lines),
-        "max_delivery_pizza_count": busiest_order(weighted),
-        "order_with_change_nochange": changes_per_customer(weighted),
-        "order_with_exclusions_extras": both_changes_rows(weighted),
-        "order_hour_wise": per_order_time(weighted),
-        "order_dayofweek": per_week_and_weekday(weighted),
+        "max_delivery_pizza_count": busiest_order(paired),
+        "order_with_change_nochange": changes_per_customer(paired),
+        "order_with_exclusions_extras": both_changes_rows(paired),
+        "order_hour_wise": per_order_time(paired),
+        "order_dayofweek": per_week_and_weekday(paired),
     }

@@ -8,8 +8,7 @@ reflects the loads ``S`` and a new load ``b``, the new delivered pairings are
 * lines of ``b`` with delivered records of ``S + b``, and
 * lines of ``S`` with delivered records of ``b``,
 
-weighted by the number of matching delivered records, as in the full
-refresh.  Count reports add the counts of those pairings to their rows; the
+one row per pairing, as in the full refresh.  Count reports add the counts of those pairings to their rows; the
 distinct-customer count adds the batch's customers not seen before; the
 busiest order is re-decided among the previous winner and the orders the
 batch touched (counts only grow); the both-changes listing appends its new
@@ -42,26 +41,19 @@ def _loads(df: DataFrame, loads: Sequence[str]) -> DataFrame:
     return df.where(F.col(LOAD).isin(*loads)).drop(LOAD)
 
 
-def _delivered_counts(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """Delivered records per order, only for the orders in ``orders``."""
-    return (
-        delivered_records(deliveries)
-        .join(orders, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+def _delivered_keys(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id`` of each delivered record whose order is in ``orders``."""
+    return delivered_records(deliveries).select("order_id").join(orders, "order_id", "left_semi")
 
 
-def new_weighted_pairings(lines: DataFrame, deliveries: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
-    """Weighted delivered lines for the pairings load ``new`` adds to loads ``prior``."""
+def new_pairings(lines: DataFrame, deliveries: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
+    """Delivered pairings (line columns, one row per pairing) that load ``new`` adds to loads ``prior``."""
     new_lines = _loads(lines, [new])
     old_lines = _loads(lines, prior)
     new_records = _loads(deliveries, [new])
     all_records = _loads(deliveries, [*prior, new])
-    new_line_orders = new_lines.select("order_id").distinct()
-    with_any = new_lines.join(_delivered_counts(all_records, new_line_orders), "order_id")
-    new_record_orders = delivered_records(new_records).select("order_id").distinct()
-    old_with_new = old_lines.join(_delivered_counts(new_records, new_record_orders), "order_id")
+    with_any = new_lines.join(_delivered_keys(all_records, new_lines.select("order_id").distinct()), "order_id")
+    old_with_new = old_lines.join(delivered_records(new_records).select("order_id"), "order_id")
     return with_any.unionByName(old_with_new)
 
 
@@ -110,25 +102,27 @@ def updated_report(
     if name == "pizza_type_ordercount":
         return merge_sums(previous, reports.pizza_type_ordercount(_loads(lines, [new])), ["customer_id"])
 
-    weighted = new_weighted_pairings(lines, deliveries, prior, new)
+    paired = new_pairings(lines, deliveries, prior, new)
     if name == "type_pizza_delivered":
-        return merge_sums(previous, reports.delivered_by_product(weighted), ["pizza_id"])
+        return merge_sums(previous, reports.delivered_by_product(paired), ["pizza_id"])
     if name == "order_with_change_nochange":
-        return merge_sums(previous, reports.changes_per_customer(weighted), ["customer_id", "ischange"])
+        return merge_sums(previous, reports.changes_per_customer(paired), ["customer_id", "ischange"])
     if name == "order_hour_wise":
-        return merge_sums(previous, reports.per_order_time(weighted), ["order_time", "houre"])
+        return merge_sums(previous, reports.per_order_time(paired), ["order_time", "houre"])
     if name == "order_dayofweek":
-        merged = merge_sums(previous, reports.per_week_and_weekday(weighted), ["weekofyear", "dayoftheweek"])
+        merged = merge_sums(previous, reports.per_week_and_weekday(paired), ["weekofyear", "dayoftheweek"])
         return rel.sort_ascending(merged, "weekofyear", "dayoftheweek")
     if name == "order_with_exclusions_extras":
-        return previous.unionByName(reports.both_changes_rows(weighted))
+        return previous.unionByName(reports.both_changes_rows(paired))
     if name == "max_delivery_pizza_count":
-        touched = weighted.select("order_id").distinct()
+        # Counts only grow, so the winner is the previous one or an order the batch touched.
+        touched = paired.select("order_id").distinct()
         everything = [*prior, new]
-        full = _loads(lines, everything).join(touched, "order_id", "left_semi").join(
-            _delivered_counts(_loads(deliveries, everything), touched), "order_id"
+        counts = reports.delivered_pizzas_per_order(
+            _loads(lines, everything).join(touched, "order_id", "left_semi"),
+            _loads(deliveries, everything).join(touched, "order_id", "left_semi"),
         )
-        return rel.top_one(previous.unionByName(reports.per_order_counts(full)), "count", "order_id")
+        return rel.top_one(previous.unionByName(counts), "count", "order_id")
     raise ValueError(f"unknown report {name}")
 
 

@@ -13,8 +13,9 @@ computed only from staging tables of the current run, never from a folder an
 interrupted attempt left behind.  The result is the same sixteen tables and
 contents one uninterrupted run gives, however often the run was stopped.
 
-The six delivered-pizza reports share one join: the weighted delivered lines
-are written once to the run's work folder and each report scans that table.
+The six delivered-pizza reports share one join: the delivered lines (one row
+per pairing of a line with a delivered record) are written once to the run's
+work folder and each report scans that table.
 
 Staging tables are partitioned by ``load``: the refresh writes one load named
 after its run id, and :mod:`ovenline.plans.incremental` adds later batches as
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenline.operators import reports
-from ovenline.operators.delivery import weighted_delivered_lines
+from ovenline.operators.delivery import delivered_lines
 from ovenline.schemas import LIST_COLUMNS, RAW_SCHEMAS
 from ovenline.functions.text import pipe_lists
 from ovenline.session import run_token
@@ -244,13 +245,13 @@ def full_refresh(
         for name in reports.PUBLISHED_REPORTS
         if not warehouse.done_in_run(warehouse.report_database, name, run_id)
     ]
-    weighted = None
+    paired = None
     if pending:
         # Cut the lineage of the shared join: write it once, scan it per report.
-        work = f"{warehouse.root}/_work/{run_id}--{uuid.uuid4().hex[:8]}/weighted_delivered_lines"
-        weighted_delivered_lines(lines, deliveries).write.mode("errorifexists").parquet(work)
-        weighted = spark.read.parquet(work)
-    plans = reports.published_reports(lines, deliveries, weighted) if pending else {}
+        work = f"{warehouse.root}/_work/{run_id}--{uuid.uuid4().hex[:8]}/delivered_lines"
+        delivered_lines(lines, deliveries).write.mode("errorifexists").parquet(work)
+        paired = spark.read.parquet(work)
+    plans = reports.published_reports(lines, deliveries, paired) if pending else {}
     for name in reports.PUBLISHED_REPORTS:
         if name in pending:
             warehouse.publish(warehouse.report_database, "reports", name, plans[name], run_id)
