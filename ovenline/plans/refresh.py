@@ -2,8 +2,8 @@
 
 Every table is written to a new folder and only then switched in the catalog,
 so readers never see a half-written table, and a rerun replaces every table
-instead of appending to it.  Steps run one after another and the first error
-stops the run.
+instead of appending to it.  Independent tables are written concurrently and
+the first error stops the run.
 
 A refresh is identified by a ``run_id`` (for example the business date).  If a
 run with the same id stopped partway, running it again resumes it: a table
@@ -28,7 +28,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,16 @@ _LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
 # Called after each table is published, with the table's name.
 ProgressHook = Callable[[str], None]
 
+# Reports computed from the delivered lines (the join of lines and delivered records).
+DELIVERED_REPORTS = (
+    "type_pizza_delivered",
+    "max_delivery_pizza_count",
+    "order_with_change_nochange",
+    "order_with_exclusions_extras",
+    "order_hour_wise",
+    "order_dayofweek",
+)
+
 
 def staged_rows(df: DataFrame, table: str) -> DataFrame:
     """A raw table as staged: every comma in its list columns becomes a pipe; nothing else changes."""
@@ -104,6 +115,36 @@ def _table_location(spark: SparkSession, database: str, name: str) -> str | None
     return None
 
 
+def run_concurrently(spark: SparkSession, steps: Sequence[Callable[[], None]], parallelism: int, group: str) -> None:
+    """Run independent steps on a few driver threads; the first error cancels the rest and is raised.
+
+    Each step submits ordinary Spark jobs, so steps share the cluster; a small
+    table's job or a catalog operation no longer leaves the cluster idle.  All
+    jobs of the steps run in one job group, which is cancelled on the first
+    failure.
+    """
+    sc = spark.sparkContext
+
+    def run(step: Callable[[], None]) -> None:
+        sc.setJobGroup(group, "ovenline refresh", interruptOnCancel=True)
+        step()
+
+    if parallelism <= 1 or len(steps) <= 1:
+        for step in steps:
+            run(step)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
+        futures = [pool.submit(run, step) for step in steps]
+        done, pending = wait(futures, return_when=FIRST_EXCEPTION)
+        failed = [f for f in done if f.exception() is not None]
+        if failed:
+            for f in pending:
+                f.cancel()
+            sc.cancelJobGroup(group)
+            wait(pending)
+            raise failed[0].exception()
+
+
 class Warehouse:
     """Where a refresh publishes: two catalog databases and a root folder on shared storage."""
 
@@ -218,12 +259,18 @@ def full_refresh(
     warehouse: Warehouse,
     run_id: str | None = None,
     on_published: ProgressHook | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Rebuild the six staging tables and the ten report tables from ``raw``.
 
     ``raw`` maps each raw table name to a DataFrame read with its fixed schema
     (from Parquet, CSV exports or JDBC).  Returns ``table_name``,
     ``row_count`` for the sixteen published tables.
+
+    Independent tables are written by up to ``parallelism`` concurrent steps:
+    the six staging tables, then the shared join together with the four
+    reports that do not need it, then the six delivered reports.  The first
+    error cancels the run's remaining jobs and is raised.
     """
     spark = warehouse.spark
     run_id = run_id or run_token()
@@ -232,11 +279,18 @@ def full_refresh(
         raise ValueError(f"raw tables missing: {sorted(missing)}")
 
     check_load_id(run_id)
-    for name in RAW_SCHEMAS:
-        if not warehouse.done_in_run(warehouse.staging_database, name, run_id):
-            warehouse.publish_staging(name, staged_rows(raw[name], name), run_id, run_id)
-        if on_published:
-            on_published(name)
+    group = f"ovenline-refresh-{run_id}-{uuid.uuid4().hex[:8]}"
+
+    def stage(name: str) -> Callable[[], None]:
+        def step() -> None:
+            if not warehouse.done_in_run(warehouse.staging_database, name, run_id):
+                warehouse.publish_staging(name, staged_rows(raw[name], name), run_id, run_id)
+            if on_published:
+                on_published(name)
+
+        return step
+
+    run_concurrently(spark, [stage(name) for name in RAW_SCHEMAS], parallelism, group)
 
     lines = warehouse.staged("customer_orders")
     deliveries = warehouse.staged("runner_orders")
@@ -245,19 +299,32 @@ def full_refresh(
         for name in reports.PUBLISHED_REPORTS
         if not warehouse.done_in_run(warehouse.report_database, name, run_id)
     ]
-    paired = None
-    if pending:
+    work = f"{warehouse.root}/_work/{run_id}--{uuid.uuid4().hex[:8]}/delivered_lines"
+    shared: dict[str, DataFrame] = {}
+
+    def publish(name: str) -> Callable[[], None]:
+        def step() -> None:
+            if name in pending:
+                plan = reports.published_reports(lines, deliveries, shared.get("paired"))[name]
+                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id)
+            if on_published:
+                on_published(name)
+
+        return step
+
+    def write_shared_join() -> None:
         # Cut the lineage of the shared join: write it once, scan it per report.
-        work = f"{warehouse.root}/_work/{run_id}--{uuid.uuid4().hex[:8]}/delivered_lines"
         delivered_lines(lines, deliveries).write.mode("errorifexists").parquet(work)
-        paired = spark.read.parquet(work)
-    plans = reports.published_reports(lines, deliveries, paired) if pending else {}
-    for name in reports.PUBLISHED_REPORTS:
-        if name in pending:
-            warehouse.publish(warehouse.report_database, "reports", name, plans[name], run_id)
-        if on_published:
-            on_published(name)
-    if pending:
+        shared["paired"] = spark.read.parquet(work)
+
+    needs_join = [n for n in reports.PUBLISHED_REPORTS if n in DELIVERED_REPORTS]
+    others = [n for n in reports.PUBLISHED_REPORTS if n not in DELIVERED_REPORTS]
+    first = [publish(n) for n in others]
+    if any(n in pending for n in needs_join):
+        first.insert(0, write_shared_join)
+    run_concurrently(spark, first, parallelism, group)
+    run_concurrently(spark, [publish(n) for n in needs_join], parallelism, group)
+    if "paired" in shared:
         # The intermediate was made by this run and nothing published reads it.
         path, fs = _hadoop_path(spark, work.rsplit("/", 1)[0])
         fs.delete(path, True)
