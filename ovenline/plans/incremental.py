@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_records
 from ovenline.operators import relational as rel
-from ovenline.plans.refresh import LOAD, Warehouse, check_load_id, staged_rows
+from ovenline.plans.refresh import LOAD, Warehouse, check_load_id, run_concurrently, staged_rows
 from ovenline.schemas import RAW_SCHEMAS
 from ovenline.session import run_token
 
@@ -130,34 +130,49 @@ def apply_batch(
     batch: Mapping[str, DataFrame],
     warehouse: Warehouse,
     batch_id: str,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Add a batch of raw rows (any of the six tables) and update the ten reports.
 
     Returns ``table_name``, ``row_count`` of the sixteen tables, read back
     through the catalog.  Applying the same ``batch_id`` again changes nothing.
+    Staging tables, then reports, are updated by up to ``parallelism``
+    concurrent steps; the first error cancels the rest and is raised.
     """
     check_load_id(batch_id)
-    for name, df in batch.items():
-        if name not in RAW_SCHEMAS:
-            raise ValueError(f"unknown raw table {name}")
-        warehouse.add_staging_load(name, staged_rows(df, name), batch_id)
+    unknown = set(batch) - set(RAW_SCHEMAS)
+    if unknown:
+        raise ValueError(f"unknown raw tables: {sorted(unknown)}")
+    spark = warehouse.spark
+    group = f"ovenline-batch-{batch_id}-{run_token()}"
+    run_concurrently(
+        spark,
+        [lambda name=name: warehouse.add_staging_load(name, staged_rows(batch[name], name), batch_id) for name in batch],
+        parallelism,
+        group,
+    )
 
     lines = warehouse.table(warehouse.staging_database, "customer_orders")
     deliveries = warehouse.table(warehouse.staging_database, "runner_orders")
     staged = sorted(set(warehouse.staging_loads("customer_orders")) | set(warehouse.staging_loads("runner_orders")))
-    for name in reports.PUBLISHED_REPORTS:
+
+    def bring_up_to_date(name: str) -> None:
         reflected = warehouse.loads_of(warehouse.report_database, name)
         if not set(reflected) <= set(staged) or not reflected:
             # The report was not built from these staging tables: rebuild it from all of them.
             full = reports.published_reports(lines.drop(LOAD), deliveries.drop(LOAD))[name]
             warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged)
-            continue
+            return
         for load in [x for x in staged if x not in reflected]:
             previous = warehouse.table(warehouse.report_database, name)
             update = updated_report(name, previous, lines, deliveries, reflected, load)
             reflected = [*reflected, load]
             warehouse.publish(warehouse.report_database, "reports", name, update, run_token(), reflected)
 
+    run_concurrently(
+        spark, [lambda name=name: bring_up_to_date(name) for name in reports.PUBLISHED_REPORTS], parallelism, group
+    )
+
     names = {name: warehouse.staging_database for name in RAW_SCHEMAS}
     names.update({name: warehouse.report_database for name in reports.PUBLISHED_REPORTS})
     return warehouse.row_counts(names)

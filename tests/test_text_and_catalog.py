@@ -127,3 +127,13 @@ def test_register_staging_tables(spark, tmp_path):
     counts = staging.register_staging_tables(spark, {"runner_orders": folder}, "test_staging")
     assert [tuple(r) for r in counts.collect()] == [("runner_orders", 4)]
     assert spark.table("test_staging.runner_orders").schema == staging_text_schema("runner_orders")
+
+
+def test_inferred_scan_names_columns_by_position(spark, tmp_path):
+    df = spark.createDataFrame(LINES, CUSTOMER_ORDERS)
+    folder = str(tmp_path / "staged_lines")
+    staging.stage_table(df, "customer_orders", folder)
+    scanned = text.scan_inferred(spark, folder)
+    assert scanned.columns == [f"_c{i}" for i in range(6)]
+    assert scanned.count() == len(LINES)
+    assert dict(scanned.dtypes)["_c0"] in ("int", "bigint")
