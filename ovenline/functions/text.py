@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distance as typed by couriers: a decimal number, optionally followed by "km" (any case, one optional space).
-DISTANCE_PATTERN = r"(?i)^([0-9]+(?:\.[0-9]+)?) ?(?:km)?$"
-# Duration as typed by couriers: a decimal number, optionally followed by min, mins, minute or minutes.
-DURATION_PATTERN = r"(?i)^([0-9]+(?:\.[0-9]+)?) ?(?:min|mins|minute|minutes)?$"
+# Distance as typed by couriers, inside optional surrounding spaces and single quotes:
+# a decimal number, optionally followed by "km" (any case, one optional space).
+DISTANCE_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:km)?[ ']*$"
+# Duration as typed by couriers, inside optional surrounding spaces and single quotes:
+# a decimal number, optionally followed by min, mins, minute or minutes.
+DURATION_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:min|mins|minute|minutes)?[ ']*$"
 # Leading or trailing run of spaces and single quotes around a display name or a typed measure.
 EDGE_QUOTES_AND_SPACES = r"^[ ']+|[ ']+$"
 
@@ -28,9 +30,13 @@ def strip_quotes_and_spaces(c: Column | str) -> Column:
 
 
 def parse_measure(c: Column | str, pattern: str) -> Column:
-    """The number in a typed measure, or null when the text is not a number with the unit."""
-    stripped = strip_quotes_and_spaces(c)
-    return F.when(stripped.rlike(pattern), F.regexp_extract(stripped, pattern, 1).cast("double"))
+    """The number in a typed measure, or null when the text is not a number with the unit.
+
+    One anchored expression both strips the surrounding spaces and quotes and
+    checks the rest; no match extracts empty text, which becomes null.
+    """
+    number = F.regexp_extract(_col(c), pattern, 1)
+    return F.when(number != F.lit(""), number.cast("double"))
 
 
 def distance_km(c: Column | str = "distance") -> Column:

@@ -14,8 +14,9 @@ interrupted attempt left behind.  The result is the same sixteen tables and
 contents one uninterrupted run gives, however often the run was stopped.
 
 The six delivered-pizza reports share one join: the delivered lines (one row
-per pairing of a line with a delivered record) are written once to the run's
-work folder and each report scans that table.
+per pairing of a line with a delivered record) are written once to a work
+folder under the session's ``spark.checkpoint.dir`` and each report scans that
+table; the run removes the folder when it is done.
 
 Staging tables are partitioned by ``load``: the refresh writes one load named
 after its run id, and :mod:`ovenline.plans.incremental` adds later batches as
@@ -38,7 +39,7 @@ from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_lines
 from ovenline.schemas import LIST_COLUMNS, RAW_SCHEMAS
 from ovenline.functions.text import pipe_lists
-from ovenline.session import run_token
+from ovenline.session import new_work_dir, run_token
 from ovenline.sources import catalog
 from ovenline.sources.tables import read_all_raw
 
@@ -299,7 +300,7 @@ def full_refresh(
         for name in reports.PUBLISHED_REPORTS
         if not warehouse.done_in_run(warehouse.report_database, name, run_id)
     ]
-    work = f"{warehouse.root}/_work/{run_id}--{uuid.uuid4().hex[:8]}/delivered_lines"
+    work = f"{new_work_dir(spark, 'refresh')}/delivered_lines"
     shared: dict[str, DataFrame] = {}
 
     def publish(name: str) -> Callable[[], None]:

@@ -31,15 +31,3 @@ def run_token() -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the shared work root; nothing is created yet."""
     return f"{shared_work_root(spark)}/ovenline-work/{purpose}/{run_token()}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the cluster's folder, else one under the work root."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    folder = configured or f"{shared_work_root(spark)}/ovenline-checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder
