@@ -1,46 +1,83 @@
 """Distinct counts with bounded error, from mergeable HLL sketches.
 
-``hll_sketch_agg`` builds a DataSketches HLL sketch per group.  Sketches are
-built map-side and merged after the shuffle, so only one small sketch per
-group and task crosses the network, whatever the number of rows or how many
-of them belong to one customer.  Repeated values do not change a sketch.
-
-While a group holds few distinct values the sketch keeps their hashes
-individually (its list and set modes) and the estimate is the exact count;
-the relative standard error in the dense mode is about ``0.8 / sqrt(2**lg_k)``.
+Values are first split into hash buckets (``xxhash64`` modulo a bucket
+count), so the buckets hold disjoint sets of values and the distinct count is
+the sum of the buckets' distinct counts.  ``hll_sketch_agg`` builds a
+DataSketches HLL sketch per bucket (and group): sketches are built map-side
+and merged after the shuffle, so one task only ever merges the partial
+sketches of its own bucket, never one per map task of the whole job.
+Repeated values and a customer holding many lines do not change a sketch.
+
+While a bucket holds few distinct values its sketch keeps their hashes
+individually (list and set modes) and the estimate is the exact count; in the
+dense mode the relative standard error is about ``0.8 / sqrt(2**lg_k)`` per
+bucket, and summing independent buckets shrinks it further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketch size for one global count: standard error ~0.2%, about 256 KiB per sketch.
-GLOBAL_LG_K = 18
-# Sketch size for per-day counts: standard error ~0.65%, at most 16 KiB per sketch and day.
-PER_GROUP_LG_K = 14
+# Sketch size per bucket (4 KiB dense) and bucket count for one global count.
+GLOBAL_LG_K = 12
+GLOBAL_BUCKETS = 256
+# Sketch size per bucket and day, and buckets per day, for per-day counts.
+PER_GROUP_LG_K = 12
+PER_GROUP_BUCKETS = 16
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
 
 
-def _estimate(column: str, lg_k: int) -> F.Column:
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0)).cast("bigint")
+def _bucket_estimate(column: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
 
 
-def approx_unique_customers(lines: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
+def approx_unique_customers(
+    lines: DataFrame, lg_k: int = GLOBAL_LG_K, buckets: int = GLOBAL_BUCKETS
+) -> DataFrame:
     """One row: estimated distinct non-null ``customer_id``; 0 on empty input."""
-    return lines.where(F.col("customer_id").isNotNull()).agg(
-        _estimate("customer_id", lg_k).alias("unique_customers_estimate")
+    per_bucket = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy(_bucket("customer_id", buckets).alias("bucket"))
+        .agg(_bucket_estimate("customer_id", lg_k).alias("estimate"))
     )
+    return per_bucket.agg(
+        F.coalesce(F.sum("estimate"), F.lit(0)).cast("bigint").alias("unique_customers_estimate")
+    )
+
 
+def approx_unique_orders_per_day(
+    lines: DataFrame, lg_k: int = PER_GROUP_LG_K, buckets: int = PER_GROUP_BUCKETS
+) -> DataFrame:
+    """Per calendar day of ``order_time``: estimated distinct orders and customers.
 
-def approx_unique_orders_per_day(lines: DataFrame, lg_k: int = PER_GROUP_LG_K) -> DataFrame:
-    """Per calendar day of ``order_time``: estimated distinct orders and customers."""
-    dated = lines.where(F.col("order_time").isNotNull()).withColumn(
-        "order_date", F.to_date("order_time")
+    Each line contributes its order and (when known) its customer as two
+    (day, measure, bucket, value) rows, so both counts come from one scan and
+    one shuffle; a day holding many lines is spread over its buckets.
+    """
+    dated = lines.where(F.col("order_time").isNotNull()).select(
+        F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
     )
-    customers = F.hll_sketch_estimate(
-        F.hll_sketch_agg(F.col("customer_id"), lg_k)
+    pairs = dated.select(
+        "order_date",
+        F.explode(
+            F.array(
+                F.struct(F.lit("orders").alias("measure"), F.col("order_id").alias("value")),
+                F.struct(F.lit("customers").alias("measure"), F.col("customer_id").alias("value")),
+            )
+        ).alias("p"),
+    ).select("order_date", "p.measure", "p.value").where(F.col("value").isNotNull())
+    per_bucket = pairs.groupBy("order_date", "measure", _bucket("value", buckets).alias("bucket")).agg(
+        _bucket_estimate("value", lg_k).alias("estimate")
     )
-    return dated.groupBy("order_date").agg(
-        _estimate("order_id", lg_k).alias("orders_estimate"),
-        F.coalesce(customers, F.lit(0)).cast("bigint").alias("customers_estimate"),
+    return per_bucket.groupBy("order_date").agg(
+        F.coalesce(F.sum(F.when(F.col("measure") == "orders", F.col("estimate"))), F.lit(0))
+        .cast("bigint")
+        .alias("orders_estimate"),
+        F.coalesce(F.sum(F.when(F.col("measure") == "customers", F.col("estimate"))), F.lit(0))
+        .cast("bigint")
+        .alias("customers_estimate"),
     )

@@ -61,11 +61,33 @@ def top_one(df: DataFrame, by: str, tie_break: str) -> DataFrame:
     return df.orderBy(F.col(by).desc(), F.col(tie_break).asc_nulls_last()).limit(1)
 
 
-def sort_descending(df: DataFrame, by: str) -> DataFrame:
-    """Global sort, largest first (range-partitioned)."""
-    return df.orderBy(F.col(by).desc())
+def sort_descending(df: DataFrame, by: str, spread_by: str | None = None) -> DataFrame:
+    """Global sort, largest first (range-partitioned).
+
+    ``spread_by`` adds a secondary ascending key: many rows sharing one value
+    of ``by`` are then split across range partitions instead of one task.
+    """
+    keys = [F.col(by).desc()] + ([F.col(spread_by).asc_nulls_first()] if spread_by else [])
+    return df.orderBy(*keys)
 
 
 def sort_ascending(df: DataFrame, *by: str) -> DataFrame:
     """Global sort on several keys, ascending, nulls first."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in by])
+
+
+def restrict_to_keys(
+    big: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = 5_000_000, null_safe: bool = False
+) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``keys`` (a semi-join).
+
+    The distinct keys are counted first; when there are at most
+    ``max_broadcast_rows`` of them they are broadcast, so ``big`` is scanned
+    and probed without being shuffled.  Beyond that bound the semi-join
+    shuffles both sides.
+    """
+    distinct = keys.select(F.col(key).alias("_key")).distinct()
+    small = distinct.count() <= max_broadcast_rows
+    side = F.broadcast(distinct) if small else distinct
+    condition = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
+    return big.join(side, condition, "left_semi")

@@ -147,8 +147,8 @@ MAX_DELIVERY_PIZZA_COUNT_SQL = (
 
 
 def sort_descending(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered orders ranked by delivered pizzas, largest first."""
-    return rel.sort_descending(delivered_pizzas_per_order(lines, deliveries), "count")
+    """Delivered orders ranked by delivered pizzas, largest first (equal counts by order id)."""
+    return rel.sort_descending(delivered_pizzas_per_order(lines, deliveries), "count", spread_by="order_id")
 
 
 SORT_DESCENDING_SQL = (

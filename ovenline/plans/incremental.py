@@ -13,9 +13,11 @@ distinct-customer count adds the batch's customers not seen before; the
 busiest order is re-decided among the previous winner and the orders the
 batch touched (counts only grow); the both-changes listing appends its new
 rows.  Only the batch and the old rows of the orders and customers it touches
-take part in joins; the staging tables are scanned with partition pruning on
-``load``, and their large side is never shuffled against the batch when the
-batch side is small enough for the planner to broadcast.
+take part in joins: old rows are reached through semi-joins on the batch's
+keys, broadcast behind a row-count check (a shuffle semi-join beyond it), and
+the staging tables are scanned with partition pruning on ``load``.  The new
+pairings are written once per step to the work folder and shared by the six
+delivered reports.
 
 A report version is switched only after it is completely written together
 with its list of loads, so applying the same batch again, or resuming after a
@@ -32,28 +34,35 @@ from pyspark.sql import functions as F
 from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_records
 from ovenline.operators import relational as rel
-from ovenline.plans.refresh import LOAD, Warehouse, check_load_id, run_concurrently, staged_rows
+from ovenline.plans.refresh import (
+    DELIVERED_REPORTS,
+    LOAD,
+    Warehouse,
+    hadoop_path,
+    check_load_id,
+    run_concurrently,
+    staged_rows,
+)
 from ovenline.schemas import RAW_SCHEMAS
-from ovenline.session import run_token
+from ovenline.session import new_work_dir, run_token
 
 
 def _loads(df: DataFrame, loads: Sequence[str]) -> DataFrame:
     return df.where(F.col(LOAD).isin(*loads)).drop(LOAD)
 
 
-def _delivered_keys(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """``order_id`` of each delivered record whose order is in ``orders``."""
-    return delivered_records(deliveries).select("order_id").join(orders, "order_id", "left_semi")
-
-
 def new_pairings(lines: DataFrame, deliveries: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
-    """Delivered pairings (line columns, one row per pairing) that load ``new`` adds to loads ``prior``."""
+    """Delivered pairings (line columns, one row per pairing) that load ``new`` adds to loads ``prior``.
+
+    Old rows are reached only through semi-joins on the batch's order ids, which
+    are broadcast when their number is within a checked bound.
+    """
     new_lines = _loads(lines, [new])
     old_lines = _loads(lines, prior)
-    new_records = _loads(deliveries, [new])
-    all_records = _loads(deliveries, [*prior, new])
-    with_any = new_lines.join(_delivered_keys(all_records, new_lines.select("order_id").distinct()), "order_id")
-    old_with_new = old_lines.join(delivered_records(new_records).select("order_id"), "order_id")
+    new_records = delivered_records(_loads(deliveries, [new])).select("order_id")
+    all_records = delivered_records(_loads(deliveries, [*prior, new])).select("order_id")
+    with_any = new_lines.join(rel.restrict_to_keys(all_records, new_lines, "order_id"), "order_id")
+    old_with_new = rel.restrict_to_keys(old_lines, new_records, "order_id").join(new_records, "order_id")
     return with_any.unionByName(old_with_new)
 
 
@@ -69,12 +78,16 @@ def merge_sums(previous: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
 def _new_customers(lines: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
     """One row: distinct customers of load ``new`` (null as a value) not in loads ``prior``.
 
-    Both sides are de-duplicated before the anti-join; the partial aggregation
-    collapses a customer holding many lines to one row per task before any
-    shuffle, so no join task receives a hot customer's lines.
+    Old lines are probed only for the batch's customers (a size-checked
+    broadcast semi-join) and de-duplicated before the anti-join; partial
+    aggregation collapses a customer holding many lines map-side.
     """
     batch = _loads(lines, [new]).select("customer_id").distinct()
-    seen = _loads(lines, prior).select(F.col("customer_id").alias("s")).distinct()
+    seen = (
+        rel.restrict_to_keys(_loads(lines, prior).select("customer_id"), batch, "customer_id", null_safe=True)
+        .distinct()
+        .withColumnRenamed("customer_id", "s")
+    )
     unseen = batch.join(seen, F.col("customer_id").eqNullSafe(F.col("s")), "left_anti")
     return unseen.agg(F.count(F.lit(1)).alias("unique_customer_count"))
 
@@ -86,10 +99,12 @@ def updated_report(
     deliveries: DataFrame,
     prior: Sequence[str],
     new: str,
+    paired: DataFrame | None = None,
 ) -> DataFrame:
     """Report ``name`` over loads ``prior + [new]``, from its version over ``prior``.
 
-    ``lines`` and ``deliveries`` are the staging tables with their ``load`` column.
+    ``lines`` and ``deliveries`` are the staging tables with their ``load``
+    column; ``paired`` may pass :func:`new_pairings` already materialised.
     """
     if name == "pizza_order_count":
         both = previous.unionByName(reports.pizza_order_count(_loads(lines, [new])))
@@ -102,7 +117,8 @@ def updated_report(
     if name == "pizza_type_ordercount":
         return merge_sums(previous, reports.pizza_type_ordercount(_loads(lines, [new])), ["customer_id"])
 
-    paired = new_pairings(lines, deliveries, prior, new)
+    if paired is None:
+        paired = new_pairings(lines, deliveries, prior, new)
     if name == "type_pizza_delivered":
         return merge_sums(previous, reports.delivered_by_product(paired), ["pizza_id"])
     if name == "order_with_change_nochange":
@@ -116,11 +132,11 @@ def updated_report(
         return previous.unionByName(reports.both_changes_rows(paired))
     if name == "max_delivery_pizza_count":
         # Counts only grow, so the winner is the previous one or an order the batch touched.
-        touched = paired.select("order_id").distinct()
+        touched = paired.select("order_id")
         everything = [*prior, new]
         counts = reports.delivered_pizzas_per_order(
-            _loads(lines, everything).join(touched, "order_id", "left_semi"),
-            _loads(deliveries, everything).join(touched, "order_id", "left_semi"),
+            rel.restrict_to_keys(_loads(lines, everything), touched, "order_id"),
+            rel.restrict_to_keys(_loads(deliveries, everything), touched, "order_id"),
         )
         return rel.top_one(previous.unionByName(counts), "count", "order_id")
     raise ValueError(f"unknown report {name}")
@@ -156,22 +172,46 @@ def apply_batch(
     deliveries = warehouse.table(warehouse.staging_database, "runner_orders")
     staged = sorted(set(warehouse.staging_loads("customer_orders")) | set(warehouse.staging_loads("runner_orders")))
 
-    def bring_up_to_date(name: str) -> None:
-        reflected = warehouse.loads_of(warehouse.report_database, name)
-        if not set(reflected) <= set(staged) or not reflected:
-            # The report was not built from these staging tables: rebuild it from all of them.
-            full = reports.published_reports(lines.drop(LOAD), deliveries.drop(LOAD))[name]
-            warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged)
-            return
-        for load in [x for x in staged if x not in reflected]:
-            previous = warehouse.table(warehouse.report_database, name)
-            update = updated_report(name, previous, lines, deliveries, reflected, load)
-            reflected = [*reflected, load]
-            warehouse.publish(warehouse.report_database, "reports", name, update, run_token(), reflected)
-
-    run_concurrently(
-        spark, [lambda name=name: bring_up_to_date(name) for name in reports.PUBLISHED_REPORTS], parallelism, group
-    )
+    reflected = {name: warehouse.loads_of(warehouse.report_database, name) for name in reports.PUBLISHED_REPORTS}
+    stale = [name for name, loads in reflected.items() if not loads or not set(loads) <= set(staged)]
+
+    def rebuild(name: str) -> None:
+        # The report was not built from these staging tables: rebuild it from all of them.
+        full = reports.published_reports(lines.drop(LOAD), deliveries.drop(LOAD))[name]
+        warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged)
+
+    run_concurrently(spark, [lambda name=name: rebuild(name) for name in stale], parallelism, group)
+
+    current = {name: loads for name, loads in reflected.items() if name not in stale}
+    work_dirs = []
+    for load in staged:
+        behind: dict[tuple[str, ...], list[str]] = {}
+        for name, loads in current.items():
+            if load not in loads:
+                behind.setdefault(tuple(loads), []).append(name)
+        for prior, names in behind.items():
+            paired = None
+            if any(name in DELIVERED_REPORTS for name in names):
+                # The new pairings are shared by the delivered reports: write them once.
+                work = new_work_dir(spark, "batch")
+                new_pairings(lines, deliveries, list(prior), load).write.parquet(f"{work}/pairings")
+                paired = spark.read.parquet(f"{work}/pairings")
+                work_dirs.append(work)
+
+            def update(name: str, prior=prior, load=load, paired=paired) -> None:
+                previous = warehouse.table(warehouse.report_database, name)
+                result = updated_report(name, previous, lines, deliveries, list(prior), load, paired)
+                warehouse.publish(
+                    warehouse.report_database, "reports", name, result, run_token(), [*prior, load]
+                )
+
+            run_concurrently(spark, [lambda name=name: update(name) for name in names], parallelism, group)
+            for name in names:
+                current[name] = [*prior, load]
+    for work in work_dirs:
+        # Made by this run; the published reports do not read it.
+        path, fs = hadoop_path(spark, work)
+        fs.delete(path, True)
 
     names = {name: warehouse.staging_database for name in RAW_SCHEMAS}
     names.update({name: warehouse.report_database for name in reports.PUBLISHED_REPORTS})

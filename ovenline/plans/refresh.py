@@ -69,7 +69,8 @@ def staged_rows(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[pipe_lists(c).alias(c) if c in lists else F.col(c) for c in df.columns])
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop path of a location and its file system, as Spark resolves them."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,12 +78,12 @@ def _hadoop_path(spark: SparkSession, location: str):
 
 def _is_complete(spark: SparkSession, location: str) -> bool:
     """True when a folder was fully written (the job commit leaves a ``_SUCCESS`` marker)."""
-    path, fs = _hadoop_path(spark, location)
+    path, fs = hadoop_path(spark, location)
     return bool(fs.exists(path.suffix("/_SUCCESS")))
 
 
 def _write_text(spark: SparkSession, location: str, content: str) -> None:
-    path, fs = _hadoop_path(spark, location)
+    path, fs = hadoop_path(spark, location)
     stream = fs.create(path, True)
     try:
         stream.write(bytearray(content.encode("utf-8")))
@@ -91,7 +92,7 @@ def _write_text(spark: SparkSession, location: str, content: str) -> None:
 
 
 def _read_text(spark: SparkSession, location: str) -> str | None:
-    path, fs = _hadoop_path(spark, location)
+    path, fs = hadoop_path(spark, location)
     if not fs.exists(path):
         return None
     stream = fs.open(path)
@@ -168,7 +169,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/{run_id}--{uuid.uuid4().hex[:8]}"
 
     def qualified_root(self) -> str:
-        path, fs = _hadoop_path(self.spark, self.root)
+        path, fs = hadoop_path(self.spark, self.root)
         return fs.makeQualified(path).toString().rstrip("/")
 
     def done_in_run(self, database: str, name: str, run_id: str) -> bool:
@@ -327,7 +328,7 @@ def full_refresh(
     run_concurrently(spark, [publish(n) for n in needs_join], parallelism, group)
     if "paired" in shared:
         # The intermediate was made by this run and nothing published reads it.
-        path, fs = _hadoop_path(spark, work.rsplit("/", 1)[0])
+        path, fs = hadoop_path(spark, work.rsplit("/", 1)[0])
         fs.delete(path, True)
 
     names = {name: warehouse.staging_database for name in RAW_SCHEMAS}
