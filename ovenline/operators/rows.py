@@ -86,10 +86,6 @@ WHERE coalesce(exclusions, '') NOT IN ('', '''null''')
 """
 
 
-def lines_with_both_changes(lines: DataFrame) -> DataFrame:
-    return lines.where(has_both_changes())
-
-
 def project_columns(lines: DataFrame, columns=("order_id", "customer_id", "pizza_id")) -> DataFrame:
     """Keep some columns; rows that become identical all stay."""
     return lines.select(*columns)

@@ -45,6 +45,8 @@ from ovenline.sources.tables import read_all_raw
 
 STAGING_DATABASE = "pizza_staging"
 REPORT_DATABASE = "pizza_reports"
+# Formats that keep column types exactly (text staging lives in ovenline.plans.staging).
+COLUMNAR_FORMATS = ("parquet", "orc")
 # Partition column of the staging tables: the run or batch that loaded the rows.
 LOAD = "load"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
@@ -158,6 +160,8 @@ class Warehouse:
         report_database: str = REPORT_DATABASE,
         fmt: str = "parquet",
     ):
+        if fmt not in COLUMNAR_FORMATS:
+            raise ValueError(f"warehouse tables are stored as one of {COLUMNAR_FORMATS}, not {fmt!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.staging_database = staging_database
@@ -193,8 +197,7 @@ class Warehouse:
         staging loads the table reflects.
         """
         location = self.folder(layer, name, run_id)
-        options = catalog.TEXT_WRITE_OPTIONS if self.fmt == "csv" else {}
-        df.write.format(self.fmt).options(**options).mode("errorifexists").save(location)
+        df.write.format(self.fmt).mode("errorifexists").save(location)
         _write_text(self.spark, f"{location}/_loads", "\n".join(loads or [run_id]))
         return catalog.point_table_at(self.spark, database, name, location, df.schema, self.fmt)
 

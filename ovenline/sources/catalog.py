@@ -34,11 +34,6 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
 
 
-def default_root(spark: SparkSession, database: str) -> str:
-    """``<warehouse>/<database>.db``, the folder a managed table of the database would use."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db"
-
-
 def _provider(spark: SparkSession, table: str) -> str | None:
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
         if row[0] == "Provider":
