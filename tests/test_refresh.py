@@ -6,6 +6,7 @@ import pytest
 
 from ovenline.operators import reports
 from ovenline.plans.refresh import Warehouse, full_refresh
+from ovenline.schemas import RAW_SCHEMAS
 from ovenline.sources.tables import read_all_raw
 
 
@@ -71,3 +72,35 @@ def test_missing_raw_table_fails_the_run(spark, raw, tmp_path):
     partial.pop("runners")
     with pytest.raises(ValueError):
         full_refresh(partial, warehouse)
+
+
+def test_refresh_from_csv_exports_equals_refresh_from_tables(spark, tmp_path):
+    from ovenline.sources import text
+    from tests.sample import sample_tables
+
+    lines, deliveries = sample_tables(spark)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    raw = dict(empty, customer_orders=lines, runner_orders=deliveries)
+    exports = tmp_path / "exports"
+    for name, df in raw.items():
+        if name in text.QUOTED_EXPORTS:
+            text.write_quoted_export(df, str(exports / f"{name}.csv"))
+        else:
+            df.write.option("header", True).option("quote", text.NO_QUOTE).options(**text.KEEP_SPACES).csv(
+                str(exports / f"{name}.csv")
+            )
+    from_csv = Warehouse(spark, str(tmp_path / "a"), "csv_staging", "csv_reports")
+    from_tables = Warehouse(spark, str(tmp_path / "b"), "tbl_staging", "tbl_reports")
+    assert counts(full_refresh(text.read_exports(spark, str(exports)), from_csv)) == counts(
+        full_refresh(raw, from_tables)
+    )
+    assert contents(spark, from_csv) == contents(spark, from_tables)
+
+
+def test_command_line_refresh_then_batch(spark, data_dir, tmp_path, capsys):
+    from ovenline import cli
+
+    cli.main(["refresh", "--raw", f"{data_dir}/sf0.001", "--warehouse", str(tmp_path), "--run-id", "day-1"])
+    cli.main(["batch", "--raw", f"{data_dir}/sf0.001", "--warehouse", str(tmp_path), "--batch-id", "day-2"])
+    printed = capsys.readouterr().out
+    assert printed.count("pizza_order_count") == 2

@@ -137,3 +137,11 @@ def test_inferred_scan_names_columns_by_position(spark, tmp_path):
     assert scanned.columns == [f"_c{i}" for i in range(6)]
     assert scanned.count() == len(LINES)
     assert dict(scanned.dtypes)["_c0"] in ("int", "bigint")
+
+
+def test_quoted_export_keeps_microseconds_of_typed_times(spark, tmp_path):
+    df = spark.createDataFrame(LINES, CUSTOMER_ORDERS)
+    folder = str(tmp_path / "typed_export")
+    text.write_quoted_export(df, folder)
+    back = text.read_quoted_export(spark, folder, CUSTOMER_ORDERS)
+    assert normalised(back.collect()) == normalised([tuple(as_null(v) for v in r) for r in LINES])
