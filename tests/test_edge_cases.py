@@ -142,3 +142,16 @@ def test_token_predicates_never_null(spark):
     df = spark.createDataFrame([(None,), ("",), ("x",)], "v string")
     got = df.select(tokens.no_extras("v").alias("a"), tokens.is_delivered("v").alias("b")).collect()
     assert all(r.a is not None and r.b is not None for r in got)
+
+
+def test_order_without_delivery_and_delivery_without_lines(spark):
+    lines = lines_df(spark, [(1, 7, 1, None, None, T0), (2, 8, 2, None, None, T0)])
+    # Order 2 has no delivery record; order 3 was delivered but has no lines.
+    deliveries = deliveries_df(spark, [(1, 4, None, None, "'10'", None), (3, 5, None, None, "'12'", None)])
+    assert collect(reports.pizza_order_count(lines)) == [(2,)]
+    assert collect(reports.unique_customer_count(lines)) == [(2,)]
+    assert collect(reports.pizza_type_ordercount(lines)) == [(7, 1, 0), (8, 0, 1)]
+    assert collect(reports.type_pizza_delivered(lines, deliveries)) == [(1, 1)]
+    assert collect(reports.successful_order_by_runner(deliveries)) == [(4, 1), (5, 1)]
+    assert collect(reports.order_with_change_nochange(lines, deliveries)) == [(7, "nochange", 1)]
+    assert collect(reports.max_delivery_pizza_count(lines, deliveries)) == [(1, 1)]
