@@ -57,5 +57,18 @@ def week_of_year(c: Column | str) -> Column:
 
 
 def hour_window_start(c: Column | str) -> Column:
-    """Start of the calendar hour holding the time."""
-    return F.date_trunc("hour", _col(c)).cast("timestamp_ntz")
+    """Start of the calendar hour holding the wall-clock time.
+
+    Built from the value's own date and hour: ``date_trunc`` would pass through
+    the session time zone and move times in a daylight-saving gap.
+    """
+    c = _col(c)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )
+
+
+def week_start(c: Column | str) -> Column:
+    """The Monday starting the week of a date (date arithmetic only, no time zone)."""
+    c = _col(c)
+    return F.date_add(c, -((F.dayofweek(c) + F.lit(5)) % F.lit(7)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.functions.temporal import parse_timestamp_text
+from ovenline.functions.temporal import parse_timestamp_text, week_start
 from ovenline.functions.text import distance_km, duration_min
 from ovenline.functions.tokens import is_delivered
 from ovenline.operators.delivery import delivered_records
@@ -20,9 +20,7 @@ from ovenline.operators.delivery import delivered_records
 def runner_signups_per_week(runners: DataFrame) -> DataFrame:
     """Couriers who registered in each week (weeks start on Monday); a repeated row counts once."""
     return (
-        runners.select(
-            F.date_trunc("week", F.col("registration_date")).cast("date").alias("week_start"), "runner_id"
-        )
+        runners.select(week_start("registration_date").alias("week_start"), "runner_id")
         .groupBy("week_start")
         .agg(F.count_distinct("runner_id").alias("runners"))
     )

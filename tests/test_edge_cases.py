@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ovenline.functions import tokens
+from ovenline.functions import temporal, tokens
 from ovenline.operators import counts, delivery, reports, rows
 from ovenline.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 
@@ -108,6 +108,10 @@ def test_hour_ignores_session_zone(spark, zone):
         lines = lines_df(spark, [(1, 1, 1, None, None, T0)])
         assert collect(reports.ordered_by_hour(lines)) == [(2, 1)]
         assert collect(rows.order_time_text(lines)) == [(1, "2021-03-14 02:30:00")]
+        starts = lines.select(temporal.hour_window_start("order_time").alias("w")).collect()
+        assert [r.w for r in starts] == [dt.datetime(2021, 3, 14, 2, 0)]
+        monday = spark.createDataFrame([(dt.date(2021, 3, 14),), (dt.date(2021, 3, 8),)], "d date")
+        assert {r.w for r in monday.select(temporal.week_start("d").alias("w")).collect()} == {dt.date(2021, 3, 8)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
