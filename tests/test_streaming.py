@@ -29,6 +29,22 @@ def test_totals_skip_a_replayed_batch(spark, tmp_path):
     assert normalised(totals.current().collect()) == normalised([(1, 4), (None, 2)])
 
 
+def test_totals_ignore_a_half_written_version(spark, tmp_path):
+    totals = jobs.ordered_by_hour_totals(spark, str(tmp_path / "totals"))
+    batch = spark.createDataFrame([(3, 2)], "order_hour int, pizza_count bigint")
+    totals.apply(batch, 0)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        # A version whose write never finished: its files exist but no commit marker does.
+        batch.write.parquet(str(tmp_path / "totals" / "v000000000001-deadbeef"))
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    assert [tuple(r) for r in totals.current().collect()] == [(3, 2)]
+    totals.apply(batch, 1)
+    assert [tuple(r) for r in totals.current().collect()] == [(3, 4)]
+
+
 def test_streams_resume_and_match_batch_reports(spark, tmp_path):
     lines_dir, deliveries_dir = str(tmp_path / "lines"), str(tmp_path / "deliveries")
     # Late arrivals: the last lines come after every delivery record, the last deliveries after most lines.
