@@ -170,14 +170,16 @@ def apply_batch(
 
     lines = warehouse.table(warehouse.staging_database, "customer_orders")
     deliveries = warehouse.table(warehouse.staging_database, "runner_orders")
-    staged = sorted(set(warehouse.staging_loads("customer_orders")) | set(warehouse.staging_loads("runner_orders")))
+    staged = warehouse.fact_loads()
 
     reflected = {name: warehouse.loads_of(warehouse.report_database, name) for name in reports.PUBLISHED_REPORTS}
     stale = [name for name, loads in reflected.items() if not loads or not set(loads) <= set(staged)]
 
     def rebuild(name: str) -> None:
         # The report was not built from these staging tables: rebuild it from all of them.
-        full = reports.published_reports(lines.drop(LOAD), deliveries.drop(LOAD))[name]
+        full = reports.published_reports(
+            warehouse.staged("customer_orders", staged), warehouse.staged("runner_orders", staged)
+        )[name]
         warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged)
 
     run_concurrently(spark, [lambda name=name: rebuild(name) for name in stale], parallelism, group)

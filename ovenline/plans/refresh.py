@@ -238,9 +238,20 @@ class Warehouse:
             f"ADD IF NOT EXISTS PARTITION ({LOAD}='{load_id}') LOCATION '{location}'"
         )
 
-    def staged(self, name: str) -> DataFrame:
-        """A staging table with its raw columns only."""
-        return self.table(self.staging_database, name).drop(LOAD)
+    def fact_loads(self) -> list[str]:
+        """The loads present in the line or delivery staging tables."""
+        return sorted(set(self.staging_loads("customer_orders")) | set(self.staging_loads("runner_orders")))
+
+    def staged(self, name: str, loads: Sequence[str] | None = None) -> DataFrame:
+        """A staging table with its raw columns only, restricted to ``loads`` when given.
+
+        Restricting to a listed set of loads pins a computation to the rows it
+        records as reflected, even if another load is added meanwhile.
+        """
+        table = self.table(self.staging_database, name)
+        if loads is not None:
+            table = table.where(F.col(LOAD).isin(*loads))
+        return table.drop(LOAD)
 
     def table(self, database: str, name: str) -> DataFrame:
         return self.spark.table(catalog.qualified(database, name))
@@ -297,8 +308,9 @@ def full_refresh(
 
     run_concurrently(spark, [stage(name) for name in RAW_SCHEMAS], parallelism, group)
 
-    lines = warehouse.staged("customer_orders")
-    deliveries = warehouse.staged("runner_orders")
+    loads = warehouse.fact_loads()
+    lines = warehouse.staged("customer_orders", loads)
+    deliveries = warehouse.staged("runner_orders", loads)
     pending = [
         name
         for name in reports.PUBLISHED_REPORTS
@@ -311,7 +323,7 @@ def full_refresh(
         def step() -> None:
             if name in pending:
                 plan = reports.published_reports(lines, deliveries, shared.get("paired"))[name]
-                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id)
+                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id, loads)
             if on_published:
                 on_published(name)
 

@@ -67,3 +67,22 @@ def test_two_batches_in_any_split_equal_rebuild(spark, tmp_path, rebuilt):
     counts = apply_batch(tables(spark, BATCH_LINES[2:], BATCH_DELIVERIES), warehouse, "day-3")
     assert sorted(map(tuple, counts.collect())) == rebuilt[0]
     assert contents(spark, "i2_reports") == rebuilt[1]
+
+
+def test_batch_during_a_stopped_refresh_is_counted_once(spark, tmp_path, rebuilt):
+    class Stop(Exception):
+        pass
+
+    def stop_after_staging(name):
+        if name == "pizza_toppings":
+            raise Stop(name)
+
+    warehouse = Warehouse(spark, str(tmp_path), "is_staging", "is_reports")
+    with pytest.raises(Stop):
+        full_refresh(tables(spark, LINES, DELIVERIES), warehouse, run_id="day-1", on_published=stop_after_staging,
+                     parallelism=1)
+    apply_batch(tables(spark, BATCH_LINES[:2], BATCH_DELIVERIES[:1]), warehouse, "day-2")
+    full_refresh(tables(spark, LINES, DELIVERIES), warehouse, run_id="day-1")
+    counts = apply_batch(tables(spark, BATCH_LINES[2:], BATCH_DELIVERIES[1:]), warehouse, "day-3")
+    assert sorted(map(tuple, counts.collect())) == rebuilt[0]
+    assert contents(spark, "is_reports") == rebuilt[1]
