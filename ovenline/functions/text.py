@@ -47,9 +47,15 @@ def duration_min(c: Column | str = "duration") -> Column:
     return parse_measure(c, DURATION_PATTERN)
 
 
-def topping_ids(c: Column | str) -> Column:
-    """Array of the whole numbers in a comma list; other pieces are dropped."""
-    pieces = F.transform(F.split(_col(c), ","), lambda p: F.trim(p))
-    return F.transform(
-        F.filter(pieces, lambda p: p.rlike(r"^[0-9]+$")), lambda p: p.try_cast("bigint")
-    )
+def topping_ids(c: Column | str, strip_quotes: bool = False) -> Column:
+    """Array of the whole numbers in a comma list; other pieces (notes, tokens) are dropped.
+
+    Pieces are trimmed of spaces, and of single quotes too with ``strip_quotes``
+    (changes are written like ``'4'``).  Null gives an empty array.
+    """
+    if strip_quotes:
+        pieces = F.transform(F.split(_col(c), ","), lambda p: F.regexp_replace(p, EDGE_QUOTES_AND_SPACES, ""))
+    else:
+        pieces = F.transform(F.split(_col(c), ","), lambda p: F.trim(p))
+    ids = F.transform(F.filter(pieces, lambda p: p.rlike(r"^[0-9]+$")), lambda p: p.try_cast("bigint"))
+    return F.coalesce(F.filter(ids, lambda i: i.isNotNull()), F.array().cast("array<bigint>"))

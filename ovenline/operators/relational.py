@@ -91,3 +91,17 @@ def restrict_to_keys(
     side = F.broadcast(distinct) if small else distinct
     condition = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
     return big.join(side, condition, "left_semi")
+
+
+def join_bounded_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
+    """Join facts with a dimension table that has few distinct keys (products, toppings).
+
+    Few keys would put each key's facts into one task in a shuffle join, so
+    the dimension is broadcast when its row count is within the bound (it is
+    counted first).  Beyond the bound it falls back to a shuffle join, where
+    adaptive execution can split a hot key's partition.
+    """
+    small = dimension.count() <= max_broadcast_rows
+    return facts.join(F.broadcast(dimension) if small else dimension, key, how)

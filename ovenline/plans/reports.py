@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenline.operators import approx, counts, couriers, delivery, menu, quality, reports, rows
+from ovenline.operators import approx, counts, couriers, delivery, ingredients, menu, quality, reports, rows
 from ovenline.plans.refresh import default_warehouse
 from ovenline.session import run_token
 from ovenline.sources.tables import deliveries, order_lines, read_raw
@@ -272,3 +272,19 @@ def runner_pickup_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def runner_delivery_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.runner_delivery_speed(deliveries(spark, base_dir))
+
+
+# ---- ingredient reports ----------------------------------------------------------
+
+
+def topping_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingredients.topping_change_counts(order_lines(spark, base_dir), read_raw(spark, base_dir, "pizza_toppings"))
+
+
+def ingredient_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingredients.ingredient_usage(
+        order_lines(spark, base_dir),
+        deliveries(spark, base_dir),
+        read_raw(spark, base_dir, "pizza_recipes"),
+        read_raw(spark, base_dir, "pizza_toppings"),
+    )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from ovenline.operators import approx, counts, couriers, delivery, menu, quality, reports, rows
+from ovenline.operators import approx, counts, couriers, delivery, ingredients, menu, quality, reports, rows
 from ovenline.sources.tables import read_all_raw
 from tests.conftest import duck_over, normalised
 
@@ -61,6 +61,13 @@ CASES = {
     "runner_success_rate": (lambda t: couriers.runner_success_rate(t[R]), couriers.RUNNER_SUCCESS_RATE_SQL),
     "runner_pickup_minutes": (lambda t: couriers.runner_pickup_minutes(t[L], t[R]), couriers.RUNNER_PICKUP_MINUTES_SQL),
     "runner_delivery_speed": (lambda t: couriers.runner_delivery_speed(t[R]), couriers.RUNNER_DELIVERY_SPEED_SQL),
+    "topping_change_counts": (
+        lambda t: ingredients.topping_change_counts(t[L], t["pizza_toppings"]), ingredients.TOPPING_CHANGE_COUNTS_SQL
+    ),
+    "ingredient_usage": (
+        lambda t: ingredients.ingredient_usage(t[L], t[R], t["pizza_recipes"], t["pizza_toppings"]),
+        ingredients.INGREDIENT_USAGE_SQL,
+    ),
 }
 
 
@@ -86,6 +93,9 @@ def test_sorted_outputs_keep_their_order(tables):
     assert got == duck.sql(reports.ORDER_DAYOFWEEK_SQL).fetchall()
     ranked = [r["count"] for r in reports.sort_descending(spark_tables[L], spark_tables[R]).collect()]
     assert ranked == sorted(ranked, reverse=True)
+    used = [r.quantity for r in ingredients.ingredient_usage(
+        spark_tables[L], spark_tables[R], spark_tables["pizza_recipes"], spark_tables["pizza_toppings"]).collect()]
+    assert used == sorted(used, reverse=True)
     keys = [(r.runner_id, r.order_id) for r in counts.deliveries_by_courier_and_order(spark_tables[R]).collect()]
     assert keys == sorted(keys, key=lambda k: [(v is not None, v or 0) for v in k])
 

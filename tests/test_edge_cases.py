@@ -159,3 +159,23 @@ def test_order_without_delivery_and_delivery_without_lines(spark):
     assert collect(reports.successful_order_by_runner(deliveries)) == [(4, 1), (5, 1)]
     assert collect(reports.order_with_change_nochange(lines, deliveries)) == [(7, "nochange", 1)]
     assert collect(reports.max_delivery_pizza_count(lines, deliveries)) == [(1, 1)]
+
+
+
+def test_ingredient_quantities_per_pizza(spark):
+    from ovenline.operators import ingredients
+
+    recipes = spark.createDataFrame([(1, "1, 2,3"), (1, "1, 2,3"), (2, "2,x"), (3, None)], "pizza_id bigint, toppings string")
+    toppings = spark.createDataFrame([(1, "'Ham'"), (2, " 'Cheese' "), (3, "'Onion'"), (4, "'Olives'")],
+                                     "topping_id bigint, topping_name string")
+    lines = lines_df(spark, [
+        (1, 1, 1, "'3', 4", "2,2", T0),      # no onion (and no olives, which it never had); double cheese extra
+        (1, 1, 2, None, "'4'", T0),          # olives added
+        (1, 1, 3, "1", "note, 'hot'", T0),   # a product with no recipe; a note is not a topping
+        (2, 1, 1, None, None, T0),           # never delivered
+    ])
+    deliveries = deliveries_df(spark, [(1, 1, None, None, "'20'", None)])
+    got = [tuple(r) for r in ingredients.ingredient_usage(lines, deliveries, recipes, toppings).collect()]
+    assert got == [(2, "Cheese", 4), (1, "Ham", 1), (4, "Olives", 1)]
+    changes = {(r.change, r.topping_id): r.times for r in ingredients.topping_change_counts(lines, toppings).collect()}
+    assert changes == {("exclusion", 3): 1, ("exclusion", 4): 1, ("exclusion", 1): 1, ("extra", 2): 2, ("extra", 4): 1}
