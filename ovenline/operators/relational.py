@@ -81,14 +81,21 @@ def restrict_to_keys(
 ) -> DataFrame:
     """Rows of ``big`` whose ``key`` occurs in ``keys`` (a semi-join).
 
-    The distinct keys are counted first; when there are at most
-    ``max_broadcast_rows`` of them they are broadcast, so ``big`` is scanned
-    and probed without being shuffled.  Beyond that bound the semi-join
-    shuffles both sides.
+    The distinct keys are counted first, with their smallest and largest
+    value.  The range becomes a filter that reaches the scan of ``big``, so
+    file and row-group statistics can skip data that cannot match (ids that
+    grow over time make this selective).  When there are at most
+    ``max_broadcast_rows`` keys they are broadcast, so ``big`` is probed
+    without being shuffled; beyond that bound the semi-join shuffles both sides.
     """
     distinct = keys.select(F.col(key).alias("_key")).distinct()
-    small = distinct.count() <= max_broadcast_rows
-    side = F.broadcast(distinct) if small else distinct
+    stats = distinct.agg(
+        F.count(F.lit(1)).alias("n"), F.min("_key").alias("lo"), F.max("_key").alias("hi")
+    ).first()
+    if stats["lo"] is not None:
+        in_range = F.col(key).between(F.lit(stats["lo"]), F.lit(stats["hi"]))
+        big = big.where(in_range | F.col(key).isNull() if null_safe else in_range)
+    side = F.broadcast(distinct) if stats["n"] <= max_broadcast_rows else distinct
     condition = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
     return big.join(side, condition, "left_semi")
 

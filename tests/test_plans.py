@@ -85,5 +85,6 @@ def test_size_checked_broadcasts_fall_back_to_shuffles(spark, tables, no_auto_br
     large = relational.restrict_to_keys(lines, keys, "order_id", max_broadcast_rows=0)
     assert "BroadcastHashJoin" in planned(small) and "BroadcastHashJoin" not in planned(large)
     assert small.count() == large.count()
+    assert "PushedFilters: [IsNotNull(order_id), GreaterThanOrEqual(order_id," in planned(small)
     usage = ingredients.ingredient_usage(lines, tables["runner_orders"], recipes, tables["pizza_toppings"])
     assert "BroadcastHashJoin [pizza_id" in planned(usage)
