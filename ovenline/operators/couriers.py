@@ -136,3 +136,35 @@ SELECT order_id, runner_id,
             THEN CAST(regexp_extract(t, '^([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END AS duration_min
 FROM stripped
 """
+
+
+def runner_activation_per_week(runners: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per registration week: couriers registered, and how many of them delivered at least once.
+
+    The courier register is de-duplicated per courier (earliest registration),
+    and the delivered couriers are reduced to distinct ids before the join, so
+    the busiest courier is one row on each side.
+    """
+    registered = runners.groupBy("runner_id").agg(F.min("registration_date").alias("registration_date"))
+    active = delivered_records(deliveries).select("runner_id").distinct().withColumn("delivered", F.lit(1))
+    return (
+        registered.join(active, "runner_id", "left")
+        .groupBy(week_start("registration_date").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("runners"),
+            F.count("delivered").alias("runners_delivered"),
+        )
+    )
+
+
+RUNNER_ACTIVATION_PER_WEEK_SQL = """
+WITH registered AS (
+  SELECT runner_id, min(registration_date) AS registration_date FROM runners GROUP BY runner_id
+), active AS (
+  SELECT DISTINCT runner_id FROM runner_orders WHERE duration IS NOT NULL AND duration NOT IN ('', 'NULL')
+)
+SELECT CAST(date_trunc('week', r.registration_date) AS DATE) AS week_start, count(*) AS runners,
+       count(a.runner_id) AS runners_delivered
+FROM registered r LEFT JOIN active a ON r.runner_id = a.runner_id
+GROUP BY 1
+"""

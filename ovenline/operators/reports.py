@@ -127,6 +127,19 @@ def delivered_pizzas_per_order(lines: DataFrame, deliveries: DataFrame) -> DataF
     )
 
 
+def delivered_order_sizes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many delivered orders have 1, 2, ... delivered pizzas: ``pizzas``, ``orders``."""
+    per_order = delivered_pizzas_per_order(lines, deliveries)
+    return per_order.groupBy(F.col("count").alias("pizzas")).agg(_count("orders"))
+
+
+DELIVERED_ORDER_SIZES_SQL = (
+    DELIVERED_LINES_CTE
+    + """SELECT pizzas, count(*) AS orders
+FROM (SELECT order_id, count(*) AS pizzas FROM delivered_lines GROUP BY order_id) GROUP BY pizzas"""
+)
+
+
 def per_order_counts(paired: DataFrame) -> DataFrame:
     return paired.groupBy("order_id").agg(_count())
 

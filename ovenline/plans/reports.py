@@ -274,6 +274,14 @@ def runner_delivery_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.runner_delivery_speed(deliveries(spark, base_dir))
 
 
+def runner_activation_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return couriers.runner_activation_per_week(read_raw(spark, base_dir, "runners"), deliveries(spark, base_dir))
+
+
+def delivered_order_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.delivered_order_sizes(order_lines(spark, base_dir), deliveries(spark, base_dir))
+
+
 # ---- ingredient reports ----------------------------------------------------------
 
 

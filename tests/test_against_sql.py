@@ -61,6 +61,10 @@ CASES = {
     "runner_success_rate": (lambda t: couriers.runner_success_rate(t[R]), couriers.RUNNER_SUCCESS_RATE_SQL),
     "runner_pickup_minutes": (lambda t: couriers.runner_pickup_minutes(t[L], t[R]), couriers.RUNNER_PICKUP_MINUTES_SQL),
     "runner_delivery_speed": (lambda t: couriers.runner_delivery_speed(t[R]), couriers.RUNNER_DELIVERY_SPEED_SQL),
+    "runner_activation_per_week": (
+        lambda t: couriers.runner_activation_per_week(t["runners"], t[R]), couriers.RUNNER_ACTIVATION_PER_WEEK_SQL
+    ),
+    "delivered_order_sizes": (lambda t: reports.delivered_order_sizes(t[L], t[R]), reports.DELIVERED_ORDER_SIZES_SQL),
     "topping_change_counts": (
         lambda t: ingredients.topping_change_counts(t[L], t["pizza_toppings"]), ingredients.TOPPING_CHANGE_COUNTS_SQL
     ),
