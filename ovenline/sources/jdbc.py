@@ -1,9 +1,11 @@
 """Relational databases over JDBC: loading raw tables and importing them for staging.
 
 The caller passes the JDBC URL and connection properties (user, password,
-driver); nothing is hard-coded.  Imports can be split into parallel range
-reads on an id column: the bounds come from one small ``min``/``max`` query
-the database evaluates, and each Spark task then reads one range.
+driver); nothing is hard-coded.  No SQL text is written here: projections and
+the ``min``/``max`` of a split column are expressed as DataFrame operations
+and Spark pushes them into the database with that database's quoting rules.
+Imports can be split into parallel range reads on an id column, one range
+per Spark task.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ def load_table(df: DataFrame, url: str, name: str, properties: Mapping[str, str]
 
 
 def _bounds(spark: SparkSession, url: str, source: str, column: str, properties: Mapping[str, str]):
-    row = (
-        spark.read.jdbc(url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {source}) b", properties=dict(properties))
-        .first()
-    )
+    """Smallest and largest value of ``column``, computed by the database (aggregate pushdown)."""
+    props = {**dict(properties), "pushDownAggregate": "true"}
+    row = spark.read.jdbc(url, source, properties=props).agg(
+        F.min(column).alias("lo"), F.max(column).alias("hi")
+    ).first()
     return (row["lo"], row["hi"]) if row and row["lo"] is not None else (None, None)
 
 
@@ -64,7 +67,7 @@ def import_query(
     id_column: str | None = None,
     num_partitions: int = 1,
 ) -> DataFrame:
-    """Import the result of a SELECT the database evaluates, optionally split by id range."""
+    """Import the result of a caller's SELECT (in the database's own dialect), optionally split by id range."""
     return import_table(spark, url, f"({query}) q", properties, id_column, num_partitions)
 
 
@@ -95,14 +98,14 @@ def import_for_staging(
 ) -> dict[str, DataFrame]:
     """Import the six tables as staging expects them: lists with pipes, times and dates as text.
 
-    The projection runs in the database; the text rewrites run in Spark, where
-    they do not depend on the database's dialect.
+    The projection to the raw columns is pushed into the database's query by
+    Spark; the text rewrites run in Spark, where they do not depend on the
+    database's dialect.
     """
     imported = {}
     for name, schema in RAW_SCHEMAS.items():
-        columns = ", ".join(f'"{c}"' for c in schema.fieldNames())
-        df = import_query(
-            spark, url, f"SELECT {columns} FROM {name}", properties, ID_COLUMNS[name], num_partitions
+        df = import_table(spark, url, name, properties, ID_COLUMNS[name], num_partitions).select(
+            *schema.fieldNames()
         )
         exprs = []
         for field in schema.fields:

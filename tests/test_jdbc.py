@@ -1,8 +1,9 @@
 """JDBC loading and importing, against an in-memory stand-in for Spark's JDBC reader and writer.
 
 No database is started: the stand-in keeps written tables as DataFrames and
-answers the three kinds of reads the module issues (whole table, a projecting
-query, and the min/max query that bounds a split read).
+answers reads of a whole table or of a caller's projecting query.  Projections
+and the min/max bounds of a split read are DataFrame operations on top of it,
+as Spark would push them into a real database.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
-from pyspark.sql import functions as F
 
 from ovenline.schemas import RAW_SCHEMAS
 from ovenline.sources import jdbc
@@ -34,10 +34,6 @@ def database(monkeypatch, spark):
     def read(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
              predicates=None, properties=None):
         reads.append(dict(table=table, column=column, lower=lowerBound, upper=upperBound, parts=numPartitions))
-        bounds = re.match(r"\(SELECT min\((\w+)\) AS lo, max\(\w+\) AS hi FROM (.+)\) b$", table)
-        if bounds:
-            column_name, source = bounds.groups()
-            return read(self, url, source).agg(F.min(column_name).alias("lo"), F.max(column_name).alias("hi"))
         query = re.match(r'\(SELECT (.+) FROM (\w+)\) q$', table)
         if query:
             columns = [c.strip().strip('"') for c in query.group(1).split(",")]
@@ -82,3 +78,9 @@ def test_import_for_staging_uses_pipes_and_time_text(spark, database):
     assert {r.toppings for r in staged["pizza_recipes"].collect()} == {"1|2|3", "4| 6"}
     assert [r.registration_date for r in staged["runners"].collect()] == ["2021-01-01"]
     assert dict(staged["customer_orders"].dtypes)["order_time"] == "string"
+
+
+def test_query_import_returns_the_database_result(spark, database):
+    jdbc.load_raw_tables(raw_tables(spark), URL, PROPS)
+    df = jdbc.import_query(spark, URL, 'SELECT "order_id", "extras" FROM customer_orders', PROPS)
+    assert df.columns == ["order_id", "extras"] and df.count() == 14
