@@ -47,15 +47,19 @@ def duration_min(c: Column | str = "duration") -> Column:
     return parse_measure(c, DURATION_PATTERN)
 
 
+# A whole-number piece of a comma list, allowing spaces (and, for changes, single quotes) around it.
+LIST_NUMBER = r"(?:^|,) *([0-9]+) *(?=,|$)"
+LIST_NUMBER_QUOTED = r"(?:^|,)[ ']*([0-9]+)[ ']*(?=,|$)"
+
+
 def topping_ids(c: Column | str, strip_quotes: bool = False) -> Column:
     """Array of the whole numbers in a comma list; other pieces (notes, tokens) are dropped.
 
-    Pieces are trimmed of spaces, and of single quotes too with ``strip_quotes``
-    (changes are written like ``'4'``).  Null gives an empty array.
+    A piece counts when, trimmed of spaces (and of single quotes too with
+    ``strip_quotes``; changes are written like ``'4'``), it is all digits.  One
+    regular expression extracts every such piece, with no per-element lambda.
+    Null gives an empty array.
     """
-    if strip_quotes:
-        pieces = F.transform(F.split(_col(c), ","), lambda p: F.regexp_replace(p, EDGE_QUOTES_AND_SPACES, ""))
-    else:
-        pieces = F.transform(F.split(_col(c), ","), lambda p: F.trim(p))
-    ids = F.transform(F.filter(pieces, lambda p: p.rlike(r"^[0-9]+$")), lambda p: p.try_cast("bigint"))
-    return F.coalesce(F.filter(ids, lambda i: i.isNotNull()), F.array().cast("array<bigint>"))
+    pattern = LIST_NUMBER_QUOTED if strip_quotes else LIST_NUMBER
+    ids = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(pattern), 1).try_cast("array<bigint>")
+    return F.array_compact(ids)

@@ -7,7 +7,7 @@ numbers kept as topping ids (notes and absent-value tokens hold none).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenline.functions.text import strip_quotes_and_spaces, topping_ids
@@ -64,8 +64,10 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     Per delivered pizza, a topping's quantity is 1 if the recipe has it, plus
     each time it is listed as an extra, minus each time it is listed as an
     exclusion, and never below zero.  The arithmetic runs on arrays inside
-    each row, so no per-pizza key or grouping is needed; only the final
-    per-topping counts are shuffled (after map-side combining).
+    each row (one row per candidate topping), so no per-pizza key or grouping
+    is needed; only the final per-topping counts are shuffled (after map-side
+    combining).  Only native array functions are used (no per-element
+    lambdas), so the work stays in generated code.
     """
     paired = delivered_lines(lines, deliveries).select(
         "pizza_id", topping_ids("extras", True).alias("extra_ids"), topping_ids("exclusions", True).alias("excluded_ids")
@@ -74,20 +76,23 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
         "recipe", F.coalesce("recipe", F.array().cast("array<bigint>"))
     )
 
-    def occurrences(array_col: str, t):
-        return F.size(F.filter(F.col(array_col), lambda x: x == t))
-
-    quantities = F.transform(
-        F.array_distinct(F.concat("recipe", "extra_ids")),
-        lambda t: F.struct(
-            t.alias("topping_id"),
-            F.greatest(
-                F.lit(0),
-                F.array_contains("recipe", t).cast("int") + occurrences("extra_ids", t) - occurrences("excluded_ids", t),
-            ).alias("quantity"),
-        ),
+    def occurrences(array_col: str) -> Column:
+        # How often the exploded topping appears in the list, without a per-element lambda.
+        return F.size(array_col) - F.size(F.array_remove(F.col(array_col), F.col("topping_id")))
+
+    candidates = with_recipe.select(
+        "recipe", "extra_ids", "excluded_ids",
+        F.explode(F.array_distinct(F.concat("recipe", "extra_ids"))).alias("topping_id"),
+    )
+    used = candidates.select(
+        "topping_id",
+        F.greatest(
+            F.lit(0),
+            F.array_contains("recipe", F.col("topping_id")).cast("int")
+            + occurrences("extra_ids")
+            - occurrences("excluded_ids"),
+        ).alias("quantity"),
     )
-    used = with_recipe.select(F.explode(quantities).alias("q")).select("q.topping_id", "q.quantity")
     totals = used.groupBy("topping_id").agg(F.sum("quantity").cast("bigint").alias("quantity")).where(
         F.col("quantity") > 0
     )
