@@ -160,6 +160,7 @@ def apply_batch(
     if unknown:
         raise ValueError(f"unknown raw tables: {sorted(unknown)}")
     spark = warehouse.spark
+    warehouse.create_databases()
     group = f"ovenline-batch-{batch_id}-{run_token()}"
     run_concurrently(
         spark,

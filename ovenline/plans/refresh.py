@@ -168,6 +168,11 @@ class Warehouse:
         self.report_database = report_database
         self.fmt = fmt
 
+    def create_databases(self) -> None:
+        """Create both databases up front, so concurrent steps never race to create them."""
+        catalog.create_database(self.spark, self.staging_database)
+        catalog.create_database(self.spark, self.report_database)
+
     def folder(self, layer: str, name: str, run_id: str) -> str:
         # One fresh folder per attempt; the run id prefix lets a resumed run recognise its own tables.
         return f"{self.root}/{layer}/{name}/{run_id}--{uuid.uuid4().hex[:8]}"
@@ -295,6 +300,7 @@ def full_refresh(
         raise ValueError(f"raw tables missing: {sorted(missing)}")
 
     check_load_id(run_id)
+    warehouse.create_databases()
     group = f"ovenline-refresh-{run_id}-{uuid.uuid4().hex[:8]}"
 
     def stage(name: str) -> Callable[[], None]:

@@ -102,5 +102,10 @@ def test_command_line_refresh_then_batch(spark, data_dir, tmp_path, capsys):
 
     cli.main(["refresh", "--raw", f"{data_dir}/sf0.001", "--warehouse", str(tmp_path), "--run-id", "day-1"])
     cli.main(["batch", "--raw", f"{data_dir}/sf0.001", "--warehouse", str(tmp_path), "--batch-id", "day-2"])
+    corrections = tmp_path / "corrections"
+    read_all_raw(spark, f"{data_dir}/sf0.001")["runner_orders"].limit(5).write.parquet(str(corrections))
+    cli.main(["upsert", "--corrections", str(corrections), "--warehouse", str(tmp_path)])
     printed = capsys.readouterr().out
     assert printed.count("pizza_order_count") == 2
+    orders = spark.table("pizza_staging.runner_orders")
+    assert orders.count() == orders.select("order_id").distinct().count()
