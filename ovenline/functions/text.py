@@ -40,10 +40,12 @@ def parse_measure(c: Column | str, pattern: str) -> Column:
 
 
 def distance_km(c: Column | str = "distance") -> Column:
+    """Kilometres from the typed distance text, or null."""
     return parse_measure(c, DISTANCE_PATTERN)
 
 
 def duration_min(c: Column | str = "duration") -> Column:
+    """Minutes from the typed duration text, or null."""
     return parse_measure(c, DURATION_PATTERN)
 
 

@@ -36,6 +36,7 @@ GROUP_COUNT_SQL = 'SELECT customer_id, count(*) AS "count" FROM customer_orders
 
 
 def lines_per_customer_and_product(lines: DataFrame) -> DataFrame:
+    """Order lines per (customer, product) pair; nulls form their own values."""
     return rel.group_count(lines, "customer_id", "pizza_id")
 
 

@@ -16,6 +16,7 @@ from ovenline.operators.delivery import delivered_lines
 
 
 def topping_names(toppings: DataFrame) -> DataFrame:
+    """``topping_id`` and its cleaned name."""
     return toppings.select("topping_id", strip_quotes_and_spaces("topping_name").alias("topping_name"))
 
 

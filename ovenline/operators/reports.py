@@ -89,6 +89,7 @@ def type_pizza_delivered(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_by_product(paired: DataFrame) -> DataFrame:
+    """Delivered pizzas per product id, from delivered pairings."""
     return paired.groupBy("pizza_id").agg(_count())
 
 
@@ -141,6 +142,7 @@ FROM (SELECT order_id, count(*) AS pizzas FROM delivered_lines GROUP BY order_id
 
 
 def per_order_counts(paired: DataFrame) -> DataFrame:
+    """Delivered pizzas per order, from delivered pairings."""
     return paired.groupBy("order_id").agg(_count())
 
 
@@ -150,6 +152,7 @@ def max_delivery_pizza_count(lines: DataFrame, deliveries: DataFrame) -> DataFra
 
 
 def busiest_order(paired: DataFrame) -> DataFrame:
+    """The order with the most delivered pizzas (lowest id on ties), from delivered pairings."""
     return rel.top_one(per_order_counts(paired), "count", "order_id")
 
 
@@ -175,6 +178,7 @@ def order_with_change_nochange(lines: DataFrame, deliveries: DataFrame) -> DataF
 
 
 def changes_per_customer(paired: DataFrame) -> DataFrame:
+    """Per customer, delivered pizzas with and without a change, from delivered pairings."""
     return paired.groupBy("customer_id", any_change_label().alias("ischange")).agg(_count())
 
 
@@ -233,6 +237,7 @@ def order_hour_wise(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def per_order_time(paired: DataFrame) -> DataFrame:
+    """Delivered pizzas per exact order time and its hour, from delivered pairings."""
     # Group on the 8-byte timestamp and render it afterwards: the text form is
     # one-to-one with the timestamp, and the shuffle keys stay small.
     counts = paired.groupBy("order_time").agg(_count())
@@ -256,6 +261,7 @@ def order_dayofweek(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def per_week_and_weekday(paired: DataFrame) -> DataFrame:
+    """Delivered pizzas per ISO week and weekday, sorted, from delivered pairings."""
     counts = (
         paired
         .groupBy(

@@ -29,6 +29,7 @@ LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "exclusions", "extras", "
 
 
 def flag_no_exclusions(lines: DataFrame) -> DataFrame:
+    """``order_id``, ``exclusions`` and ``no_exclusions`` of every line."""
     return lines.select("order_id", "exclusions", no_exclusions().alias("no_exclusions"))
 
 
@@ -39,6 +40,7 @@ FROM customer_orders
 
 
 def flag_no_extras(lines: DataFrame) -> DataFrame:
+    """``order_id``, ``extras`` and ``no_extras`` of every line."""
     return lines.select("order_id", "extras", no_extras().alias("no_extras"))
 
 
@@ -95,6 +97,7 @@ PROJECT_COLUMNS_SQL = "SELECT order_id, customer_id, pizza_id FROM customer_orde
 
 
 def hour_of_day_rows(lines: DataFrame) -> DataFrame:
+    """``order_id``, ``order_time`` and its ``order_hour`` for every line."""
     return lines.select("order_id", "order_time", hour_of_day("order_time").alias("order_hour"))
 
 
@@ -104,6 +107,7 @@ HOUR_OF_DAY_SQL = (
 
 
 def day_of_week_rows(lines: DataFrame) -> DataFrame:
+    """``order_id``, ``order_time`` and its ``day_of_week`` (1 = Sunday) for every line."""
     return lines.select("order_id", "order_time", day_of_week("order_time").alias("day_of_week"))
 
 
@@ -114,6 +118,7 @@ DAY_OF_WEEK_SQL = (
 
 
 def week_of_year_rows(lines: DataFrame) -> DataFrame:
+    """``order_id``, ``order_time`` and its ISO ``week_of_year`` for every line."""
     return lines.select("order_id", "order_time", week_of_year("order_time").alias("week_of_year"))
 
 
@@ -124,6 +129,7 @@ WEEK_OF_YEAR_SQL = (
 
 
 def order_time_text(lines: DataFrame) -> DataFrame:
+    """``order_id`` and the order time as text for every line."""
     return lines.select("order_id", timestamp_text("order_time").alias("order_time"))
 
 

@@ -105,6 +105,7 @@ def _read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def check_load_id(load_id: str) -> str:
+    """Return ``load_id`` if it is safe as a partition value, else raise."""
     if not _LOAD_ID.match(load_id):
         raise ValueError(f"load ids may hold letters, digits and _.:- only: {load_id!r}")
     return load_id
@@ -178,6 +179,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/{run_id}--{uuid.uuid4().hex[:8]}"
 
     def qualified_root(self) -> str:
+        """The root folder as a fully qualified path, as the catalog records locations."""
         path, fs = hadoop_path(self.spark, self.root)
         return fs.makeQualified(path).toString().rstrip("/")
 
@@ -228,6 +230,7 @@ class Warehouse:
         return self.table(self.staging_database, name)
 
     def staging_loads(self, name: str) -> list[str]:
+        """The loads (partitions) of a staging table."""
         rows = self.spark.sql(f"SHOW PARTITIONS {catalog.qualified(self.staging_database, name)}").collect()
         return [r[0].split("=", 1)[1] for r in rows]
 
@@ -259,6 +262,7 @@ class Warehouse:
         return table.drop(LOAD)
 
     def table(self, database: str, name: str) -> DataFrame:
+        """A published table as read through the catalog."""
         return self.spark.table(catalog.qualified(database, name))
 
     def row_counts(self, names: Mapping[str, str]) -> DataFrame:

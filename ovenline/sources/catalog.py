@@ -22,10 +22,12 @@ TEXT_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSp
 
 
 def quote_ident(name: str) -> str:
+    """A name quoted for Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def qualified(database: str, name: str) -> str:
+    """``database.name``, both quoted for Spark SQL."""
     return f"{quote_ident(database)}.{quote_ident(name)}"
 
 

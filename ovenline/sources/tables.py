@@ -12,6 +12,7 @@ from ovenline.schemas import RAW_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of a raw table: ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -21,12 +22,15 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``customer_orders`` table."""
     return read_raw(spark, base_dir, "customer_orders")
 
 
 def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``runner_orders`` table."""
     return read_raw(spark, base_dir, "runner_orders")
 
 
 def read_all_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """All six raw tables, keyed by name."""
     return {name: read_raw(spark, base_dir, name) for name in RAW_SCHEMAS}

@@ -124,18 +124,22 @@ def run_into_totals(
 
 
 def ordered_by_hour_totals(spark: SparkSession, root: str) -> RunningTotals:
+    """Running pizzas per hour of day, stored under ``root``."""
     return RunningTotals(spark, root, ["order_hour"], ["pizza_count"], HOURLY_SCHEMA)
 
 
 def deliveries_by_runner_totals(spark: SparkSession, root: str) -> RunningTotals:
+    """Running delivered records per courier, stored under ``root``."""
     return RunningTotals(spark, root, ["runner_id"], ["count"], RUNNER_SCHEMA)
 
 
 def delivered_by_product_totals(spark: SparkSession, root: str) -> RunningTotals:
+    """Running delivered pizzas per product, stored under ``root``."""
     return RunningTotals(spark, root, ["pizza_id"], ["count"], PRODUCT_SCHEMA)
 
 
 def hourly_windows_totals(spark: SparkSession, root: str) -> RunningTotals:
+    """Running pizzas and distinct orders per hour window, stored under ``root``."""
     return RunningTotals(spark, root, ["window_start"], ["pizza_count", "order_count"], WINDOW_SCHEMA)
 
 
