@@ -21,7 +21,9 @@ delivered reports.
 
 A report version is switched only after it is completely written together
 with its list of loads, so applying the same batch again, or resuming after a
-stop, never counts a row twice.
+stop, never counts a row twice.  Each version also records the staging table
+versions it was computed from; when a refresh or an upsert has replaced one
+of them since, the report is rebuilt from the staging tables instead.
 """
 
 from __future__ import annotations
@@ -172,16 +174,24 @@ def apply_batch(
     lines = warehouse.table(warehouse.staging_database, "customer_orders")
     deliveries = warehouse.table(warehouse.staging_database, "runner_orders")
     staged = warehouse.fact_loads()
+    bases = warehouse.fact_bases()
 
     reflected = {name: warehouse.loads_of(warehouse.report_database, name) for name in reports.PUBLISHED_REPORTS}
-    stale = [name for name, loads in reflected.items() if not loads or not set(loads) <= set(staged)]
+    stale = [
+        name
+        for name, loads in reflected.items()
+        if not loads
+        or not set(loads) <= set(staged)
+        or warehouse.bases_of(warehouse.report_database, name) != bases
+    ]
 
     def rebuild(name: str) -> None:
-        # The report was not built from these staging tables: rebuild it from all of them.
+        # The report was not computed from these staging tables (a refresh or an upsert
+        # replaced one of them since): rebuild it from all of their loads.
         full = reports.published_reports(
             warehouse.staged("customer_orders", staged), warehouse.staged("runner_orders", staged)
         )[name]
-        warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged)
+        warehouse.publish(warehouse.report_database, "reports", name, full, run_token(), staged, bases)
 
     run_concurrently(spark, [lambda name=name: rebuild(name) for name in stale], parallelism, group)
 
@@ -205,7 +215,7 @@ def apply_batch(
                 previous = warehouse.table(warehouse.report_database, name)
                 result = updated_report(name, previous, lines, deliveries, list(prior), load, paired)
                 warehouse.publish(
-                    warehouse.report_database, "reports", name, result, run_token(), [*prior, load]
+                    warehouse.report_database, "reports", name, result, run_token(), [*prior, load], bases
                 )
 
             run_concurrently(spark, [lambda name=name: update(name) for name in names], parallelism, group)

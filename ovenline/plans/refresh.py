@@ -196,24 +196,53 @@ class Warehouse:
         )
 
     def publish(
-        self, database: str, layer: str, name: str, df: DataFrame, run_id: str, loads: list[str] | None = None
+        self,
+        database: str,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        run_id: str,
+        loads: list[str] | None = None,
+        bases: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Write a new version of a table and switch the catalog to it.
 
-        ``loads`` (default: the run id) is recorded in the version folder as the
-        staging loads the table reflects.
+        The version folder records (in a hidden ``_loads`` file) the staging
+        loads the table reflects (default: the run id) and the staging table
+        versions it was computed from (``bases``: table name to location).
         """
         location = self.folder(layer, name, run_id)
         df.write.format(self.fmt).mode("errorifexists").save(location)
-        _write_text(self.spark, f"{location}/_loads", "\n".join(loads or [run_id]))
+        lines = [f"load:{load}" for load in (loads or [run_id])]
+        lines += [f"base:{table}={where}" for table, where in sorted((bases or {}).items())]
+        _write_text(self.spark, f"{location}/_loads", "\n".join(lines))
         return catalog.point_table_at(self.spark, database, name, location, df.schema, self.fmt)
 
-    def loads_of(self, database: str, name: str) -> list[str]:
-        """The staging loads the current version of a published table reflects."""
+    def _marker(self, database: str, name: str) -> list[str]:
         location = _table_location(self.spark, database, name)
         content = _read_text(self.spark, f"{location}/_loads") if location else None
         return [line for line in (content or "").splitlines() if line]
 
+    def loads_of(self, database: str, name: str) -> list[str]:
+        """The staging loads the current version of a published table reflects."""
+        return [line[5:] for line in self._marker(database, name) if line.startswith("load:")]
+
+    def bases_of(self, database: str, name: str) -> dict[str, str]:
+        """The staging table versions (locations) the current version of a table was computed from."""
+        pairs = [line[5:].split("=", 1) for line in self._marker(database, name) if line.startswith("base:")]
+        return {table: where for table, where in pairs}
+
+    def fact_bases(self) -> dict[str, str]:
+        """Current locations of the line and delivery staging tables.
+
+        Adding a load keeps a staging table's location; replacing the table
+        (a full refresh or an upsert) changes it.
+        """
+        return {
+            name: _table_location(self.spark, self.staging_database, name) or ""
+            for name in ("customer_orders", "runner_orders")
+        }
+
     def publish_staging(self, name: str, df: DataFrame, run_id: str, load_id: str) -> DataFrame:
         """Replace a staging table by a new one holding ``df`` as its only load."""
         location = self.folder("staging", name, run_id)
@@ -319,6 +348,7 @@ def full_refresh(
     run_concurrently(spark, [stage(name) for name in RAW_SCHEMAS], parallelism, group)
 
     loads = warehouse.fact_loads()
+    bases = warehouse.fact_bases()
     lines = warehouse.staged("customer_orders", loads)
     deliveries = warehouse.staged("runner_orders", loads)
     pending = [
@@ -333,7 +363,7 @@ def full_refresh(
         def step() -> None:
             if name in pending:
                 plan = reports.published_reports(lines, deliveries, shared.get("paired"))[name]
-                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id, loads)
+                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id, loads, bases)
             if on_published:
                 on_published(name)
 

@@ -86,3 +86,22 @@ def test_batch_during_a_stopped_refresh_is_counted_once(spark, tmp_path, rebuilt
     counts = apply_batch(tables(spark, BATCH_LINES[2:], BATCH_DELIVERIES[1:]), warehouse, "day-3")
     assert sorted(map(tuple, counts.collect())) == rebuilt[0]
     assert contents(spark, "is_reports") == rebuilt[1]
+
+
+def test_batch_after_an_upsert_rebuilds_instead_of_double_counting(spark, tmp_path):
+    from ovenline.plans.upsert import upsert_deliveries
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), "iu_staging", "iu_reports")
+    full_refresh(tables(spark, LINES, DELIVERIES), warehouse, run_id="day-1")
+    # Made-up correction: order 6 was delivered after all.
+    correction = [(6, 3, "2021-01-08 21:30:00", "'4km'", "'12'", None)]
+    spark.createDataFrame(correction, RAW_SCHEMAS["runner_orders"]).write.parquet(str(tmp_path / "fix"))
+    upsert_deliveries(warehouse, str(tmp_path / "fix"))
+    counts = apply_batch(tables(spark, BATCH_LINES, BATCH_DELIVERIES), warehouse, "day-2")
+
+    merged = {r[0]: r for r in DELIVERIES}
+    merged.update({r[0]: r for r in correction})
+    clean = Warehouse(spark, str(tmp_path / "clean"), "iuc_staging", "iuc_reports")
+    expected = full_refresh(tables(spark, LINES + BATCH_LINES, list(merged.values()) + BATCH_DELIVERIES), clean)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
+    assert contents(spark, "iu_reports") == contents(spark, "iuc_reports")
