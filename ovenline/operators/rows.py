@@ -20,7 +20,6 @@ from ovenline.functions.text import distance_km, duration_min, pipe_lists
 from ovenline.functions.tokens import (
     any_change_label,
     both_changes_label,
-    has_both_changes,
     no_exclusions,
     no_extras,
 )

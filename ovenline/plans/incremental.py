@@ -36,15 +36,8 @@ from pyspark.sql import functions as F
 from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_records
 from ovenline.operators import relational as rel
-from ovenline.plans.refresh import (
-    DELIVERED_REPORTS,
-    LOAD,
-    Warehouse,
-    hadoop_path,
-    check_load_id,
-    run_concurrently,
-    staged_rows,
-)
+from ovenline.plans.refresh import DELIVERED_REPORTS, staged_rows
+from ovenline.plans.warehouse import LOAD, Warehouse, check_load_id, hadoop_path, run_concurrently
 from ovenline.schemas import RAW_SCHEMAS
 from ovenline.session import new_work_dir, run_token
 

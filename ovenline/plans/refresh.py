@@ -20,36 +20,32 @@ table; the run removes the folder when it is done.
 
 Staging tables are partitioned by ``load``: the refresh writes one load named
 after its run id, and :mod:`ovenline.plans.incremental` adds later batches as
-further loads.  Each report version records the loads it reflects in a
-``_loads`` file inside its folder (hidden from readers), so an incremental
-update knows exactly which rows a report already counts.
+further loads (see :mod:`ovenline.plans.warehouse` for the storage layout).
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenline.functions.text import pipe_lists
 from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_lines
+from ovenline.plans.warehouse import (
+    Warehouse,
+    check_load_id,
+    default_warehouse,
+    hadoop_path,
+    run_concurrently,
+)
 from ovenline.schemas import LIST_COLUMNS, RAW_SCHEMAS
-from ovenline.functions.text import pipe_lists
 from ovenline.session import new_work_dir, run_token
-from ovenline.sources import catalog
 from ovenline.sources.tables import read_all_raw
 
-STAGING_DATABASE = "pizza_staging"
-REPORT_DATABASE = "pizza_reports"
-# Formats that keep column types exactly (text staging lives in ovenline.plans.staging).
-COLUMNAR_FORMATS = ("parquet", "orc")
-# Partition column of the staging tables: the run or batch that loaded the rows.
-LOAD = "load"
-_LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
+__all__ = ["DELIVERED_REPORTS", "FULL_REFRESH_SQL", "Warehouse", "full_refresh", "full_refresh_from_folder", "staged_rows"]
 
 # Called after each table is published, with the table's name.
 ProgressHook = Callable[[str], None]
@@ -71,243 +67,6 @@ def staged_rows(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[pipe_lists(c).alias(c) if c in lists else F.col(c) for c in df.columns])
 
 
-def hadoop_path(spark: SparkSession, location: str):
-    """The Hadoop path of a location and its file system, as Spark resolves them."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _is_complete(spark: SparkSession, location: str) -> bool:
-    """True when a folder was fully written (the job commit leaves a ``_SUCCESS`` marker)."""
-    path, fs = hadoop_path(spark, location)
-    return bool(fs.exists(path.suffix("/_SUCCESS")))
-
-
-def _write_text(spark: SparkSession, location: str, content: str) -> None:
-    path, fs = hadoop_path(spark, location)
-    stream = fs.create(path, True)
-    try:
-        stream.write(bytearray(content.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def _read_text(spark: SparkSession, location: str) -> str | None:
-    path, fs = hadoop_path(spark, location)
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def check_load_id(load_id: str) -> str:
-    """Return ``load_id`` if it is safe as a partition value, else raise."""
-    if not _LOAD_ID.match(load_id):
-        raise ValueError(f"load ids may hold letters, digits and _.:- only: {load_id!r}")
-    return load_id
-
-
-def _table_location(spark: SparkSession, database: str, name: str) -> str | None:
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.qualified(database, name)}").collect():
-        if row[0] == "Location":
-            return (row[1] or "").strip()
-    return None
-
-
-def run_concurrently(spark: SparkSession, steps: Sequence[Callable[[], None]], parallelism: int, group: str) -> None:
-    """Run independent steps on a few driver threads; the first error cancels the rest and is raised.
-
-    Each step submits ordinary Spark jobs, so steps share the cluster; a small
-    table's job or a catalog operation no longer leaves the cluster idle.  All
-    jobs of the steps run in one job group, which is cancelled on the first
-    failure.
-    """
-    sc = spark.sparkContext
-
-    def run(step: Callable[[], None]) -> None:
-        sc.setJobGroup(group, "ovenline refresh", interruptOnCancel=True)
-        step()
-
-    if parallelism <= 1 or len(steps) <= 1:
-        for step in steps:
-            run(step)
-        return
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
-        futures = [pool.submit(run, step) for step in steps]
-        done, pending = wait(futures, return_when=FIRST_EXCEPTION)
-        failed = [f for f in done if f.exception() is not None]
-        if failed:
-            for f in pending:
-                f.cancel()
-            sc.cancelJobGroup(group)
-            wait(pending)
-            raise failed[0].exception()
-
-
-class Warehouse:
-    """Where a refresh publishes: two catalog databases and a root folder on shared storage."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        staging_database: str = STAGING_DATABASE,
-        report_database: str = REPORT_DATABASE,
-        fmt: str = "parquet",
-    ):
-        if fmt not in COLUMNAR_FORMATS:
-            raise ValueError(f"warehouse tables are stored as one of {COLUMNAR_FORMATS}, not {fmt!r}")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.staging_database = staging_database
-        self.report_database = report_database
-        self.fmt = fmt
-
-    def create_databases(self) -> None:
-        """Create both databases up front, so concurrent steps never race to create them."""
-        catalog.create_database(self.spark, self.staging_database)
-        catalog.create_database(self.spark, self.report_database)
-
-    def folder(self, layer: str, name: str, run_id: str) -> str:
-        # One fresh folder per attempt; the run id prefix lets a resumed run recognise its own tables.
-        return f"{self.root}/{layer}/{name}/{run_id}--{uuid.uuid4().hex[:8]}"
-
-    def qualified_root(self) -> str:
-        """The root folder as a fully qualified path, as the catalog records locations."""
-        path, fs = hadoop_path(self.spark, self.root)
-        return fs.makeQualified(path).toString().rstrip("/")
-
-    def done_in_run(self, database: str, name: str, run_id: str) -> bool:
-        """True when the table already holds a complete version written by run ``run_id`` here."""
-        location = _table_location(self.spark, database, name)
-        if not location:
-            return False
-        parent, leaf = location.rstrip("/").rsplit("/", 1)
-        return (
-            parent.startswith(self.qualified_root() + "/")
-            and leaf.startswith(f"{run_id}--")
-            and _is_complete(self.spark, location)
-        )
-
-    def publish(
-        self,
-        database: str,
-        layer: str,
-        name: str,
-        df: DataFrame,
-        run_id: str,
-        loads: list[str] | None = None,
-        bases: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Write a new version of a table and switch the catalog to it.
-
-        The version folder records (in a hidden ``_loads`` file) the staging
-        loads the table reflects (default: the run id) and the staging table
-        versions it was computed from (``bases``: table name to location).
-        """
-        location = self.folder(layer, name, run_id)
-        df.write.format(self.fmt).mode("errorifexists").save(location)
-        lines = [f"load:{load}" for load in (loads or [run_id])]
-        lines += [f"base:{table}={where}" for table, where in sorted((bases or {}).items())]
-        _write_text(self.spark, f"{location}/_loads", "\n".join(lines))
-        return catalog.point_table_at(self.spark, database, name, location, df.schema, self.fmt)
-
-    def _marker(self, database: str, name: str) -> list[str]:
-        location = _table_location(self.spark, database, name)
-        content = _read_text(self.spark, f"{location}/_loads") if location else None
-        return [line for line in (content or "").splitlines() if line]
-
-    def loads_of(self, database: str, name: str) -> list[str]:
-        """The staging loads the current version of a published table reflects."""
-        return [line[5:] for line in self._marker(database, name) if line.startswith("load:")]
-
-    def bases_of(self, database: str, name: str) -> dict[str, str]:
-        """The staging table versions (locations) the current version of a table was computed from."""
-        pairs = [line[5:].split("=", 1) for line in self._marker(database, name) if line.startswith("base:")]
-        return {table: where for table, where in pairs}
-
-    def fact_bases(self) -> dict[str, str]:
-        """Current locations of the line and delivery staging tables.
-
-        Adding a load keeps a staging table's location; replacing the table
-        (a full refresh or an upsert) changes it.
-        """
-        return {
-            name: _table_location(self.spark, self.staging_database, name) or ""
-            for name in ("customer_orders", "runner_orders")
-        }
-
-    def publish_staging(self, name: str, df: DataFrame, run_id: str, load_id: str) -> DataFrame:
-        """Replace a staging table by a new one holding ``df`` as its only load."""
-        location = self.folder("staging", name, run_id)
-        loaded = df.withColumn(LOAD, F.lit(check_load_id(load_id)))
-        loaded.write.format(self.fmt).partitionBy(LOAD).mode("errorifexists").save(location)
-        table = catalog.qualified(self.staging_database, name)
-        catalog.create_database(self.spark, self.staging_database)
-        columns = ", ".join(f"{catalog.quote_ident(f.name)} {f.dataType.simpleString()}" for f in loaded.schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING {self.fmt} PARTITIONED BY ({LOAD}) LOCATION '{location}'"
-        )
-        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        return self.table(self.staging_database, name)
-
-    def staging_loads(self, name: str) -> list[str]:
-        """The loads (partitions) of a staging table."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {catalog.qualified(self.staging_database, name)}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
-
-    def add_staging_load(self, name: str, df: DataFrame, load_id: str) -> None:
-        """Add ``df`` to a staging table as load ``load_id``; a load already present is left as it is."""
-        check_load_id(load_id)
-        if load_id in self.staging_loads(name):
-            return
-        location = f"{self.root}/loads/{name}/{load_id}--{uuid.uuid4().hex[:8]}"
-        df.write.format(self.fmt).mode("errorifexists").save(location)
-        self.spark.sql(
-            f"ALTER TABLE {catalog.qualified(self.staging_database, name)} "
-            f"ADD IF NOT EXISTS PARTITION ({LOAD}='{load_id}') LOCATION '{location}'"
-        )
-
-    def fact_loads(self) -> list[str]:
-        """The loads present in the line or delivery staging tables."""
-        return sorted(set(self.staging_loads("customer_orders")) | set(self.staging_loads("runner_orders")))
-
-    def staged(self, name: str, loads: Sequence[str] | None = None) -> DataFrame:
-        """A staging table with its raw columns only, restricted to ``loads`` when given.
-
-        Restricting to a listed set of loads pins a computation to the rows it
-        records as reflected, even if another load is added meanwhile.
-        """
-        table = self.table(self.staging_database, name)
-        if loads is not None:
-            table = table.where(F.col(LOAD).isin(*loads))
-        return table.drop(LOAD)
-
-    def table(self, database: str, name: str) -> DataFrame:
-        """A published table as read through the catalog."""
-        return self.spark.table(catalog.qualified(database, name))
-
-    def row_counts(self, names: Mapping[str, str]) -> DataFrame:
-        """``table_name``, ``row_count`` of each published table, read back through the catalog."""
-        counted = [
-            self.table(database, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-            for name, database in names.items()
-        ]
-        result = counted[0]
-        for df in counted[1:]:
-            result = result.unionByName(df)
-        return result
-
-
 def full_refresh(
     raw: Mapping[str, DataFrame],
     warehouse: Warehouse,
@@ -391,11 +150,6 @@ def full_refresh(
     return warehouse.row_counts(names)
 
 
-def default_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse under the session's ``spark.sql.warehouse.dir``."""
-    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pizza_warehouse")
-
-
 def full_refresh_from_folder(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full refresh of the raw Parquet tables in ``base_dir`` into the default warehouse."""
     return full_refresh(read_all_raw(spark, base_dir), default_warehouse(spark))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenline.operators import approx, counts, couriers, delivery, ingredients, menu, quality, reports, rows
-from ovenline.plans.refresh import default_warehouse
+from ovenline.plans.warehouse import default_warehouse
 from ovenline.session import run_token
 from ovenline.sources.tables import deliveries, order_lines, read_raw
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.plans.refresh import LOAD, Warehouse
+from ovenline.plans.warehouse import LOAD, Warehouse
 from ovenline.schemas import RUNNER_ORDERS
 from ovenline.session import run_token
 
