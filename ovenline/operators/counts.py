@@ -106,3 +106,43 @@ def deliveries_by_courier_and_order(deliveries: DataFrame) -> DataFrame:
 SORT_MULTI_KEY_SQL = (
     "SELECT runner_id, order_id FROM runner_orders ORDER BY runner_id NULLS FIRST, order_id NULLS FIRST"
 )
+
+
+def customer_repeat_orders(lines: DataFrame) -> DataFrame:
+    """Per known customer: orders placed, first and last order day, and average days between orders.
+
+    Orders are de-duplicated per (customer, order) before counting, which
+    spreads a customer holding many lines over many shuffle keys.  The
+    average gap is the span between first and last order day divided by the
+    number of gaps; null for a customer with one order.
+    """
+    orders = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id")
+        .agg(F.min(F.to_date("order_time")).alias("order_day"))
+    )
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("order_day").alias("first_order_day"),
+        F.max("order_day").alias("last_order_day"),
+    )
+    gaps = F.col("orders") - F.lit(1)
+    return per_customer.withColumn(
+        "avg_days_between_orders",
+        F.when(gaps > 0, F.datediff("last_order_day", "first_order_day") / gaps),
+    )
+
+
+CUSTOMER_REPEAT_ORDERS_SQL = """
+WITH orders AS (
+  SELECT customer_id, order_id, min(CAST(order_time AS DATE)) AS order_day
+  FROM customer_orders WHERE customer_id IS NOT NULL GROUP BY customer_id, order_id
+), per_customer AS (
+  SELECT customer_id, count(*) AS orders, min(order_day) AS first_order_day, max(order_day) AS last_order_day
+  FROM orders GROUP BY customer_id
+)
+SELECT customer_id, orders, first_order_day, last_order_day,
+       CASE WHEN orders > 1 THEN date_diff('day', first_order_day, last_order_day) / (orders - 1) END
+         AS avg_days_between_orders
+FROM per_customer
+"""

@@ -318,6 +318,11 @@ def runner_activation_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.runner_activation_per_week(read_raw(spark, base_dir, "runners"), deliveries(spark, base_dir))
 
 
+def customer_repeat_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, orders placed, first and last order day, and average days between orders."""
+    return counts.customer_repeat_orders(order_lines(spark, base_dir))
+
+
 def delivered_order_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many delivered orders have 1, 2, ... delivered pizzas."""
     return reports.delivered_order_sizes(order_lines(spark, base_dir), deliveries(spark, base_dir))
