@@ -114,7 +114,7 @@ def customer_repeat_orders(lines: DataFrame) -> DataFrame:
     Orders are de-duplicated per (customer, order) before counting, which
     spreads a customer holding many lines over many shuffle keys.  The
     average gap is the span between first and last order day divided by the
-    number of gaps; null for a customer with one order.
+    number of gaps (4 decimals); null for a customer with one order.
     """
     orders = (
         lines.where(F.col("customer_id").isNotNull())
@@ -129,7 +129,7 @@ def customer_repeat_orders(lines: DataFrame) -> DataFrame:
     gaps = F.col("orders") - F.lit(1)
     return per_customer.withColumn(
         "avg_days_between_orders",
-        F.when(gaps > 0, F.datediff("last_order_day", "first_order_day") / gaps),
+        F.when(gaps > 0, F.round(F.datediff("last_order_day", "first_order_day") / gaps, 4)),
     )
 
 
@@ -142,7 +142,7 @@ WITH orders AS (
   FROM orders GROUP BY customer_id
 )
 SELECT customer_id, orders, first_order_day, last_order_day,
-       CASE WHEN orders > 1 THEN date_diff('day', first_order_day, last_order_day) / (orders - 1) END
+       CASE WHEN orders > 1 THEN round(date_diff('day', first_order_day, last_order_day) / (orders - 1), 4) END
          AS avg_days_between_orders
 FROM per_customer
 """

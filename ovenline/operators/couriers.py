@@ -52,7 +52,7 @@ FROM runner_orders GROUP BY runner_id
 
 
 def runner_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per courier: average minutes from order to pickup over delivered records.
+    """Per courier: average minutes from order to pickup over delivered records (4 decimals).
 
     The order time is the earliest line time of the order; records whose
     pickup text does not parse, or lies before the order (a mistyped year),
@@ -69,7 +69,7 @@ def runner_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         waited.where(F.col("minutes") >= 0)
         .groupBy("runner_id")
-        .agg(F.count(F.lit(1)).alias("pickups"), F.avg("minutes").alias("avg_pickup_minutes"))
+        .agg(F.count(F.lit(1)).alias("pickups"), F.round(F.avg("minutes"), 4).alias("avg_pickup_minutes"))
     )
 
 
@@ -85,21 +85,21 @@ WITH ordered AS (
   SELECT p.runner_id, (epoch_us(p.pickup_ts) - epoch_us(o.order_time)) / 60000000.0 AS minutes
   FROM pickups p JOIN ordered o ON p.order_id = o.order_id
 )
-SELECT runner_id, count(*) AS pickups, avg(minutes) AS avg_pickup_minutes
+SELECT runner_id, count(*) AS pickups, round(avg(minutes), 4) AS avg_pickup_minutes
 FROM waited WHERE minutes >= 0 GROUP BY runner_id
 """
 
 
 def runner_delivery_speed(deliveries: DataFrame) -> DataFrame:
     """Per courier: delivered records with a parsed distance and a positive duration, their total
-    kilometres and the average speed in km/h."""
+    kilometres (3 decimals) and the average speed in km/h (4 decimals)."""
     measured = delivered_records(deliveries).select(
         "runner_id", distance_km("distance").alias("km"), duration_min("duration").alias("minutes")
     ).where(F.col("km").isNotNull() & (F.col("minutes") > 0))
     return measured.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("measured"),
-        F.sum("km").alias("total_km"),
-        F.avg(F.col("km") / (F.col("minutes") / 60.0)).alias("avg_speed_kmh"),
+        F.round(F.sum("km"), 3).alias("total_km"),
+        F.round(F.avg(F.col("km") / (F.col("minutes") / 60.0)), 4).alias("avg_speed_kmh"),
     )
 
 
@@ -117,7 +117,8 @@ WITH stripped AS (
               THEN CAST(regexp_extract(t, '^([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END AS minutes
   FROM stripped
 )
-SELECT runner_id, count(*) AS measured, sum(km) AS total_km, avg(km / (minutes / 60.0)) AS avg_speed_kmh
+SELECT runner_id, count(*) AS measured, round(sum(km), 3) AS total_km,
+       round(avg(km / (minutes / 60.0)), 4) AS avg_speed_kmh
 FROM measured WHERE km IS NOT NULL AND minutes > 0 GROUP BY runner_id
 """
 
