@@ -169,3 +169,37 @@ SELECT CAST(date_trunc('week', r.registration_date) AS DATE) AS week_start, coun
 FROM registered r LEFT JOIN active a ON r.runner_id = a.runner_id
 GROUP BY 1
 """
+
+
+def courier_workload_per_day(deliveries: DataFrame) -> DataFrame:
+    """Per courier and calendar day of pickup: delivered records and kilometres (3 decimals).
+
+    Only delivered records whose pickup time parses take part; a distance that
+    does not parse adds no kilometres.  Grouping is map-side combined, so the
+    busiest courier sends one row per day and task.
+    """
+    delivered = delivered_records(deliveries).select(
+        "runner_id",
+        F.to_date(parse_timestamp_text("pickup_time")).alias("pickup_day"),
+        distance_km("distance").alias("km"),
+    ).where(F.col("pickup_day").isNotNull())
+    return delivered.groupBy("runner_id", "pickup_day").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.round(F.coalesce(F.sum("km"), F.lit(0.0)), 3).alias("total_km"),
+    )
+
+
+COURIER_WORKLOAD_PER_DAY_SQL = r"""
+WITH delivered AS (
+  SELECT runner_id,
+         CAST(CASE WHEN regexp_full_match(pickup_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                   THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS DATE) AS pickup_day,
+         regexp_replace(distance, '^[ '']+|[ '']+$', '', 'g') AS d
+  FROM runner_orders WHERE duration IS NOT NULL AND duration NOT IN ('', 'NULL')
+)
+SELECT runner_id, pickup_day, count(*) AS deliveries,
+       round(coalesce(sum(CASE WHEN regexp_full_match(d, '([0-9]+(\.[0-9]+)?) ?(km)?', 'i')
+                               THEN CAST(regexp_extract(d, '^([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END), 0.0), 3)
+         AS total_km
+FROM delivered WHERE pickup_day IS NOT NULL GROUP BY runner_id, pickup_day
+"""

@@ -318,6 +318,11 @@ def runner_activation_per_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return couriers.runner_activation_per_week(read_raw(spark, base_dir, "runners"), deliveries(spark, base_dir))
 
 
+def courier_workload_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per courier and pickup day, delivered records and kilometres."""
+    return couriers.courier_workload_per_day(deliveries(spark, base_dir))
+
+
 def customer_repeat_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, orders placed, first and last order day, and average days between orders."""
     return counts.customer_repeat_orders(order_lines(spark, base_dir))

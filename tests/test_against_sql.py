@@ -64,6 +64,7 @@ CASES = {
     "runner_activation_per_week": (
         lambda t: couriers.runner_activation_per_week(t["runners"], t[R]), couriers.RUNNER_ACTIVATION_PER_WEEK_SQL
     ),
+    "courier_workload_per_day": (lambda t: couriers.courier_workload_per_day(t[R]), couriers.COURIER_WORKLOAD_PER_DAY_SQL),
     "customer_repeat_orders": (lambda t: counts.customer_repeat_orders(t[L]), counts.CUSTOMER_REPEAT_ORDERS_SQL),
     "delivered_order_sizes": (lambda t: reports.delivered_order_sizes(t[L], t[R]), reports.DELIVERED_ORDER_SIZES_SQL),
     "topping_change_counts": (
