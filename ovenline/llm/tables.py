@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ovenline.session import new_work_dir
 from ovenline.sources.tables import table_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Runs of white space that differ from one plain space.  Replacing them by one space gives the same
 #: text as replacing every run of white space, without touching the single spaces of normal prose.
 UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -61,8 +62,13 @@ class WorkTables:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a table and return the table, free of the lineage of ``df``."""
-        path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        path, conf = f"{self.folder}/{name}", self.spark.conf
+        before = conf.get(SHUFFLE_CLEANUP)
+        conf.set(SHUFFLE_CLEANUP, "true")  # the written table replaces the shuffle files of its query
+        try:
+            df.write.parquet(path)
+        finally:
+            conf.set(SHUFFLE_CLEANUP, before)
         self.made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
