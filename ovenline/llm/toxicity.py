@@ -80,7 +80,8 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, toxic in zip(batch.text, batch.toxic):
             counts[toxic].update(set().union(*map(features, set(WORD.findall(text.lower())))))
         every = counts[0].keys() | counts[1].keys()
-        yield pd.DataFrame({"feature": list(every), "clean": [counts[0][f] for f in every], "toxic": [counts[1][f] for f in every]})
+        if every:
+            yield pd.DataFrame({"feature": list(every), "clean": [counts[0][f] for f in every], "toxic": [counts[1][f] for f in every]})
 
 
 def fit(labelled: DataFrame, most_rows: int = 10_000, most_features: int = 1000, steps: int = 400) -> Model:
