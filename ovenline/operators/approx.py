@@ -19,19 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketch size per bucket (4 KiB dense) and bucket count for one global count.
+# Sketch size per bucket (4 KiB dense) and bucket count for one global count.  A task keeps up to 128
+# groups of sketches in memory; beyond that it would sort its rows instead.
 GLOBAL_LG_K = 12
-GLOBAL_BUCKETS = 256
-# Sketch size per bucket and day, and buckets per day, for per-day counts.
-PER_GROUP_LG_K = 12
-PER_GROUP_BUCKETS = 16
+GLOBAL_BUCKETS = 64
+# Sketch size per day and measure.
+PER_DAY_LG_K = 14
 
 
 def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
 
 
-def _bucket_estimate(column: str, lg_k: int) -> Column:
+def _estimate(column: str, lg_k: int) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
 
 
@@ -42,42 +42,24 @@ def approx_unique_customers(
     per_bucket = (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy(_bucket("customer_id", buckets).alias("bucket"))
-        .agg(_bucket_estimate("customer_id", lg_k).alias("estimate"))
+        .agg(_estimate("customer_id", lg_k).alias("estimate"))
     )
     return per_bucket.agg(
         F.coalesce(F.sum("estimate"), F.lit(0)).cast("bigint").alias("unique_customers_estimate")
     )
 
 
-def approx_unique_orders_per_day(
-    lines: DataFrame, lg_k: int = PER_GROUP_LG_K, buckets: int = PER_GROUP_BUCKETS
-) -> DataFrame:
+def approx_unique_orders_per_day(lines: DataFrame, lg_k: int = PER_DAY_LG_K) -> DataFrame:
     """Per calendar day of ``order_time``: estimated distinct orders and customers.
 
-    Each line contributes its order and (when known) its customer as two
-    (day, measure, bucket, value) rows, so both counts come from one scan and
-    one shuffle; a day holding many lines is spread over its buckets.
+    One group a day holds both sketches, so lines are neither doubled nor shuffled; tasks that read
+    lines in time order see few days each.
     """
-    dated = lines.where(F.col("order_time").isNotNull()).select(
-        F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
-    )
-    pairs = dated.select(
-        "order_date",
-        F.explode(
-            F.array(
-                F.struct(F.lit("orders").alias("measure"), F.col("order_id").alias("value")),
-                F.struct(F.lit("customers").alias("measure"), F.col("customer_id").alias("value")),
-            )
-        ).alias("p"),
-    ).select("order_date", "p.measure", "p.value").where(F.col("value").isNotNull())
-    per_bucket = pairs.groupBy("order_date", "measure", _bucket("value", buckets).alias("bucket")).agg(
-        _bucket_estimate("value", lg_k).alias("estimate")
-    )
-    return per_bucket.groupBy("order_date").agg(
-        F.coalesce(F.sum(F.when(F.col("measure") == "orders", F.col("estimate"))), F.lit(0))
-        .cast("bigint")
-        .alias("orders_estimate"),
-        F.coalesce(F.sum(F.when(F.col("measure") == "customers", F.col("estimate"))), F.lit(0))
-        .cast("bigint")
-        .alias("customers_estimate"),
+    return (
+        lines.where(F.col("order_time").isNotNull())
+        .groupBy(F.to_date("order_time").alias("order_date"))
+        .agg(
+            F.coalesce(_estimate("order_id", lg_k), F.lit(0)).cast("bigint").alias("orders_estimate"),
+            F.coalesce(_estimate("customer_id", lg_k), F.lit(0)).cast("bigint").alias("customers_estimate"),
+        )
     )

@@ -73,14 +73,12 @@ def merge_sums(previous: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
 def _new_customers(lines: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
     """One row: distinct customers of load ``new`` (null as a value) not in loads ``prior``.
 
-    Old lines are probed only for the batch's customers (a size-checked
-    broadcast semi-join) and de-duplicated before the anti-join; partial
-    aggregation collapses a customer holding many lines map-side.
+    Old lines are reduced to distinct customers first, map-side, so no join sees a customer's many
+    lines; only the batch's customers are then looked for.
     """
     batch = _loads(lines, [new]).select("customer_id").distinct()
     seen = (
-        rel.restrict_to_keys(_loads(lines, prior).select("customer_id"), batch, "customer_id", null_safe=True)
-        .distinct()
+        rel.restrict_to_keys(_loads(lines, prior).select("customer_id").distinct(), batch, "customer_id", null_safe=True)
         .withColumnRenamed("customer_id", "s")
     )
     unseen = batch.join(seen, F.col("customer_id").eqNullSafe(F.col("s")), "left_anti")
@@ -190,34 +188,36 @@ def apply_batch(
 
     current = {name: loads for name, loads in reflected.items() if name not in stale}
     work_dirs = []
-    for load in staged:
-        behind: dict[tuple[str, ...], list[str]] = {}
-        for name, loads in current.items():
-            if load not in loads:
-                behind.setdefault(tuple(loads), []).append(name)
-        for prior, names in behind.items():
-            paired = None
-            if any(name in DELIVERED_REPORTS for name in names):
-                # The new pairings are shared by the delivered reports: write them once.
-                work = new_work_dir(spark, "batch")
-                new_pairings(lines, deliveries, list(prior), load).write.parquet(f"{work}/pairings")
-                paired = spark.read.parquet(f"{work}/pairings")
-                work_dirs.append(work)
-
-            def update(name: str, prior=prior, load=load, paired=paired) -> None:
-                previous = warehouse.table(warehouse.report_database, name)
-                result = updated_report(name, previous, lines, deliveries, list(prior), load, paired)
-                warehouse.publish(
-                    warehouse.report_database, "reports", name, result, run_token(), [*prior, load], bases
-                )
-
-            run_concurrently(spark, [lambda name=name: update(name) for name in names], parallelism, group)
-            for name in names:
-                current[name] = [*prior, load]
-    for work in work_dirs:
-        # Made by this run; the published reports do not read it.
-        path, fs = hadoop_path(spark, work)
-        fs.delete(path, True)
+    try:
+        for load in staged:
+            behind: dict[tuple[str, ...], list[str]] = {}
+            for name, loads in current.items():
+                if load not in loads:
+                    behind.setdefault(tuple(loads), []).append(name)
+            for prior, names in behind.items():
+                paired = None
+                if any(name in DELIVERED_REPORTS for name in names):
+                    # The new pairings are shared by the delivered reports: write them once.
+                    work = new_work_dir(spark, "batch")
+                    work_dirs.append(work)
+                    new_pairings(lines, deliveries, list(prior), load).write.parquet(f"{work}/pairings")
+                    paired = spark.read.parquet(f"{work}/pairings")
+
+                def update(name: str, prior=prior, load=load, paired=paired) -> None:
+                    previous = warehouse.table(warehouse.report_database, name)
+                    result = updated_report(name, previous, lines, deliveries, list(prior), load, paired)
+                    warehouse.publish(
+                        warehouse.report_database, "reports", name, result, run_token(), [*prior, load], bases
+                    )
+
+                run_concurrently(spark, [lambda name=name: update(name) for name in names], parallelism, group)
+                for name in names:
+                    current[name] = [*prior, load]
+    finally:
+        for work in work_dirs:
+            # Made by this run; the published reports do not read it.
+            path, fs = hadoop_path(spark, work)
+            fs.delete(path, True)
 
     names = {name: warehouse.staging_database for name in RAW_SCHEMAS}
     names.update({name: warehouse.report_database for name in reports.PUBLISHED_REPORTS})

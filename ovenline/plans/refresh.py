@@ -36,7 +36,6 @@ from ovenline.operators import reports
 from ovenline.operators.delivery import delivered_lines
 from ovenline.plans.warehouse import (
     Warehouse,
-    check_load_id,
     default_warehouse,
     hadoop_path,
     run_concurrently,
@@ -91,14 +90,14 @@ def full_refresh(
     if missing:
         raise ValueError(f"raw tables missing: {sorted(missing)}")
 
-    check_load_id(run_id)
+    version = warehouse.begin_run(run_id)
     warehouse.create_databases()
     group = f"ovenline-refresh-{run_id}-{uuid.uuid4().hex[:8]}"
 
     def stage(name: str) -> Callable[[], None]:
         def step() -> None:
-            if not warehouse.done_in_run(warehouse.staging_database, name, run_id):
-                warehouse.publish_staging(name, staged_rows(raw[name], name), run_id, run_id)
+            if not warehouse.done_in_run(warehouse.staging_database, name, version):
+                warehouse.publish_staging(name, staged_rows(raw[name], name), version, run_id)
             if on_published:
                 on_published(name)
 
@@ -113,7 +112,7 @@ def full_refresh(
     pending = [
         name
         for name in reports.PUBLISHED_REPORTS
-        if not warehouse.done_in_run(warehouse.report_database, name, run_id)
+        if not warehouse.done_in_run(warehouse.report_database, name, version)
     ]
     work = f"{new_work_dir(spark, 'refresh')}/delivered_lines"
     shared: dict[str, DataFrame] = {}
@@ -122,7 +121,7 @@ def full_refresh(
         def step() -> None:
             if name in pending:
                 plan = reports.published_reports(lines, deliveries, shared.get("paired"))[name]
-                warehouse.publish(warehouse.report_database, "reports", name, plan, run_id, loads, bases)
+                warehouse.publish(warehouse.report_database, "reports", name, plan, version, loads, bases)
             if on_published:
                 on_published(name)
 
@@ -138,12 +137,14 @@ def full_refresh(
     first = [publish(n) for n in others]
     if any(n in pending for n in needs_join):
         first.insert(0, write_shared_join)
-    run_concurrently(spark, first, parallelism, group)
-    run_concurrently(spark, [publish(n) for n in needs_join], parallelism, group)
-    if "paired" in shared:
+    try:
+        run_concurrently(spark, first, parallelism, group)
+        run_concurrently(spark, [publish(n) for n in needs_join], parallelism, group)
+    finally:
         # The intermediate was made by this run and nothing published reads it.
         path, fs = hadoop_path(spark, work.rsplit("/", 1)[0])
         fs.delete(path, True)
+    warehouse.finish_run(run_id)
 
     names = {name: warehouse.staging_database for name in RAW_SCHEMAS}
     names.update({name: warehouse.report_database for name in reports.PUBLISHED_REPORTS})

@@ -2,9 +2,8 @@
 
 The staged table keeps one current row per order.  A correction replaces
 every staged row of its order; among several rows of one order the one that
-arrived last wins.  Arrival order is the position of a row in its files
-(``_metadata.file_path``, ``_metadata.row_index``), with corrections after
-staged rows, so no sequence column has to be carried in the data.
+arrived last wins.  Staging numbers the records as they arrive (when they were
+staged, the place of their file, their place in it), and corrections come last.
 
 The merge is one aggregation on ``order_id`` (an order has a handful of rows
 at most, so no key is hot); the result is published as a new version of the
@@ -16,30 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenline.plans.warehouse import LOAD, Warehouse
+from ovenline.plans.warehouse import ARRIVAL, LOAD, Warehouse, with_arrival
 from ovenline.schemas import RUNNER_ORDERS
 from ovenline.session import run_token
 
 
-def with_arrival(df: DataFrame, batch: int) -> DataFrame:
-    """Add ``_arrival``: (batch, file, row position) of each row of a file-based DataFrame."""
-    return df.select(
-        *RUNNER_ORDERS.fieldNames(),
-        F.struct(
-            F.lit(batch).alias("batch"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ).alias("_arrival"),
-    )
-
-
 def current_rows(arrived: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``_arrival``."""
-    columns = [c for c in arrived.columns if c not in (key, "_arrival")]
+    """One row per ``key``: the row with the greatest ``arrival``."""
+    columns = [c for c in arrived.columns if c not in (key, ARRIVAL)]
     latest = arrived.groupBy(key).agg(
-        F.max_by(F.struct(*columns), F.col("_arrival")).alias("_row")
+        F.max_by(F.struct(*columns), F.col(ARRIVAL)).alias("_row"), F.max(ARRIVAL).alias(ARRIVAL)
     )
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns], ARRIVAL)
 
 
 def upsert_deliveries(warehouse: Warehouse, corrections_path: str, run_id: str | None = None) -> DataFrame:
@@ -50,6 +37,8 @@ def upsert_deliveries(warehouse: Warehouse, corrections_path: str, run_id: str |
     spark = warehouse.spark
     staged = warehouse.table(warehouse.staging_database, "runner_orders")
     corrections = spark.read.schema(RUNNER_ORDERS).parquet(corrections_path)
-    merged = current_rows(with_arrival(staged, 0).unionByName(with_arrival(corrections, 1)))
+    if ARRIVAL not in staged.columns:
+        staged = with_arrival(staged)
+    merged = current_rows(staged.select(*RUNNER_ORDERS.fieldNames(), ARRIVAL).unionByName(with_arrival(corrections)))
     run_id = run_id or run_token()
-    return warehouse.publish_staging("runner_orders", merged, run_id, run_id).drop(LOAD)
+    return warehouse.publish_staging("runner_orders", merged, run_id, run_id).drop(LOAD, ARRIVAL)

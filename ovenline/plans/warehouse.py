@@ -11,13 +11,17 @@ it was computed from.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ovenline.session import require_shared
 from ovenline.sources import catalog
 
 STAGING_DATABASE = "pizza_staging"
@@ -26,6 +30,9 @@ REPORT_DATABASE = "pizza_reports"
 COLUMNAR_FORMATS = ("parquet", "orc")
 # Partition column of the staging tables: the run or batch that loaded the rows.
 LOAD = "load"
+# Column of the staged delivery records that orders them by arrival; hidden from readers.
+ARRIVAL = "arrival"
+FINISHED = "finished"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -77,6 +84,22 @@ def _table_location(spark: SparkSession, database: str, name: str) -> str | None
     return None
 
 
+def with_arrival(df: DataFrame) -> DataFrame:
+    """Add ``arrival``: when the rows are staged, the place of their file by name, and their place in it.
+
+    Rows that do not come from files keep the order of their partitions.
+    """
+    now = F.lit(time.time_ns() // 1_000_000).alias("at")
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return df.withColumn(ARRIVAL, F.struct(now, F.lit(0).alias("file"), F.monotonically_increasing_id().alias("row")))
+    number = F.row_number().over(Window.orderBy("_file")).alias("_number")  # one row per file
+    files = placed.select("_file").distinct().select("_file", number)
+    arrival = F.struct(now, F.col("_number").alias("file"), F.col("_row").alias("row"))
+    return placed.join(files, "_file").select(*df.columns, arrival.alias(ARRIVAL))
+
+
 def run_concurrently(spark: SparkSession, steps: Sequence[Callable[[], None]], parallelism: int, group: str) -> None:
     """Run independent steps on a few driver threads; the first error cancels the rest and is raised.
 
@@ -91,11 +114,13 @@ def run_concurrently(spark: SparkSession, steps: Sequence[Callable[[], None]], p
         sc.setJobGroup(group, "ovenline refresh", interruptOnCancel=True)
         step()
 
-    if parallelism <= 1 or len(steps) <= 1:
-        for step in steps:
-            run(step)
+    if not steps:
         return
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
+    if parallelism <= 1:
+        in_turn = steps
+        steps = [lambda: [step() for step in in_turn]]
+    # Steps always run on threads of their own, so the caller's thread keeps its job group.
+    with ThreadPoolExecutor(max_workers=min(max(1, parallelism), len(steps))) as pool:
         futures = [pool.submit(run, step) for step in steps]
         done, pending = wait(futures, return_when=FIRST_EXCEPTION)
         failed = [f for f in done if f.exception() is not None]
@@ -150,8 +175,25 @@ class Warehouse:
             parent.startswith(self.qualified_root() + "/")
             and leaf.startswith(f"{run_id}--")
             and _is_complete(self.spark, location)
+            and (database != self.staging_database or bool(self.staging_loads(name)))
         )
 
+    def begin_run(self, run_id: str) -> str:
+        """The version name of run ``run_id``: that of its last attempt if it was stopped, else a new one."""
+        state = self._run_state(run_id)
+        attempt = _read_text(self.spark, state)
+        if not attempt or attempt == FINISHED:
+            attempt = uuid.uuid4().hex[:8]
+            _write_text(self.spark, state, attempt)
+        return f"{run_id}--{attempt}"
+
+    def finish_run(self, run_id: str) -> None:
+        """Record that run ``run_id`` is complete, so that the same id starts afresh next time."""
+        _write_text(self.spark, self._run_state(run_id), FINISHED)
+
+    def _run_state(self, run_id: str) -> str:
+        return f"{self.root}/runs/{quote(check_load_id(run_id), safe='')}"  # file names hold no colons
+
     def publish(
         self,
         database: str,
@@ -201,30 +243,41 @@ class Warehouse:
         }
 
     def publish_staging(self, name: str, df: DataFrame, run_id: str, load_id: str) -> DataFrame:
-        """Replace a staging table by a new one holding ``df`` as its only load."""
+        """Replace a staging table by a new one holding ``df`` as its only load.
+
+        The new table is complete, partitions included, before it takes over the name.  A stop in
+        between leaves the old table, or none, which a resumed run builds again.
+        """
         location = self.folder("staging", name, run_id)
+        if name == "runner_orders" and ARRIVAL not in df.columns:
+            df = with_arrival(df)
         loaded = df.withColumn(LOAD, F.lit(check_load_id(load_id)))
         loaded.write.format(self.fmt).partitionBy(LOAD).mode("errorifexists").save(location)
         table = catalog.qualified(self.staging_database, name)
         catalog.create_database(self.spark, self.staging_database)
         columns = ", ".join(f"{catalog.quote_ident(f.name)} {f.dataType.simpleString()}" for f in loaded.schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        coming = catalog.qualified(self.staging_database, f"{name}__coming")
+        self.spark.sql(f"DROP TABLE IF EXISTS {coming}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING {self.fmt} PARTITIONED BY ({LOAD}) LOCATION '{location}'"
+            f"CREATE TABLE {coming} ({columns}) USING {self.fmt} PARTITIONED BY ({LOAD}) LOCATION '{location}'"
         )
-        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.sql(f"ALTER TABLE {coming} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {coming} RENAME TO {table}")
         return self.table(self.staging_database, name)
 
     def staging_loads(self, name: str) -> list[str]:
         """The loads (partitions) of a staging table."""
         rows = self.spark.sql(f"SHOW PARTITIONS {catalog.qualified(self.staging_database, name)}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
+        return [unquote(r[0].split("=", 1)[1]) for r in rows]  # the catalog escapes colons
 
     def add_staging_load(self, name: str, df: DataFrame, load_id: str) -> None:
         """Add ``df`` to a staging table as load ``load_id``; a load already present is left as it is."""
         check_load_id(load_id)
         if load_id in self.staging_loads(name):
             return
+        if name == "runner_orders":
+            df = with_arrival(df)
         location = f"{self.root}/loads/{name}/{load_id}--{uuid.uuid4().hex[:8]}"
         df.write.format(self.fmt).mode("errorifexists").save(location)
         self.spark.sql(
@@ -245,7 +298,7 @@ class Warehouse:
         table = self.table(self.staging_database, name)
         if loads is not None:
             table = table.where(F.col(LOAD).isin(*loads))
-        return table.drop(LOAD)
+        return table.drop(LOAD, ARRIVAL)
 
     def table(self, database: str, name: str) -> DataFrame:
         """A published table as read through the catalog."""
@@ -267,4 +320,5 @@ class Warehouse:
 
 def default_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse under the session's ``spark.sql.warehouse.dir``."""
+    require_shared(spark, spark.conf.get("spark.sql.warehouse.dir"))
     return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/pizza_warehouse")

@@ -26,12 +26,10 @@ def load_table(df: DataFrame, url: str, name: str, properties: Mapping[str, str]
 
 
 def _bounds(spark: SparkSession, url: str, source: str, column: str, properties: Mapping[str, str]):
-    """Smallest and largest value of ``column``, computed by the database (aggregate pushdown)."""
-    props = {**dict(properties), "pushDownAggregate": "true"}
-    row = spark.read.jdbc(url, source, properties=props).agg(
-        F.min(column).alias("lo"), F.max(column).alias("hi")
-    ).first()
-    return (row["lo"], row["hi"]) if row and row["lo"] is not None else (None, None)
+    """Smallest and largest value of ``column``, computed by the database."""
+    bounds = f"(SELECT min({column}), max({column}) FROM {source}) b"
+    low, high = spark.read.jdbc(url, bounds, properties=dict(properties)).first()
+    return low, high
 
 
 def import_table(
@@ -47,7 +45,8 @@ def import_table(
     Rows with a null id are read by the first range, so a split read returns
     the same rows as a single one.
     """
-    props = dict(properties)
+    # Times are wall clock: without this option they would be moved through the session's time zone.
+    props = {**dict(properties), "preferTimestampNTZ": "true"}
     if id_column is None or num_partitions <= 1:
         return spark.read.jdbc(url, name, properties=props)
     lo, hi = _bounds(spark, url, name, id_column, props)

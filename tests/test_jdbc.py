@@ -33,11 +33,14 @@ def database(monkeypatch, spark):
 
     def read(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
              predicates=None, properties=None):
-        reads.append(dict(table=table, column=column, lower=lowerBound, upper=upperBound, parts=numPartitions))
+        reads.append(dict(properties=properties, table=table, column=column, lower=lowerBound, upper=upperBound, parts=numPartitions))
         query = re.match(r'\(SELECT (.+) FROM (\w+)\) q$', table)
         if query:
             columns = [c.strip().strip('"') for c in query.group(1).split(",")]
             return tables[query.group(2)].select(*columns)
+        bounds = re.match(r"\(SELECT min\((\w+)\), max\(\1\) FROM (\w+)\) b$", table)
+        if bounds:
+            return tables[bounds.group(2)].selectExpr(f"min({bounds.group(1)})", f"max({bounds.group(1)})")
         return tables[table]
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
@@ -68,6 +71,7 @@ def test_split_import_reads_id_ranges_with_bounds_from_the_database(spark, datab
     assert df.count() == 14
     split = [r for r in reads if r["parts"] == 4]
     assert split and split[-1]["column"] == "order_id" and split[-1]["lower"] == 1 and split[-1]["upper"] == 11
+    assert split[-1]["properties"]["preferTimestampNTZ"] == "true"
 
 
 def test_import_for_staging_uses_pipes_and_time_text(spark, database):
