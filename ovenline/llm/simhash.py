@@ -69,7 +69,8 @@ def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
         "a", "at.half", F.col("at.bits").bitwiseXOR(F.col("flip")).alias("bits")
     )
     near = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
-    return probes.join(table, ["half", "bits"]).where(near).select("a", "b").distinct()
+    # Probes are many times more than the file they come from suggests, so no side may be broadcast.
+    return probes.hint("merge").join(table, ["half", "bits"]).where(near).select("a", "b").distinct()
 
 
 def mark_near_copies(
