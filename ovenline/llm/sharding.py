@@ -23,27 +23,28 @@ def shard_tree(shards: int, per_rack: int = 4, racks: int = 3) -> dict[Leaf, flo
     return {(i // (per_rack * racks), i // per_rack, i): 1.0 for i in range(shards)}
 
 
-def draw(key: Column, name: str, weight: float) -> Column:
+def draw(key: Column, depth: int, node: Column, weight: Column) -> Column:
     """An exponential draw of a node for a key: the chance to be smallest is proportional to the weight."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(depth), node), 11) + 0.5) / float(1 << 53)
     return -F.log(uniform) / weight
 
 
 def place(df: DataFrame, key: str, tree: Mapping[Leaf, float], into: str) -> DataFrame:
     """Add ``into``, the shard of each row by its ``key`` column, descending ``tree`` level by level."""
-    out = df.withColumn("_node", F.lit(-1))
+    chosen = F.lit(-1)
     for depth in range(3):
         below: dict[int, dict[int, float]] = {}
         for leaf, weight in tree.items():
             nodes = below.setdefault(leaf[depth - 1] if depth else -1, {})
             nodes[leaf[depth]] = nodes.get(leaf[depth], 0.0) + weight
-        chosen = F.lit(None).cast("int")
-        for parent, nodes in below.items():
-            draws = [F.struct(draw(F.col(key), f"{depth}/{n}", w).alias("draw"), F.lit(n).alias("node")) for n, w in nodes.items()]
-            first = (F.least(*draws) if len(draws) > 1 else draws[0])["node"]
-            chosen = F.when(F.col("_node") == parent, first).otherwise(chosen)
-        out = out.withColumn("_node", chosen)
-    return out.withColumnRenamed("_node", into)
+        children = [
+            (F.lit(parent), F.array(*[F.struct(F.lit(n).alias("node"), F.lit(w).alias("weight")) for n, w in nodes.items()]))
+            for parent, nodes in below.items()
+        ]
+        own = F.element_at(F.create_map(*[column for pair in children for column in pair]), chosen)
+        draws = F.transform(own, lambda x: F.struct(draw(F.col(key), depth, x["node"], x["weight"]).alias("draw"), x["node"].alias("node")))
+        chosen = F.array_min(draws)["node"]
+    return df.withColumn(into, chosen)
 
 
 def number_rows(placed: DataFrame, tables: WorkTables, chunks: int = 1024) -> DataFrame:
