@@ -92,7 +92,9 @@ def balance(sizes: DataFrame, targets: DataFrame, tables: WorkTables, most: int
     return state
 
 
-def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, group: int = 256) -> DataFrame:
+def copies(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, group: int = 256, spread: int = 64
+) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``.  Returns one row per distinct ``key`` (the
@@ -102,7 +104,8 @@ def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST
 
     Rounding goes through hashed groups of about ``group`` documents of one source, largest first,
     and carries what each rounding missed to the next document, so a source misses its target by
-    about the smallest document of each group.
+    about the smallest document of each group.  Each source's rates are repeated ``spread`` times, so the
+    documents of a source that holds much of the corpus meet them in as many tasks.
     """
     tables = WorkTables(docs.sparkSession, "mixing")
     units = tables.save(
@@ -115,13 +118,14 @@ def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST
         sizes.groupBy("key").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("units").alias("units")), "sources"
     )
     state = balance(sizes, source_targets(sources, weights, most), tables, most)
-    rates = sources.join(state.select("key", "target", "mean", "tilt"), "key", "left")
+    rates = sources.join(state.select("key", "target", "mean", "tilt"), "key", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
 
     share = F.col("size") / (F.col("size") + F.col("mean"))
     rate = F.when(F.col("size") > 0, F.exp(F.least(F.col("tilt") * share, F.lit(math.log(most))))).otherwise(1.0)
     one = F.struct("size", "doc_id", "rows", rate.alias("rate"))
     grouped = (
-        units.join(rates.withColumnRenamed("units", "source_units"), "key")
+        units.withColumn("lane", F.pmod(F.xxhash64("size", "doc_id"), F.lit(spread)).cast("int"))
+        .join(rates.withColumnRenamed("units", "source_units"), ["key", "lane"])
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("source_units") / group)))
         .groupBy("key", "part", "source_size", "target")
         .agg(F.sort_array(F.collect_list(one), asc=False).alias("all"))
