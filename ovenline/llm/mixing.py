@@ -140,9 +140,10 @@ def copies(
         return F.struct((done["missed"] + (doc["rate"] - n) * weight).alias("missed"), F.concat(done["taken"], chosen.cast(taken)).alias("taken"))
 
     begin = F.struct(F.lit(0.0).alias("missed"), F.array().cast(taken).alias("taken"))
+    # No group is empty; the outer form spares a filter on that, which would go through every group twice.
     return grouped.select(
         "key", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.explode(F.aggregate("all", begin, take)["taken"]).alias("doc"),
+        F.explode_outer(F.aggregate("all", begin, take)["taken"]).alias("doc"),
     ).select("key", "source_size", "target", "doc.*")
 
 

@@ -14,9 +14,7 @@ from ovenline.session import new_work_dir
 from ovenline.sources.tables import table_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-#: Runs of white space that differ from one plain space.  Replacing them by one space gives the same
-#: text as replacing every run of white space, without touching the single spaces of normal prose.
-UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+WHITE_SPACE = "\t\n\v\f\r"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def single_spaced(text: Column) -> Column:
-    """The text with each run of white space replaced by one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " ")
+def single_spaced(text: Column, others: str = WHITE_SPACE) -> Column:
+    """The text with each run of spaces and ``others`` replaced by one space; null counts as empty.
+
+    Plain replacements do most of the work: a regular expression is several times slower, so only texts
+    with two spaces in a row meet one.
+    """
+    spaced = F.coalesce(text, F.lit(""))
+    for character in others:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def word_count(text: Column) -> Column:
