@@ -34,7 +34,7 @@ class WordIds(dict):
     white space adjoins it.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 1_500_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.most = most
@@ -43,7 +43,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.most:  # bounds the memory of a worker
+        if len(self) >= self.most:  # bounds the memory of a worker, to some 300 MB
             self.clear()
         whole = word and not word[0].isspace() and not word[-1].isspace()
         ids = self[word] = self.encode(" " + word) if whole else None
