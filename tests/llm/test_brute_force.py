@@ -225,31 +225,56 @@ def test_edited_texts_and_fingerprints(docs, texts):
     assert sum(r.near_edited > r.near_next for r in long) > 0.85 * len(long)
 
 
-def test_repeated_lines(docs, texts):
-    def apart(x: list[str], y: list[str]) -> bool:
-        if len(x) == len(y):
-            return sum(a != b for a, b in zip(x, y)) <= 1
-        x, y = sorted((x, y), key=len)
-        return len(y) == len(x) + 1 and any(y[:k] + y[k + 1 :] == x for k in range(len(y)))
-
-    earlier, long, removed = set(), defaultdict(set), defaultdict(list)
+def word_edits(x: list[str], y: list[str]) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        before, row = row, [i]
+        for j, b in enumerate(y, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_repeated_lines(spark, texts):
+    """Besides the made-up corpus, edited copies of its lines with up to a fifth of the words changed, added or left out."""
+    draw = random.Random(8)
+    texts = dict(texts)
+    some = [x for text in texts.values() for x in (text or "").split("\n") if x.count(" ") > 4]
+    for i in range(2000, 2150):
+        words = draw.choice(some).split(" ")
+        for _ in range(draw.randrange(len(words) // 5 + 2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = ["edited"] * draw.randrange(2)
+        texts[i] = " ".join(words)
+    earlier, removed, n_near = {}, defaultdict(list), Counter()
     for i in sorted(texts):
         for n, raw in enumerate((texts[i] or "").split("\n")):
             line = SPACE.sub(" ", raw).strip(" ")
-            words = tuple(line.split(" "))
-            near = len(words) >= 5 and any(apart(list(words), list(x)) for k in (-1, 0, 1) for x in long[len(words) + k])
-            if line and (line in earlier or near):
+            words = line.split(" ")
+            bag = Counter(words)
+            if line and line not in earlier:
+                for x, other in earlier.values():
+                    most = max(len(x), len(words)) // 10
+                    if max(len(x), len(words)) - (bag & other).total() <= most and word_edits(x, words) <= most:
+                        n_near[min(2, word_edits(x, words))] += 1
+                        removed[i].append(n)
+                        break
+            elif line:
                 removed[i].append(n)
-            earlier.add(line)
-            if len(words) >= 5:
-                long[len(words)].add(words)
-    found = by_id(lines.drop_repeated_lines(docs))
-    assert sum(map(len, removed.values())) > 50
+            earlier[line] = words, bag
+    assert sum(map(len, removed.values())) > 50 and min(n_near[1], n_near[2]) > 10
+    found = by_id(lines.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)))
     for i, text in texts.items():
         kept = text and "\n".join(x for n, x in enumerate(text.split("\n")) if n not in removed[i])
         assert (found[i].n_removed, found[i].text) == (len(removed[i]), kept)
 
 
+def test_short_lines_with_another_number_or_name_stay(spark):
+    """Made-up facts."""
+    rows = [(1, "He was born in 1953."), (2, "He was born in 1954."), (3, "The capital city is Bern"), (4, "The capital city is Bonn")]
+    found = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.text for i, r in found.items()} == dict(rows)
+
+
 def test_licence_notices_with_small_changes(spark):
     grant = "permission is hereby granted free of charge to any person who gets a copy of these made up files to deal in them"
     words = grant.split(" ")
