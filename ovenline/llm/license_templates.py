@@ -1,4 +1,4 @@
-"""Wordings of licence notices, by SPDX identifier."""
+"""Wordings of licence notices, by SPDX identifier.  The words between « and » tell a licence from others."""
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -16,23 +16,23 @@ notice, this list of conditions and the following disclaimer. Redistributions in
 above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution."""
 
-APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+APACHE_HEADER = """Licensed under the «Apache License, Version 2.0» (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at"""
 
-GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the «GNU
+General Public License» as published by the Free Software Foundation, either «version 3» of the License, or (at your
 option) any later version."""
 
-MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the «Mozilla Public License, v. 2.0»."""
 
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", MIT_GRANT],
+    "MIT": ["Released under the «MIT License».", "Licensed under the «MIT License».", MIT_GRANT],
     "ISC": [ISC_GRANT],
     "BSD-2-Clause": [BSD_GRANT],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", APACHE_HEADER],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", GPL_HEADER],
+    "Apache-2.0": ["Licensed under the «Apache License, Version 2.0».", APACHE_HEADER],
+    "GPL-3.0": ["This work is licensed under the «GNU General Public License, version 3».", GPL_HEADER],
     "MPL-2.0": [MPL_HEADER],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-4.0": ["Licensed under «CC BY 4.0».", "This work is licensed under a «Creative Commons Attribution 4.0» International License."],
+    "CC-BY-SA-4.0": ["Licensed under «CC BY-SA 4.0»."],
+    "CC-BY-NC-4.0": ["Licensed under «CC BY-NC 4.0»."],
 }

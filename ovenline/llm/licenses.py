@@ -2,7 +2,8 @@
 
 The templates' word sequences are fingerprinted by winnowing and kept in an inverted index.  A text's
 own sequences look themselves up there, and where enough of a template's fingerprints line up, a banded
-alignment of the two word sequences tells how much of the template is there, and where.
+alignment of the two word sequences tells how much of the template is there, and where.  The words that
+tell a licence from others, its name, version and variant, have to be there in full.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 GRAM, WINDOW = 3, 2
 #: How far words may be shifted within a notice.
 BAND = 8
+#: Templates hold the words that identify a licence between these.
+IDENTIFYING = re.compile("«(.*?)»", re.DOTALL)
 
 
 def words_of(text: str) -> list[str]:
@@ -31,6 +34,11 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def identifying(template: str) -> list[tuple[int, list[str]]]:
+    """The marked phrases of a template, each with the place of its first word."""
+    return [(len(words_of(template[: m.start()])), words_of(m[1])) for m in IDENTIFYING.finditer(template)]
+
+
 def winnow(words: Sequence[str]) -> dict[int, tuple[str, ...]]:
     """Places and word sequences picked from a template: the smallest hash of each window."""
     grams = [tuple(words[i : i + GRAM]) for i in range(len(words) - GRAM + 1)]
@@ -74,6 +82,7 @@ class Scanner:
 
     def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
         self.templates = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
+        self.phrases = [identifying(text) for texts in templates.values() for text in texts]
         self.index: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         self.picked = []
         for t, (_, words) in enumerate(self.templates):
@@ -83,6 +92,14 @@ class Scanner:
                 self.index[gram].append((t, at))
         self.starts = {gram[0] for gram in self.index}
 
+    def is_named(self, t: int, words: Sequence[str], shift: int, first: int, last: int) -> bool:
+        """Whether each identifying phrase of template ``t`` is in the notice, near its place and with nothing in between."""
+        for at, phrase in self.phrases[t]:
+            places = range(max(first, at + shift - BAND), min(last + 1 - len(phrase), at + shift + BAND) + 1)
+            if not any(words[j : j + len(phrase)] == phrase for j in places):
+                return False
+        return True
+
     def scan(self, text: str, least: float) -> Iterator[tuple[str, float, int, int, int]]:
         """Licence, share of its words found, number of words, and first and last character of each notice."""
         words = words_of(text)
@@ -104,7 +121,7 @@ class Scanner:
             for shift, n in candidates:
                 if n >= 0.2 * self.picked[t]:
                     at = align(template, words, shift)
-                    if len(at) >= least * len(template):
+                    if len(at) >= least * len(template) and self.is_named(t, words, shift, at[0], at[-1]):
                         found.append((len(at), len(at) / len(template), name, at[0], at[-1]))
         places = [m.span() for m in WORD.finditer(text.lower())] if found else []
         taken: list[tuple[int, int]] = []
@@ -117,6 +134,8 @@ class Scanner:
 def find_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """The licence notices in each text: one row per notice of which at least ``least`` of the words are there.
 
+    Words that a template holds between « and » must all be there, as they stand.
+
     Returns ``doc_id``, ``license``, ``coverage`` (0 to 1), ``n_words`` (found in order), ``start`` and
     ``end`` (characters).  Where notices overlap, the one with most words counts.  Null and empty texts
     have none; rows that repeat are scanned each for themselves.

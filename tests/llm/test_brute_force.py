@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ovenline.llm import exact_copies, licenses, lines, mixing, packing, repeats, sharding, simhash, term_prints, toxicity
+from ovenline.llm import exact_copies, license_templates, licenses, lines, mixing, packing, repeats, sharding, simhash, term_prints, toxicity
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -285,6 +285,20 @@ def test_licence_notices_with_small_changes(spark):
     assert spans == {1: ("made-up", len(words), grant.upper()), 2: ("made-up", len(words) - 1, changed)}
 
 
+def names_in(text: str) -> list[str]:
+    return [name for name, *_ in licenses.Scanner(license_templates.TEMPLATES).scan(text, 0.8)]
+
+
+def test_a_notice_of_another_licence_is_not_taken_for_a_known_one():
+    gpl = license_templates.GPL_HEADER
+    assert names_in(gpl) == ["GPL-3.0"]
+    assert names_in("Licensed under the MIT License.") == ["MIT"]
+    assert "MIT" not in names_in("Licensed under the BSD License.")
+    assert "CC-BY-4.0" not in names_in("Licensed under CC BY 3.0.")
+    for other in (gpl.replace("version 3", "version 2"), gpl.replace("GNU\n", "GNU Lesser "), gpl.replace("GNU\n", "GNU Affero ")):
+        assert "GPL-3.0" not in names_in(other)
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Made-up sentences; a document is toxic when one of them holds an insult."""
     draw = random.Random(9)
