@@ -299,6 +299,15 @@ def test_a_notice_of_another_licence_is_not_taken_for_a_known_one():
         assert "GPL-3.0" not in names_in(other)
 
 
+def test_every_template_is_found_as_its_own_licence():
+    scanner = licenses.Scanner(license_templates.TEMPLATES)
+    assert {"LGPL-2.1", "AGPL-3.0", "GPL-2.0", "BSD-3-Clause", "Unlicense"} <= set(license_templates.TEMPLATES)
+    for name, texts in license_templates.TEMPLATES.items():
+        for text in texts:
+            found = max(scanner.scan(f"Some words before. {text} Some words after.", 0.8), key=lambda x: x[2])
+            assert (name, found[1]) == (found[0], 1.0)
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Made-up sentences; a document is toxic when one of them holds an insult."""
     draw = random.Random(9)
