@@ -7,7 +7,7 @@ where they survive the loss of any executor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenline.session import new_work_dir
@@ -83,3 +83,19 @@ class WorkTables:
         self.made.remove(path)
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], tables: WorkTables, name: str) -> DataFrame:
+    """Add ``place`` (from 0, by ``order``) and ``total`` (the group's rows) to the rows of each ``group``.
+
+    The rows are cut into sorted ranges that may split a group, and each range continues the count of
+    those before it, so no task holds a large group.  ``rows`` is read twice and should be a saved table;
+    ``group`` must not be null.
+    """
+    ranges = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    saved = tables.save(ranges.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")), name)
+    parts = saved.groupBy(group, "_range").agg(F.min("_row").alias("start"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    before = F.sum("n").over(whole.orderBy("_range")) - F.col("n")
+    shifts = parts.select(group, "_range", (before - F.col("start")).alias("_shift"), F.sum("n").over(whole).alias("total"))
+    return saved.join(shifts, [group, "_range"]).withColumn("place", F.col("_row") + F.col("_shift")).drop("_range", "_row", "_shift")
