@@ -1,9 +1,10 @@
 """Scoring texts by a language model: online logistic mixing of hashed-context bit predictors.
 
 A text is its lower-case words, each with a space behind it, and an end.  Every byte is coded in a few
-bits, and several contexts (the last 2 bytes with the last short word, which tells the language, the last 3,
-the last 5, and the word so far) each predict the next bit from what followed them in the corpus.  Their log-odds are added up with weights that depend on how many
-of the contexts are known, and that were refined step by step over texts the counts leave out.
+bits, and several contexts (the last 2 bytes with the last short word, which tells the language, the last 5,
+and the word so far) each predict the next bit from what followed them in the corpus.  Their log-odds are
+added up, with other weights where the 5 bytes are known than where they are not.  The weights were refined
+step by step over texts that the counts leave out.
 
 The counts of contexts share a table of fixed size by hash, as such models do.  What a word is worth by
 its plain frequency is counted in full, however many words there are, and reaches the texts by a join.
@@ -16,6 +17,7 @@ import heapq
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,16 @@ from pyspark.sql import functions as F
 from ovenline.llm.tables import WorkTables, read_table
 
 #: Lengths of the byte contexts; one more context is the word so far.
-ORDERS = (2, 3, 5)
+ORDERS = (2, 5)
 #: Words of at most so many bytes are mostly articles and the like.
 SHORT = 3
 CONTEXTS = len(ORDERS) + 1
 #: Bytes of context before a text, and most bytes that are worked on at a time.
-BEFORE, STRETCH = b"\n" * max(ORDERS), 1 << 17
+BEFORE, STRETCH = b"\n" * max(ORDERS), 1 << 13
 #: Shares of the word counts in the blend.
-SHARES = (0.05, 0.25, 0.5, 0.75, 0.95)
+SHARES = (0.1, 0.5, 0.9)
 #: Texts are scored in blocks of so many bytes, and contexts are counted by tasks of so many.
-BLOCK, TASK = 16 << 20, 96 << 20
+BLOCK, TASK = 24 << 20, 96 << 20
 
 MIX = [np.uint32(x) for x in (0x9E3779B1, 0x85EBCA6B, 0x2C1B3C6D)]
 BASE = 0x9E3779B97F4A7C15
@@ -52,9 +54,24 @@ def content(words: list[bytes]) -> bytes:
     return b" ".join([*words, b"\n"])
 
 
+def huffman(counts: np.ndarray) -> list[list[tuple[int, int]]]:
+    """For each symbol its path from the root, as pairs of a node and a bit, shorter for symbols with higher ``counts``."""
+    heap = [(int(n) + 1, symbol) for symbol, n in enumerate(counts)]
+    heapq.heapify(heap)
+    paths: list[list[tuple[int, int]]] = [[] for _ in range(2 * len(counts) - 1)]
+    above: list[tuple[int, int, int]] = []
+    for node in range(len(counts), len(paths)):
+        (m, left), (n, right) = heapq.heappop(heap), heapq.heappop(heap)
+        above += [(right, node, 1), (left, node, 0)]
+        heapq.heappush(heap, (m + n, node))
+    for symbol, node, bit in reversed(above):
+        paths[symbol] = [*paths[node], (node, bit)]
+    return paths[: len(counts)]
+
+
 @dataclass
 class Code:
-    """A binary code of bytes, frequent ones shorter: for each byte a run of nodes and of bits."""
+    """A binary code of bytes, shorter for those that often follow the byte before: a run of nodes and bits for each pair."""
 
     starts: np.ndarray
     lengths: np.ndarray
@@ -62,25 +79,12 @@ class Code:
     bits: np.ndarray
 
     @classmethod
-    def of(cls, counts: Sequence[int]) -> Code:
-        """Huffman's code for bytes that occur ``counts`` times."""
-        heap = [(int(n) + 1, byte) for byte, n in enumerate(counts)]
-        heapq.heapify(heap)
-        above: dict[int, tuple[int, int]] = {}
-        for node in range(256, 511):
-            (m, left), (n, right) = heapq.heappop(heap), heapq.heappop(heap)
-            above[left], above[right] = (node, 0), (node, 1)
-            heapq.heappush(heap, (m + n, node))
-        paths = []
-        for byte in range(256):
-            path, at = [], byte
-            while at in above:
-                path.append(above[at])
-                at = above[at][0]
-            paths.append(path[::-1])
-        lengths = np.array([len(p) for p in paths])
+    def of(cls, pairs: np.ndarray) -> Code:
+        """The code for pairs of bytes that occur so often (256 rows of 256)."""
+        paths = [path for counts in pairs for path in huffman(counts)]
+        lengths = np.array([len(path) for path in paths], np.int32)
         steps = np.array([step for path in paths for step in path], np.uint32)
-        return cls(np.cumsum(lengths) - lengths, lengths, steps[:, 0] * MIX[0], steps[:, 1])
+        return cls(np.cumsum(lengths, dtype=np.int32) - lengths, lengths, steps[:, 0] * MIX[0], steps[:, 1].astype(np.uint8))
 
 
 def byte_contexts(data: np.ndarray) -> list[np.ndarray]:
@@ -144,10 +148,11 @@ class Events:
 
     @classmethod
     def of(cls, code: Code, data: np.ndarray, places: np.ndarray, table_bits: int) -> Events:
-        own = data[places]
+        own = data[places - 1].astype(np.uint16) << 8 | data[places]
         lengths = code.lengths[own]
-        ends = np.cumsum(lengths)
-        at = np.repeat(code.starts[own] - (ends - lengths), lengths) + np.arange(ends[-1])
+        ends = np.cumsum(lengths, dtype=np.int32)
+        at = np.repeat(code.starts[own] - (ends - lengths), lengths)
+        at += np.arange(ends[-1], dtype=np.int32)
         nodes = code.nodes[at]
         slots = []
         for context in byte_contexts(data):
@@ -161,18 +166,21 @@ class Events:
 
 @dataclass
 class Model:
-    """Log-odds of a 1 by context and slot, and the weight of each context by how many are known."""
+    """Log-odds of a 1 by context and slot; each context's weight without (row 0) and with the longest byte context known."""
 
     code: Code
     odds: np.ndarray
     weights: np.ndarray
 
-    def mixed(self, events: Events) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """Log-odds of each bit, those of each context, and the number of contexts known."""
-        each = [odds[slot] for odds, slot in zip(self.odds, events.slots)]
-        known = sum((x != 0).view(np.uint8) for x in each)
-        total = sum(self.weights[:, i][known] * x for i, x in enumerate(each))
-        return np.clip(total, -20, 20), each, known
+    def mixed(self, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-odds of each bit, those of each context, and whether the longest byte context is known."""
+        each = np.empty((CONTEXTS, len(slots[0])), np.float32)
+        for own, odds, slot in zip(each, self.odds, slots):
+            own[:] = odds.take(slot)
+        known = each[-2] != 0
+        # Plain sums: a matrix product would start threads of its own in every task.
+        without, with_it = (sum(weight * own for weight, own in zip(weights, each)) for weights in self.weights)
+        return np.where(known, with_it, without), each, known
 
     def token_scores(self, contents: list[bytes]) -> np.ndarray:
         """The natural logarithm of each token's probability, in order, ends included."""
@@ -180,8 +188,9 @@ class Model:
         done, carried = [], 0.0
         for data, places in batches_of(contents):
             events = Events.of(self.code, data, places, bits_to)
-            total = self.mixed(events)[0]
-            sums = np.cumsum(-np.log1p(np.exp(np.where(events.bits, -total, total))), dtype=np.float64)
+            against = self.mixed(events.slots)[0]
+            np.negative(against, out=against, where=events.bits.view(bool))
+            sums = -np.cumsum(np.log(1 + np.exp(against)), dtype=np.float64)
             own = data[places]
             ends = sums[(np.cumsum(events.lengths) - 1)[(own == 32) | (own == 10)]]
             if len(ends):
@@ -198,12 +207,10 @@ class Model:
         for data, places in batches_of(contents):
             events = Events.of(self.code, data, places, len(self.odds[0]).bit_length() - 1)
             for at in range(0, len(events.bits), step):
-                some = Events(events.lengths, events.bits[at : at + step], [slot[at : at + step] for slot in events.slots])
-                total, each, known = self.mixed(some)
-                missed = some.bits - 1 / (1 + np.exp(-total))
-                counts = np.bincount(known, minlength=CONTEXTS + 1) + step / 10
-                for i, x in enumerate(each):
-                    self.weights[:, i] += rate * np.bincount(known, missed * x, CONTEXTS + 1) / counts
+                total, each, known = self.mixed([slot[at : at + step] for slot in events.slots])
+                missed = events.bits[at : at + step] - 1 / (1 + np.exp(-total))
+                for gate, own in enumerate((~known, known)):
+                    self.weights[gate] += rate * (each * (missed * own)).sum(axis=1) / (np.count_nonzero(own) + step / 10)
             seen += len(events.bits)
         return seen
 
@@ -221,14 +228,16 @@ def count_words(block: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(counts), pa.int64()), "word": pa.array(counts, pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
 
-def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte occurs, from words and their counts."""
-    total = np.zeros(256)
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows each other, from words and their counts."""
+    total = np.zeros(1 << 16)
     for batch in batches:
         words = batch["word"].to_pylist()
-        data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-        total += np.bincount(data, np.repeat(batch["n"].to_numpy(), [len(w) + 1 for w in words]), 256)
-    yield pa.record_batch({"byte": np.arange(256), "n": total.astype(np.int64)})
+        data = np.frombuffer(b" " + content(words), np.uint8).astype(np.int64)
+        times = np.repeat(batch["n"].to_numpy(), [len(word) + 1 for word in words])
+        total += np.bincount(data[:-2] << 8 | data[1:-1], times, 1 << 16)
+    found = np.flatnonzero(total)
+    yield pa.record_batch({"pair": found, "n": total[found].astype(np.int64)})
 
 
 def contents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
@@ -273,11 +282,10 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_contexts(texts: DataFrame, words: DataFrame, tasks: int, table_bits: int) -> Model:
     """Learn from ``texts`` (``text``, ``tune``): contexts are counted in most, and weights refined in those to ``tune``."""
     spark = texts.sparkSession
-    found = words.mapInArrow(count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(256, np.int64)
-    for row in found:
-        counts[row.byte] = row.n
-    code = Code.of(counts)
+    pairs = np.zeros(1 << 16, np.int64)
+    for row in words.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n
+    code = Code.of(pairs.reshape(256, 256))
     tables = texts.where("NOT tune").select("text").coalesce(tasks).mapInArrow(context_counter(code, table_bits), "piece int, counts binary")
     odds = np.zeros((CONTEXTS * 32, (1 << table_bits) // 32), np.float16)
     for row in tables.repartition("piece").mapInArrow(add_up, "piece int, odds binary").toLocalIterator():
@@ -285,31 +293,31 @@ def learn_contexts(texts: DataFrame, words: DataFrame, tasks: int, table_bits: i
     shared = spark.sparkContext.broadcast(odds.reshape(CONTEXTS, -1))
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = Model(code, shared.value, np.full((CONTEXTS + 1, CONTEXTS), 0.3)), 0
+        model, seen = Model(code, shared.value, np.full((2, CONTEXTS), 0.3, np.float32)), 0
         for contents in contents_of(batches):
             seen += model.refine(contents)
-        yield pa.record_batch({"at": np.arange(model.weights.size), "weight": model.weights.ravel() * seen, "seen": np.full(model.weights.size, float(seen))})
+        yield pa.record_batch({"at": np.arange(model.weights.size), "weight": model.weights.ravel().astype(np.float64) * seen, "seen": np.full(model.weights.size, float(seen))})
 
     refined = texts.where("tune").select("text").coalesce(tasks).mapInArrow(refine, "at long, weight double, seen double")
-    weights = np.full(CONTEXTS * (CONTEXTS + 1), 0.3)
+    weights = np.full(2 * CONTEXTS, 0.3)
     for row in refined.groupBy("at").agg(F.sum("weight").alias("weight"), F.sum("seen").alias("seen")).where("seen > 0").collect():
         weights[row.at] = row.weight / row.seen
-    return Model(code, shared, weights.reshape(CONTEXTS + 1, CONTEXTS).astype(np.float32))
+    return Model(code, shared, weights.reshape(2, CONTEXTS).astype(np.float32))
 
 
 def scorer(model: Model, total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that scores a block of texts, given how often its words occur among ``total``."""
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        own = Model(model.code, model.odds.value.astype(np.float32), model.weights)
+        own = Model(model.code, model.odds.value, model.weights)
         counts = dict(zip(words["word"].to_pylist(), words["n"].to_pylist()))
         shares = np.log(np.array(SHARES))[:, None], np.log1p(-np.array(SHARES))[:, None]
         out = []
         for at in range(0, len(texts), 50):
-            some = [words_of(text) for text in texts["text"][at : at + 50].to_pylist()]
-            mixed = own.token_scores([content(words) for words in some])
-            known = np.array([counts.get(word, 0) for words in some for word in (*words, b"")], np.float64)
-            starts = np.cumsum([0] + [len(words) + 1 for words in some[:-1]]) if some else []
+            some = [[*words_of(text), b""] for text in texts["text"][at : at + 50].to_pylist()]
+            mixed = own.token_scores([content(words[:-1]) for words in some])
+            known = np.array(list(map(counts.get, chain.from_iterable(some), repeat(0))), np.float64)
+            starts = np.cumsum([0] + [len(words) for words in some[:-1]])
             with np.errstate(divide="ignore"):
                 plain = np.log(known / max(total, 1))
             blends = np.add.reduceat(np.logaddexp(shares[0] + plain, shares[1] + mixed), starts, axis=1)

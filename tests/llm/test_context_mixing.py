@@ -70,20 +70,20 @@ def test_nothing_to_learn_from(spark, texts):
 def test_next_bytes_have_probabilities_that_add_up_to_one():
     """After any beginning, the chances of all 256 next bytes sum to one."""
     draw = np.random.default_rng(4)
-    code = cm.Code.of(draw.integers(0, 1000, 256))
-    model = cm.Model(code, draw.normal(size=(cm.CONTEXTS, 1 << 12)).astype(np.float32), np.full((cm.CONTEXTS + 1, cm.CONTEXTS), 0.3, np.float32))
+    code = cm.Code.of(draw.integers(0, 1000, (256, 256)))
+    model = cm.Model(code, draw.normal(size=(cm.CONTEXTS, 1 << 12)).astype(np.float32), np.full((2, cm.CONTEXTS), 0.3, np.float32))
     chances = []
     for byte in range(256):
         data = np.frombuffer(cm.BEFORE + b"the old so" + bytes([byte]), np.uint8)
         events = cm.Events.of(code, data, np.array([len(data) - 1]), 12)
-        total = model.mixed(events)[0]
+        total = model.mixed(events.slots)[0]
         chances.append(np.prod(1 / (1 + np.exp(np.where(events.bits, -total, total)))))
     assert sum(chances) == pytest.approx(1)
 
 
 def test_cutting_long_texts_keeps_every_token():
     text = cm.content([b"a" * 300_000, b"b", *[b"word"] * 70_000])
-    model = cm.Model(cm.Code.of([1] * 256), np.zeros((cm.CONTEXTS, 16), np.float32), np.zeros((cm.CONTEXTS + 1, cm.CONTEXTS), np.float32))
+    model = cm.Model(cm.Code.of(np.ones((256, 256))), np.zeros((cm.CONTEXTS, 16), np.float32), np.zeros((2, cm.CONTEXTS), np.float32))
     scores = model.token_scores([text, cm.content([])])
     lengths = [300_001, 2, *[5] * 70_000, 1, 1]
     assert scores == pytest.approx([-8 * n * math.log(2) for n in lengths])
