@@ -6,9 +6,8 @@ and the word so far) each predict the next bit from what followed them in the co
 added up, with other weights where the 5 bytes are known than where they are not.  The weights were refined
 step by step over texts that the counts leave out.
 
-The counts of contexts share a table of fixed size by hash, as such models do.  What a word is worth by
-its plain frequency is counted in full, however many words there are, and reaches the texts by a join.
-Each text is scored by a blend of both, which settles on the share that suits it.
+The counts of contexts share tables of fixed size by hash, as such models do.  Word counts, which tell how
+many words are known and what plain frequencies would make of a text, are complete and reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -33,8 +32,6 @@ SHORT = 3
 CONTEXTS = len(ORDERS) + 1
 #: Bytes of context before a text, and most bytes that are worked on at a time.
 BEFORE, STRETCH = b"\n" * max(ORDERS), 1 << 13
-#: Shares of the word counts in the blend.
-SHARES = (0.1, 0.5, 0.9)
 #: Texts are scored in blocks of so many bytes, and contexts are counted by tasks of so many.
 BLOCK, TASK = 24 << 20, 96 << 20
 
@@ -190,15 +187,14 @@ class Model:
             events = Events.of(self.code, data, places, bits_to)
             against = self.mixed(events.slots)[0]
             np.negative(against, out=against, where=events.bits.view(bool))
-            sums = -np.cumsum(np.log(1 + np.exp(against)), dtype=np.float64)
+            cost = np.log(1 + np.exp(against, out=against))
             own = data[places]
-            ends = sums[(np.cumsum(events.lengths) - 1)[(own == 32) | (own == 10)]]
-            if len(ends):
-                tokens = np.diff(ends, prepend=0.0)
-                tokens[0] += carried
-                done.append(tokens)
-                carried = 0.0
-            carried += sums[-1] - (ends[-1] if len(ends) else 0.0)
+            ends = np.cumsum(events.lengths, dtype=np.int32)[(own == 32) | (own == 10)]
+            starts = np.concatenate([[0], ends[ends < len(cost)]])
+            tokens = -np.add.reduceat(cost, starts).astype(np.float64)
+            tokens[0] += carried
+            carried = 0.0 if len(ends) == len(starts) else tokens[-1]  # a token may go on in the next batch
+            done.append(tokens[: len(ends)])
         return np.concatenate(done) if done else np.zeros(0)
 
     def refine(self, contents: list[bytes], rate: float = 0.1, step: int = 1 << 13) -> int:
@@ -311,23 +307,20 @@ def scorer(model: Model, total: int, distinct: int) -> Callable[[pa.Table, pa.Ta
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         own = Model(model.code, model.odds.value, model.weights)
         counts = dict(zip(words["word"].to_pylist(), words["n"].to_pylist()))
-        shares = np.log(np.array(SHARES))[:, None], np.log1p(-np.array(SHARES))[:, None]
         out = []
         for at in range(0, len(texts), 50):
             some = [[*words_of(text), b""] for text in texts["text"][at : at + 50].to_pylist()]
-            mixed = own.token_scores([content(words[:-1]) for words in some])
-            known = np.array(list(map(counts.get, chain.from_iterable(some), repeat(0))), np.float64)
-            starts = np.cumsum([0] + [len(words) for words in some[:-1]])
-            with np.errstate(divide="ignore"):
-                plain = np.log(known / max(total, 1))
-            blends = np.add.reduceat(np.logaddexp(shares[0] + plain, shares[1] + mixed), starts, axis=1)
-            base = np.add.reduceat(np.log10((known + 0.5) / (total + 0.5 * (distinct + 1))), starts)
-            scores = (np.logaddexp.reduce(blends, axis=0) - np.log(len(SHARES))) / np.log(10)
-            out.append((np.diff(np.append(starts, len(known))), np.add.reduceat((known > 0).astype(np.int64), starts), base, scores))
+            lengths = np.array([len(words) for words in some])
+            starts = np.cumsum(lengths) - lengths
+            known = np.fromiter(map(counts.get, chain.from_iterable(some), repeat(0)), np.float64, lengths.sum())
+            scores = own.token_scores([content(words[:-1]) for words in some])
+            each = known > 0, np.log10(known + 0.5), scores
+            out.append((lengths, *(np.add.reduceat(x, starts, dtype=np.float64) for x in each)))
         n_tokens, n_known, base, scores = map(np.concatenate, zip(*out)) if out else [np.zeros(0)] * 4
+        scores = scores / np.log(10)
         return pa.table({
             "doc_id": texts["doc_id"], "learned": texts["learn"], "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(texts), total), "base_score": base, "score": scores,
+            "train_tokens": np.full(len(texts), total), "base_score": base - n_tokens * np.log10(total + 0.5 * (distinct + 1)), "score": scores,
             "bits_per_byte": -scores / np.log10(2) / np.maximum(1, texts["size"].to_numpy()),
         })
 
