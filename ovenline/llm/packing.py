@@ -28,25 +28,31 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 class WordIds(dict):
-    """Token ids (as little-endian 32-bit bytes) of words, each made once.
+    """Token ids (as little-endian 32-bit bytes) of words, each made once while it stays in use.
 
     A word stands with the space before it.  None marks a part that is no whole word, because more
-    white space adjoins it.
+    white space adjoins it.  When the table is full, a new one starts, and the last one still answers
+    for it: frequent words move on and others are forgotten.
     """
 
-    def __init__(self, path: str, most: int = 1_500_000) -> None:
+    def __init__(self, path: str, most: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.most = most
+        self.most = most  # two tables of so many words take some 220 MB
+        self.last: dict[str, bytes | None] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.most:  # bounds the memory of a worker, to some 300 MB
+        if len(self) >= self.most:
+            self.last = dict(self)
             self.clear()
-        whole = word and not word[0].isspace() and not word[-1].isspace()
-        ids = self[word] = self.encode(" " + word) if whole else None
+        if word in self.last:
+            ids = self.last[word]
+        else:
+            whole = word and not word[0].isspace() and not word[-1].isspace()
+            ids = self.encode(" " + word) if whole else None
+        self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:

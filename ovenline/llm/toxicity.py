@@ -149,10 +149,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_from_tables(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit to the labelled documents outside the held-out quarter."""
-    labels = labels.where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+def fit_from_tables(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> Model:
+    """Fit to the labelled documents outside the held-out quarter, ``most_rows`` at most.
+
+    They are chosen by their labels alone, so only their texts leave the scan of the documents.
+    """
+    usable = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), most_rows)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

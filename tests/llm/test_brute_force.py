@@ -177,7 +177,6 @@ def test_a_changed_weight_moves_documents_only_within_changed_subtrees(spark):
 
 def test_packing_keeps_every_id(docs, texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs, TOKENIZER, sequence=256).collect()
     rows, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -324,3 +323,24 @@ def test_toxicity_on_held_out_documents(spark):
     assert right > 0.97 * len(scored)
     insults = [r.text[s.start : s.end] for r in scored if r.toxic for s in r.found.sentences]
     assert insults and all(re.search("idiot|stupid", s) for s in insults)
+
+
+def test_names_of_special_tokens_in_a_text_are_those_tokens(spark):
+    """As the tokenizer reads them: made-up texts that name its end marker."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z <|endoftext|>\n"]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER).collect()
+    for p in packed:
+        ids = [*tokenizer.encode(texts[p.doc_id], add_special_tokens=False).ids, 1]
+        assert (p.doc_tokens, p.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+def test_toxicity_learns_from_chosen_labels_only(spark):
+    """Made-up labels: with room for few, only the first by hash are used, and held-out ones never are."""
+    docs = spark.createDataFrame([(i, "awful words" if i % 3 == 0 else "kind words") for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_from_tables(docs, labels, most_rows=120)
+    scores = {r.text: r.score for r in docs.select("text", model.column(F.col("text"))["score"].alias("score")).distinct().collect()}
+    assert scores["awful words"] > 0.8 and scores["kind words"] < 0.2
+    flipped = labels.withColumn("toxic", F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    assert toxicity.fit_from_tables(docs, flipped, most_rows=120) == model
