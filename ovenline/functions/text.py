@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # Distance as typed by couriers, inside optional surrounding spaces and single quotes:
 # a decimal number, optionally followed by "km" (any case, one optional space).
-DISTANCE_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:km)?[ ']*$"
+DISTANCE_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:km)?[ ']*\z"
 # Duration as typed by couriers, inside optional surrounding spaces and single quotes:
 # a decimal number, optionally followed by min, mins, minute or minutes.
-DURATION_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:min|mins|minute|minutes)?[ ']*$"
+DURATION_PATTERN = r"(?i)^[ ']*([0-9]+(?:\.[0-9]+)?) ?(?:min|mins|minute|minutes)?[ ']*\z"
 # Leading or trailing run of spaces and single quotes around a display name or a typed measure.
-EDGE_QUOTES_AND_SPACES = r"^[ ']+|[ ']+$"
+EDGE_QUOTES_AND_SPACES = r"^[ ']+|[ ']+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +50,8 @@ def duration_min(c: Column | str = "duration") -> Column:
 
 
 # A whole-number piece of a comma list, allowing spaces (and, for changes, single quotes) around it.
-LIST_NUMBER = r"(?:^|,) *([0-9]+) *(?=,|$)"
-LIST_NUMBER_QUOTED = r"(?:^|,)[ ']*([0-9]+)[ ']*(?=,|$)"
+LIST_NUMBER = r"(?:^|,) *([0-9]+) *(?=,|\z)"
+LIST_NUMBER_QUOTED = r"(?:^|,)[ ']*([0-9]+)[ ']*(?=,|\z)"
 
 
 def topping_ids(c: Column | str, strip_quotes: bool = False) -> Column:

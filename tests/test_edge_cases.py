@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ovenline.functions import temporal, tokens
+from ovenline.functions import temporal, text, tokens
 from ovenline.operators import counts, delivery, reports, rows
 from ovenline.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 
@@ -179,3 +179,12 @@ def test_ingredient_quantities_per_pizza(spark):
     assert got == [(2, "Cheese", 4), (1, "Ham", 1), (4, "Olives", 1)]
     changes = {(r.change, r.topping_id): r.times for r in ingredients.topping_change_counts(lines, toppings).collect()}
     assert changes == {("exclusion", 3): 1, ("exclusion", 4): 1, ("exclusion", 1): 1, ("extra", 2): 2, ("extra", 4): 1}
+
+
+def test_a_final_line_break_is_part_of_the_text(spark):
+    """Made-up values that would be right without the line break at their end."""
+    row = spark.createDataFrame([("2021-01-01 18:15:34\n", "20km\n", "20 mins\n", "1,2\n", "'Meat'\n")], "time string, km string, minutes string, ids string, name string")
+    got = row.select(
+        temporal.parse_timestamp_text("time"), text.distance_km("km"), text.duration_min("minutes"), text.topping_ids("ids"), text.strip_quotes_and_spaces("name")
+    ).first()
+    assert tuple(got) == (None, None, None, [1], "Meat'\n")
