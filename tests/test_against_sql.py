@@ -7,13 +7,25 @@ from __future__ import annotations
 
 import pytest
 
-from ovenline.operators import approx, counts, couriers, delivery, ingredients, menu, quality, reports, rows
+from ovenline.operators import approx, checks, cohorts, counts, couriers, delivery, ingredients, ledger, menu, quality, reports, rows, tickets, trips, waiting
 from ovenline.sources.tables import read_all_raw
 from tests.conftest import duck_over, normalised
 
 L, R = "customer_orders", "runner_orders"
 
 CASES = {
+    "order_to_delivery_minutes": (lambda t: waiting.order_to_delivery_minutes(t[L], t[R]), waiting.ORDER_TO_DELIVERY_MINUTES_SQL),
+    "overdue_pickups": (
+        lambda t: waiting.overdue_pickups(t[L].select("order_id", "order_time"), waiting.pickup_times(t[R])), waiting.OVERDUE_PICKUPS_SQL
+    ),
+    "couriers_out_per_hour": (lambda t: trips.couriers_out_per_hour(t[R]), trips.COURIERS_OUT_PER_HOUR_SQL),
+    "courier_shifts": (lambda t: trips.courier_shifts(t[R]), trips.COURIER_SHIFTS_SQL),
+    "kitchen_tickets": (
+        lambda t: tickets.kitchen_tickets(t[L], t["pizza_names"], t["pizza_recipes"], t["pizza_toppings"]), tickets.KITCHEN_TICKETS_SQL
+    ),
+    "customer_retention_cohorts": (lambda t: cohorts.customer_retention_cohorts(t[L]), cohorts.CUSTOMER_RETENTION_COHORTS_SQL),
+    "daily_headline_history": (lambda t: cohorts.daily_headline_history(t[L], t[R]), cohorts.DAILY_HEADLINE_HISTORY_SQL),
+    "order_ledger": (lambda t: ledger.order_ledger(t[L], t[R]), ledger.ORDER_LEDGER_SQL),
     "pizza_order_count": (lambda t: reports.pizza_order_count(t[L]), reports.PIZZA_ORDER_COUNT_SQL),
     "unique_customer_count": (lambda t: reports.unique_customer_count(t[L]), reports.UNIQUE_CUSTOMER_COUNT_SQL),
     "successful_order_by_runner": (lambda t: reports.successful_order_by_runner(t[R]), reports.SUCCESSFUL_ORDER_BY_RUNNER_SQL),
