@@ -9,14 +9,16 @@ scheduled catch-up run); otherwise the query keeps running with a
 processing-time trigger.
 
 Lateness is unbounded by design: every row counts however late it arrives,
-so no watermark drops rows.  The two jobs that need state (matching lines with
-deliveries arriving in any order, and distinct orders per hour window) keep it
-in Spark's state store, which a large deployment should back with RocksDB
-(``spark.sql.streaming.stateStore.providerClass``).
+so no watermark drops rows.  Two jobs have to look back: lines and deliveries of an
+order arrive in any order, and an order counts once per hour.  They keep what
+arrived in a :class:`~ovenline.streaming.history.History` table and read only the orders of
+the batch from it, so nothing gathers in Spark's state store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,18 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ovenline.functions.temporal import hour_of_day, hour_window_start
 from ovenline.functions.tokens import is_delivered
 from ovenline.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
+from ovenline.streaming.history import History
 from ovenline.streaming.totals import RunningTotals
 
 
-
 def _one():
     return F.lit(1).cast("bigint")
 
 
-def _zero():
-    return F.lit(0).cast("bigint")
-
-
 HOURLY_SCHEMA = T.StructType(
     [T.StructField("order_hour", T.IntegerType()), T.StructField("pizza_count", T.LongType())]
 )
@@ -76,32 +74,30 @@ def courier_contributions(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_delivered("duration")).select("runner_id", _one().alias("count"))
 
 
-def product_contributions(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per pairing of a line with a delivered record of its order, whichever arrived first.
+def product_contributions(batch: DataFrame, batch_id: int, history: History) -> DataFrame:
+    """Pairings of lines with delivered records of their orders that a batch makes possible, counted per product.
 
-    A stream-stream inner join: each side's rows wait in the state store for
-    matches from the other side, projected to the columns the count needs.
+    ``batch`` has ``order_id``, ``pizza_id`` and ``is_line``.  Its lines meet all records so far, and its records
+    the lines from before.  Equal rows are counted first, so an order with many lines is a few rows.
     """
-    line_keys = lines.select("order_id", "pizza_id")
-    delivered = deliveries.where(is_delivered("duration")).select("order_id")
-    return line_keys.join(delivered, "order_id", "inner").select("pizza_id", _one().alias("count"))
+    new = history.add(batch.groupBy("order_id", "pizza_id", "is_line").agg(F.count("*").alias("n")), batch_id)
+    old = history.before(batch_id, new)
 
+    def pairings(lines: DataFrame, records: DataFrame) -> DataFrame:
+        handed = records.where("NOT is_line").groupBy("order_id").agg(F.sum("n").alias("times"))
+        return lines.where("is_line").join(handed, "order_id").select("pizza_id", (F.col("n") * F.col("times")).alias("count"))
 
-def window_contributions(lines: DataFrame) -> DataFrame:
-    """Per line, a pizza for its hour window; per first-seen (window, order), an order.
+    return pairings(new, new.union(old)).union(pairings(old, new))
 
-    The distinct orders come from a stateful de-duplication of
-    ``(window_start, order_id)``, so an order is counted once per window even
-    when its lines arrive in different batches.
+
+def window_contributions(batch: DataFrame, batch_id: int, history: History) -> DataFrame:
+    """Per hour window of a batch, its pizzas, and its orders that no earlier batch had in that window.
+
+    ``batch`` has ``window_start`` and ``order_id``.
     """
-    timed = lines.where(F.col("order_time").isNotNull()).select(
-        hour_window_start("order_time").alias("window_start"), "order_id"
-    )
-    pizzas = timed.select("window_start", _one().alias("pizza_count"), _zero().alias("order_count"))
-    orders = timed.dropDuplicates(["window_start", "order_id"]).select(
-        "window_start", _zero().alias("pizza_count"), _one().alias("order_count")
-    )
-    return pizzas.unionByName(orders)
+    new = history.add(batch.groupBy("window_start", "order_id").agg(F.count("*").alias("pizza_count")), batch_id)
+    seen = history.before(batch_id, new).select("window_start", "order_id").distinct().withColumn("seen", F.lit(True))
+    return new.join(seen, ["window_start", "order_id"], "left").select("window_start", "pizza_count", F.col("seen").isNull().cast("bigint").alias("order_count"))
 
 
 # ---- running queries ------------------------------------------------------------
@@ -114,9 +110,14 @@ def run_into_totals(
     available_now: bool = True,
     processing_time: str = "1 minute",
     name: str | None = None,
+    look_back: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query that adds each micro-batch of ``contributions`` to ``totals``."""
-    writer = contributions.writeStream.foreachBatch(totals.apply).option("checkpointLocation", checkpoint)
+    """Start a query that adds each micro-batch of ``contributions`` to ``totals``, after ``look_back`` if given."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        totals.apply(look_back(batch, batch_id) if look_back else batch, batch_id)
+
+    writer = contributions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -172,15 +173,21 @@ def stream_delivered_by_product(
 ) -> StreamingQuery:
     """Delivered pizzas per product, kept current as lines and delivery records arrive in any order."""
     lines = read_stream(spark, lines_folder, CUSTOMER_ORDERS, files_per_batch)
-    deliveries = read_stream(spark, deliveries_folder, RUNNER_ORDERS, files_per_batch)
-    return run_into_totals(
-        product_contributions(lines, deliveries), delivered_by_product_totals(spark, totals_root), checkpoint, **trigger
+    deliveries = read_stream(spark, deliveries_folder, RUNNER_ORDERS, files_per_batch).where(is_delivered("duration"))
+    both = lines.select("order_id", "pizza_id", F.lit(True).alias("is_line")).union(
+        deliveries.select("order_id", F.lit(None).cast("bigint"), F.lit(False))
     )
+    history = History(spark, f"{totals_root}/history", "order_id bigint, pizza_id bigint, is_line boolean, n bigint")
+    totals = delivered_by_product_totals(spark, totals_root)
+    return run_into_totals(both, totals, checkpoint, look_back=lambda batch, n: product_contributions(batch, n, history), **trigger)
 
 
 def stream_hourly_windows(
     spark: SparkSession, lines_folder: str, checkpoint: str, totals_root: str, files_per_batch: int | None = None, **trigger
 ) -> StreamingQuery:
     """Pizzas and distinct orders per clock hour of order time, late lines included."""
-    lines = read_stream(spark, lines_folder, CUSTOMER_ORDERS, files_per_batch)
-    return run_into_totals(window_contributions(lines), hourly_windows_totals(spark, totals_root), checkpoint, **trigger)
+    lines = read_stream(spark, lines_folder, CUSTOMER_ORDERS, files_per_batch).where("order_time IS NOT NULL")
+    timed = lines.select(hour_window_start("order_time").alias("window_start"), "order_id")
+    history = History(spark, f"{totals_root}/history", "window_start timestamp_ntz, order_id bigint, pizza_count bigint")
+    totals = hourly_windows_totals(spark, totals_root)
+    return run_into_totals(timed, totals, checkpoint, look_back=lambda batch, n: window_contributions(batch, n, history), **trigger)

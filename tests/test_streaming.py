@@ -82,3 +82,27 @@ def test_streams_resume_and_match_batch_reports(spark, tmp_path):
     assert normalised(jobs.hourly_windows_totals(spark, f"{tmp_path}/t4").current().collect()) == \
         normalised(windows.collect())
     assert dt.datetime(2021, 1, 4, 13) in {r.window_start for r in windows.collect()}
+
+
+def test_looking_back_survives_a_replayed_batch(spark, tmp_path):
+    """A batch that is run again, after its history was stored but not its totals, counts once."""
+    history = jobs.History(spark, str(tmp_path / "pairs"), "order_id bigint, pizza_id bigint, is_line boolean, n bigint")
+    schema = "order_id bigint, pizza_id bigint, is_line boolean"
+    batches = [[(1, 5, True), (1, 5, True), (2, 6, True)], [(1, None, False), (1, None, False), (3, None, False)], [(1, 7, True), (3, 5, True), (2, None, False)]]
+    found = []
+    for n, rows in enumerate(batches):
+        for _ in range(2):
+            counts = jobs.product_contributions(spark.createDataFrame(rows, schema), n, history).groupBy("pizza_id").agg(F.sum("count"))
+            found.append({r[0]: r[1] for r in counts.collect()})
+    assert found == [{}, {}, {5: 4}, {5: 4}, {7: 2, 5: 1, 6: 1}, {7: 2, 5: 1, 6: 1}]
+
+
+def test_nothing_gathers_in_the_state_store(spark, tmp_path):
+    for name, rows, schema in (("lines", LINES, CUSTOMER_ORDERS), ("deliveries", DELIVERIES, RUNNER_ORDERS)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+    for query in (
+        jobs.stream_delivered_by_product(spark, f"{tmp_path}/lines", f"{tmp_path}/deliveries", f"{tmp_path}/c1", f"{tmp_path}/t1"),
+        jobs.stream_hourly_windows(spark, f"{tmp_path}/lines", f"{tmp_path}/c2", f"{tmp_path}/t2"),
+    ):
+        query.awaitTermination()
+        assert query.recentProgress and all(not progress.stateOperators for progress in query.recentProgress)
