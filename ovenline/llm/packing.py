@@ -35,9 +35,9 @@ class WordIds(dict):
     for it: frequent words move on and others are forgotten.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 600_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.most = most  # two tables of so many words take some 220 MB
+        self.most = most  # two tables of so many words take some 300 MB
         self.last: dict[str, bytes | None] = {}
 
     def encode(self, text: str) -> bytes:
