@@ -35,9 +35,9 @@ class WordIds(dict):
     for it: frequent words move on and others are forgotten.
     """
 
-    def __init__(self, path: str, most: int = 600_000) -> None:
+    def __init__(self, path: str, most: int) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.most = most  # two tables of so many words take some 300 MB
+        self.most = most
         self.last: dict[str, bytes | None] = {}
 
     def encode(self, text: str) -> bytes:
@@ -65,16 +65,16 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most: int) -> WordIds:
     """The word table of a tokenizer file, kept by each Python worker."""
-    return WordIds(path)
+    return WordIds(path, most)
 
 
-def cutter(tokenizer: str, sequence: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def cutter(tokenizer: str, sequence: int, known_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A function that tokenizes batches of documents and cuts each into pieces of at most ``sequence`` ids."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer)
+        words = word_ids(tokenizer, known_words)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             out = []
@@ -116,7 +116,7 @@ def packer(sequence: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return pack
 
 
-def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096, known_words: int = 400_000) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence`` token ids.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is a tokenizer file that every executor can
@@ -124,16 +124,18 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int =
     piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
     numbers), ``doc_tokens``, ``sequence_id`` and ``offset``.  Repeated rows are packed each for
     themselves.  Groups hold about ``group`` documents, so each leaves at most a sequence or two part
-    empty.
+    empty.  Each Python worker keeps the ids of the last ``known_words`` words and as many older ones, some
+    220 MB by default; more save time.  An empty table gives no pieces.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
     groups = docs.count() // group + 1
-    pieces = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cutter(tokenizer, sequence), columns)
+    pieces = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cutter(tokenizer, sequence, known_words), columns)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(packer(sequence), f"{columns}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 2048 ids, with the tokenizer in TOKENIZER_DIR."""
-    return pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(read_table(spark, folder, "documents"), tokenizer, known_words=1_200_000)
