@@ -18,6 +18,10 @@ from ovenline.llm.tables import WorkTables, read_table
 Leaf = tuple[int, int, int]
 
 
+#: Shards of a full region.
+REGION = 12
+
+
 def shard_tree(shards: int, per_rack: int = 4, racks: int = 3) -> dict[Leaf, float]:
     """Equal shards in racks of ``per_rack`` and regions of ``racks``; a further shard opens new ones when all are full."""
     return {(i // (per_rack * racks), i // per_rack, i): 1.0 for i in range(shards)}
@@ -72,8 +76,13 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (bytes of the text plus 8), ``text_crc32``, ``shard``, ``slot`` and
     ``grown_shard``, the document's shard if there were one more.  A null text counts as empty;
-    documents without an id share one shard.
+    documents without an id share one shard.  An empty table gives no rows.
+
+    ``shards`` has to fill whole regions of 12.  One more then opens a region of its own and takes documents
+    only into itself; inside a region that is half full, it would also move some between old shards.
     """
+    if shards % REGION:
+        raise ValueError(f"shards must be a multiple of {REGION}, not {shards}")
     tables = WorkTables(docs.sparkSession, "sharding")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(

@@ -16,6 +16,8 @@ from ovenline.llm.tables import WorkTables, read_table, single_spaced
 WORDS, LANES = 16, 4
 #: Texts with fewer terms of the lexicon are fingerprinted by all their terms.
 LEAST_TERMS = 4
+#: A lexicon of more terms (some 150 bytes each) is joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def terms(text: Column) -> Column:
@@ -94,7 +96,7 @@ def fingerprint(texts: DataFrame, columns: dict[str, Column], words: DataFrame)
     keys = [c for c in texts.columns if c not in columns]
     sides = F.explode(F.array(*[F.struct(F.lit(name).alias("side"), terms(text).alias("terms")) for name, text in columns.items()]))
     each = texts.select(*keys, sides.alias("_s")).select(*keys, "_s.side", F.explode_outer("_s.terms").alias("term"))
-    met = each.join(F.broadcast(words), "term", "left")
+    met = each.join(F.broadcast(words) if words.count() <= MOST_BROADCAST else words, "term", "left")
     sums = []
     for name in columns:
         own = F.col("side") == name

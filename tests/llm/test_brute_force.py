@@ -344,3 +344,18 @@ def test_toxicity_learns_from_chosen_labels_only(spark):
     assert scores["awful words"] > 0.8 and scores["kind words"] < 0.2
     flipped = labels.withColumn("toxic", F.when(toxicity.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     assert toxicity.fit_from_tables(docs, flipped, most_rows=120) == model
+
+
+def test_one_more_shard_takes_documents_only_into_itself(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    for shards in (12, 36):
+        moved = sharding.assign_shards(docs, shards).where("shard <> grown_shard").select("grown_shard").distinct().collect()
+        assert [r[0] for r in moved] == [shards]
+    with pytest.raises(ValueError):
+        sharding.assign_shards(docs, 25)
+
+
+def test_a_large_lexicon_gives_the_same_fingerprints(docs, monkeypatch):
+    small = sorted(map(str, term_prints.compare_with_edits(docs).collect()))
+    monkeypatch.setattr(term_prints, "MOST_BROADCAST", 0)
+    assert sorted(map(str, term_prints.compare_with_edits(docs).collect())) == small
