@@ -1,38 +1 @@
 """Column expressions shared by the operators and reports."""
-
-from ovenline.functions.temporal import (
-    day_of_week,
-    hour_of_day,
-    hour_window_start,
-    parse_timestamp_text,
-    timestamp_text,
-    week_of_year,
-)
-from ovenline.functions.text import distance_km, duration_min, pipe_lists, strip_quotes_and_spaces
-from ovenline.functions.tokens import (
-    any_change_label,
-    both_changes_label,
-    has_both_changes,
-    is_delivered,
-    no_exclusions,
-    no_extras,
-)
-
-__all__ = [
-    "any_change_label",
-    "both_changes_label",
-    "day_of_week",
-    "distance_km",
-    "duration_min",
-    "has_both_changes",
-    "hour_of_day",
-    "hour_window_start",
-    "is_delivered",
-    "no_exclusions",
-    "no_extras",
-    "parse_timestamp_text",
-    "pipe_lists",
-    "strip_quotes_and_spaces",
-    "timestamp_text",
-    "week_of_year",
-]
