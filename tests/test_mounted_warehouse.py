@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from ovenline.plans import refresh
+from ovenline.plans import refresh, reports
 
 JOBS = [
     refresh.full_refresh_from_folder,
+    reports.max_delivery_pizza_count,
 ]
 
 
