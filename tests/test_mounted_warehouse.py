@@ -9,6 +9,7 @@ from ovenline.plans import refresh, reports
 JOBS = [
     refresh.full_refresh_from_folder,
     reports.max_delivery_pizza_count,
+    reports.order_hour_wise,
 ]
 
 
