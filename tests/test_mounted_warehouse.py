@@ -10,6 +10,7 @@ JOBS = [
     refresh.full_refresh_from_folder,
     reports.max_delivery_pizza_count,
     reports.order_hour_wise,
+    reports.order_dayofweek,
 ]
 
 
