@@ -11,6 +11,7 @@ JOBS = [
     reports.max_delivery_pizza_count,
     reports.order_hour_wise,
     reports.order_dayofweek,
+    reports.order_with_change_nochange,
 ]
 
 
