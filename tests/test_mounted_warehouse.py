@@ -12,6 +12,7 @@ JOBS = [
     reports.order_hour_wise,
     reports.order_dayofweek,
     reports.order_with_change_nochange,
+    reports.order_with_exclusions_extras,
 ]
 
 
