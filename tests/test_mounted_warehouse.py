@@ -13,6 +13,7 @@ JOBS = [
     reports.order_dayofweek,
     reports.order_with_change_nochange,
     reports.order_with_exclusions_extras,
+    reports.pizza_order_count,
 ]
 
 
