@@ -14,6 +14,7 @@ JOBS = [
     reports.order_with_change_nochange,
     reports.order_with_exclusions_extras,
     reports.pizza_order_count,
+    reports.pizza_type_ordercount,
 ]
 
 
