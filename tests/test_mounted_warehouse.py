@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ovenline.plans import refresh, reports
+from ovenline.plans import quarantine, refresh, reports
 
 JOBS = [
     refresh.full_refresh_from_folder,
@@ -15,6 +15,7 @@ JOBS = [
     reports.order_with_exclusions_extras,
     reports.pizza_order_count,
     reports.pizza_type_ordercount,
+    quarantine.quarantine_bad_rows,
 ]
 
 
