@@ -16,6 +16,7 @@ JOBS = [
     reports.pizza_order_count,
     reports.pizza_type_ordercount,
     quarantine.quarantine_bad_rows,
+    reports.successful_order_by_runner,
 ]
 
 
