@@ -17,6 +17,7 @@ JOBS = [
     reports.pizza_type_ordercount,
     quarantine.quarantine_bad_rows,
     reports.successful_order_by_runner,
+    reports.type_pizza_delivered,
 ]
 
 
