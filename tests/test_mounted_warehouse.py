@@ -18,6 +18,7 @@ JOBS = [
     quarantine.quarantine_bad_rows,
     reports.successful_order_by_runner,
     reports.type_pizza_delivered,
+    reports.unique_customer_count,
 ]
 
 
