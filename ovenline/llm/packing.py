@@ -23,6 +23,8 @@ from ovenline.llm.tables import read_table
 
 SEQUENCE = 2048
 END = 1
+#: Documents whose token ids a worker holds before it hands them on.
+AT_ONCE = 1000
 #: A single space between two other characters always starts a new word for a byte-level tokenizer.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -77,13 +79,14 @@ def cutter(tokenizer: str, sequence: int, known_words: int) -> Callable[[Iterato
         words = word_ids(tokenizer, known_words)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = words.of_text(text) + end
-                for at in range(0, len(ids), 4 * sequence):
-                    piece = ids[at : at + 4 * sequence]
-                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            for first in range(0, len(batch), AT_ONCE):
+                docs, out = batch.iloc[first : first + AT_ONCE], []
+                for doc_id, text in zip(docs.doc_id, docs.text):
+                    ids = words.of_text(text) + end
+                    for at in range(0, len(ids), 4 * sequence):
+                        piece = ids[at : at + 4 * sequence]
+                        out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+                yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     return cut
 
@@ -116,20 +119,22 @@ def packer(sequence: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return pack
 
 
-def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096, known_words: int = 400_000) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096, known_words: int = 400_000, group_bytes: int = 1 << 25) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence`` token ids.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is a tokenizer file that every executor can
     read.  A document's ids end with id 1; a null text counts as empty and is that id alone.  Returns one row per
-    piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
-    numbers), ``doc_tokens``, ``sequence_id`` and ``offset``.  Repeated rows are packed each for
-    themselves.  Groups hold about ``group`` documents, so each leaves at most a sequence or two part
-    empty.  Each Python worker keeps the ids of the last ``known_words`` words and as many older ones, some
+    piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (the checksum of ``ids``), ``doc_tokens``,
+    ``ids`` (its token ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``.  The ``ids``
+    of a sequence's pieces, joined by ``offset``, are the sequence.  Repeated rows are packed each for
+    themselves.  Groups hold about ``group`` documents, fewer if their texts exceed ``group_bytes``, so each
+    leaves at most a sequence or two part empty.  Each Python worker keeps the ids of the last ``known_words`` words and as many older ones, some
     220 MB by default; more save time.  An empty table gives no pieces.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    groups = docs.count() // group + 1
+    columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(n // group, size // group_bytes) + 1
     pieces = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cutter(tokenizer, sequence, known_words), columns)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(packer(sequence), f"{columns}, sequence_id long, offset long")

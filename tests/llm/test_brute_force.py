@@ -199,6 +199,16 @@ def test_packing_keeps_every_id(docs, texts):
     assert sum(p.length for p in pieces) > 0.97 * 256 * (len(sequences) - 1)
 
 
+def test_packed_sequences_hold_the_tokens(docs, texts):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    found = defaultdict(list)
+    for p in sorted(packing.pack(docs, TOKENIZER, sequence=256, group_bytes=100_000).collect(), key=lambda p: p.start):
+        ids = np.frombuffer(p.ids, "<u4").tolist()
+        assert len(ids) == p.length
+        found[p.doc_id] += ids
+    assert found == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in texts.items()}
+
+
 @pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b", "it's 12 o'clock", "x \t y", "ü ¨ ́a", "<|endoftext|> a", "a  b 　c", ""])
 def test_tokens_of_words_are_those_of_the_text(text):
     words = packing.WordIds(TOKENIZER)
