@@ -50,14 +50,16 @@ def customer_return_forecast(lines: DataFrame, start: dt.date, days: int = 28, r
     before ``start`` is the probability; groups seen rarely lean towards the overall share.  Returns
     ``customer_id``, ``returned`` and ``probability``.
     """
-    visits = lines.where("customer_id IS NOT NULL AND order_time IS NOT NULL").select("customer_id", F.col("order_time").cast("date").alias("day")).distinct()
+    known = lines.where("customer_id IS NOT NULL AND order_time IS NOT NULL")
+    # One row per customer is shuffled, not one per period: the calendar bounds the number of days.
+    visits = known.groupBy("customer_id").agg(F.collect_set(F.col("order_time").cast("date")).alias("on"))
     begins = F.explode(F.array(*[F.lit(start - dt.timedelta(days=days * back)) for back in range(rounds + 1)])).alias("begin")
-    seen = visits.select("customer_id", "day", begins).where(F.col("day") < F.date_add("begin", days))
-    before = F.col("day") < F.col("begin")
-    standing = seen.groupBy("customer_id", "begin").agg(
-        F.min(F.when(before, F.datediff("begin", "day"))).alias("since"),
-        F.count_if(before & (F.col("day") >= F.date_sub("begin", 364))).alias("visits"),
-        F.max(~before).alias("returned"),
+    begin = F.col("begin")
+    standing = visits.select("customer_id", "on", begins).select(
+        "customer_id", "begin",
+        F.datediff(begin, F.array_max(F.filter("on", lambda day: day < begin))).alias("since"),
+        F.size(F.filter("on", lambda day: (day < begin) & (day >= F.date_sub(begin, 364)))).alias("visits"),
+        F.exists("on", lambda day: (day >= begin) & (day < F.date_add(begin, days))).alias("returned"),
     ).where("since IS NOT NULL")
     group = {"last": F.floor(F.log2("since") * 2).cast("int"), "often": F.floor(F.log2(F.col("visits") + 1) * 3).cast("int")}
     standing = standing.withColumns(group)

@@ -211,3 +211,11 @@ def test_overdue_list_is_corrected_by_what_arrives_later(spark, scratch):
     assert after([line(5, 5), line(3, -1)], [record(1, 12), record(1, 12), record(2, 31)]) == {2: 31, 3: 30, 5: 40}
     assert after([line(2, -10)], [record(5, 35)]) == {3: 30}
     assert after([], []) == {3: 30}
+
+
+def test_return_forecast_shuffles_customers_not_periods(spark):
+    """Made-up customers who order on one day each: a row per customer is shuffled, however many periods are looked at."""
+    lines = spark.range(1000).selectExpr("id AS customer_id", "timestamp_ntz'2022-06-01 12:00:00' AS order_time")
+    plan = forecast.customer_return_forecast(lines, START)._jdf.queryExecution().optimizedPlan().toString()
+    explode, grouping = plan.index("Generate explode"), plan.index("collect_set")
+    assert explode < grouping  # the plan lists what comes later first
