@@ -110,13 +110,13 @@ def fit(labelled: DataFrame, most_rows: int = 10_000, most_features: int = 1000,
             for text, toxic in zip(batch.text, batch.toxic):
                 held, plain = [], 0
                 for sentence in SENTENCE.findall(text):
-                    own = [place[f] for w in WORD.findall(sentence.lower()) for f in features(w) if f in place]
+                    own = sorted(place[f] for w in WORD.findall(sentence.lower()) for f in features(w) if f in place)
                     held, plain = (held + [own], plain) if own else (held, plain + 1)
                 out.append((toxic, plain, held))
             yield pd.DataFrame(out, columns=["toxic", "plain", "held"])
 
     docs = rows.select("text", "toxic").mapInPandas(locate, "toxic int, plain int, held array<array<int>>").collect()
-    return _descend(docs, names, steps)
+    return _descend(sorted(docs), names, steps)  # sums depend on the order, which differs between runs
 
 
 def _descend(docs: list, names: list[str], steps: int) -> Model:
