@@ -128,8 +128,9 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int =
     ``ids`` (its token ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``.  The ``ids``
     of a sequence's pieces, joined by ``offset``, are the sequence.  Repeated rows are packed each for
     themselves.  Groups hold about ``group`` documents, fewer if their texts exceed ``group_bytes``, so each
-    leaves at most a sequence or two part empty.  Each Python worker keeps the ids of the last ``known_words`` words and as many older ones, some
-    220 MB by default; more save time.  An empty table gives no pieces.
+    leaves at most a sequence or two part empty.  Each Python worker keeps the ids of the last
+    ``known_words`` words and as many older ones, some 220 MB by default; more save time.  An empty table
+    gives no pieces.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
