@@ -16,7 +16,9 @@ contents one uninterrupted run gives, however often the run was stopped.
 The six delivered-pizza reports share one join: the delivered lines (one row
 per pairing of a line with a delivered record) are written once to a work
 folder under the session's ``spark.checkpoint.dir`` and each report scans that
-table; the run removes the folder when it is done.
+table.  A stopped run leaves that table, once complete, for the run that resumes it.
+An uninterrupted run removes the folder when it is done; one that a stopped run left stays, as
+superseded table versions do.
 
 Staging tables are partitioned by ``load``: the refresh writes one load named
 after its run id, and :mod:`ovenline.plans.incremental` adds later batches as
@@ -25,6 +27,7 @@ further loads (see :mod:`ovenline.plans.warehouse` for the storage layout).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -41,7 +44,7 @@ from ovenline.plans.warehouse import (
     run_concurrently,
 )
 from ovenline.schemas import LIST_COLUMNS, RAW_SCHEMAS
-from ovenline.session import new_work_dir, run_token
+from ovenline.session import run_token, shared_work_root
 from ovenline.sources.tables import read_all_raw
 
 __all__ = ["DELIVERED_REPORTS", "FULL_REFRESH_SQL", "Warehouse", "full_refresh", "full_refresh_from_folder", "staged_rows"]
@@ -80,8 +83,7 @@ def full_refresh(
     ``row_count`` for the sixteen published tables.
 
     Independent tables are written by up to ``parallelism`` concurrent steps:
-    the six staging tables, then the shared join together with the four
-    reports that do not need it, then the six delivered reports.  The first
+    the six staging tables, then the ten reports, after the join that six of them share.  The first
     error cancels the run's remaining jobs and is raised.
     """
     spark = warehouse.spark
@@ -114,7 +116,13 @@ def full_refresh(
         for name in reports.PUBLISHED_REPORTS
         if not warehouse.done_in_run(warehouse.report_database, name, version)
     ]
-    work = f"{new_work_dir(spark, 'refresh')}/delivered_lines"
+    needs_join = any(name in pending for name in DELIVERED_REPORTS)
+    # The folder is named after the staging tables that are joined, so a resumed run finds what fits its own.
+    inputs = hashlib.sha256(repr((loads, sorted(bases.items()))).encode()).hexdigest()[:32]
+    joins = f"{shared_work_root(spark)}/ovenline-work/refresh/{inputs}"
+    path, fs = hadoop_path(spark, f"{joins}/*/_SUCCESS")
+    complete = [found.getPath().getParent().toString() for found in fs.globStatus(path) or []]
+    work = complete[0] if complete else f"{joins}/{run_token()}"
     shared: dict[str, DataFrame] = {}
 
     def publish(name: str) -> Callable[[], None]:
@@ -130,19 +138,15 @@ def full_refresh(
     def write_shared_join() -> None:
         # Cut the lineage of the shared join: write it once, scan it per report.
         delivered_lines(lines, deliveries).write.mode("errorifexists").parquet(work)
-        shared["paired"] = spark.read.parquet(work)
 
-    needs_join = [n for n in reports.PUBLISHED_REPORTS if n in DELIVERED_REPORTS]
-    others = [n for n in reports.PUBLISHED_REPORTS if n not in DELIVERED_REPORTS]
-    first = [publish(n) for n in others]
-    if any(n in pending for n in needs_join):
-        first.insert(0, write_shared_join)
-    try:
-        run_concurrently(spark, first, parallelism, group)
-        run_concurrently(spark, [publish(n) for n in needs_join], parallelism, group)
-    finally:
+    if needs_join:
+        if not complete:
+            run_concurrently(spark, [write_shared_join], parallelism, group)
+        shared["paired"] = spark.read.parquet(work)
+    run_concurrently(spark, [publish(name) for name in reports.PUBLISHED_REPORTS], parallelism, group)
+    if needs_join and not complete:
         # The intermediate was made by this run and nothing published reads it.
-        path, fs = hadoop_path(spark, work.rsplit("/", 1)[0])
+        path, fs = hadoop_path(spark, work)
         fs.delete(path, True)
     warehouse.finish_run(run_id)
 

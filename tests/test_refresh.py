@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ovenline.operators import reports
+from ovenline.plans import refresh
 from ovenline.plans.refresh import Warehouse, full_refresh
 from ovenline.schemas import RAW_SCHEMAS
 from ovenline.sources.tables import read_all_raw
@@ -109,3 +110,13 @@ def test_command_line_refresh_then_batch(spark, data_dir, tmp_path, capsys):
     assert printed.count("pizza_order_count") == 2
     orders = spark.table("pizza_staging.runner_orders")
     assert orders.count() == orders.select("order_id").distinct().count()
+
+
+def test_a_resumed_run_does_not_join_again(spark, raw, tmp_path, monkeypatch):
+    joins, join = [], refresh.delivered_lines
+    monkeypatch.setattr(refresh, "delivered_lines", lambda *tables: joins.append(1) or join(*tables))
+    warehouse = Warehouse(spark, str(tmp_path), "j_staging", "j_reports")
+    with pytest.raises(Stop):
+        full_refresh(raw, warehouse, run_id="day", on_published=stop_after(14), parallelism=1)
+    assert len(counts(full_refresh(raw, warehouse, run_id="day"))) == 16
+    assert len(joins) == 1
