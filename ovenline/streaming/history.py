@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenline.operators import relational as rel
+#: A batch of at most so many rows picks its orders out of the history; a larger one meets all of its range of ids.
+FEW_ROWS = 100_000
 
 
 class History:
@@ -21,13 +22,16 @@ class History:
         spark.createDataFrame([], self.schema).write.mode("append").parquet(folder)  # there is a table from the start
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store distinct rows as those of a batch, and return them as stored."""
-        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.folder)
-        return self._rows().where(F.col("batch") == batch_id).distinct()
-
-    def before(self, batch_id: int, orders: DataFrame) -> DataFrame:
-        """The rows of earlier batches that belong to the given orders."""
-        return rel.restrict_to_keys(self._rows().where(F.col("batch") < batch_id), orders, "order_id").distinct()
+        """Store distinct rows as those of a batch; return them and those of earlier batches on the same orders.
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        ``now`` tells the batch's own rows.  Rows come grouped by order, so counting or joining them by order
+        moves them no further.  Earlier rows on other orders may come along.
+        """
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.folder)
+        stored = self.spark.read.schema(self.schema).parquet(self.folder)
+        new = stored.where(F.col("batch") == batch_id)
+        n, low, high = new.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+        old = stored.where((F.col("batch") < batch_id) & F.col("order_id").between(F.lit(low), F.lit(high)))
+        if n <= FEW_ROWS:
+            old = old.join(F.broadcast(new.select("order_id").distinct()), "order_id", "left_semi").select(*stored.columns)
+        return new.union(old).repartition("order_id").distinct().withColumn("now", F.col("batch") == batch_id)

@@ -80,14 +80,12 @@ def product_contributions(batch: DataFrame, batch_id: int, history: History) ->
     ``batch`` has ``order_id``, ``pizza_id`` and ``is_line``.  Its lines meet all records so far, and its records
     the lines from before.  Equal rows are counted first, so an order with many lines is a few rows.
     """
-    new = history.add(batch.groupBy("order_id", "pizza_id", "is_line").agg(F.count("*").alias("n")), batch_id)
-    old = history.before(batch_id, new)
-
-    def pairings(lines: DataFrame, records: DataFrame) -> DataFrame:
-        handed = records.where("NOT is_line").groupBy("order_id").agg(F.sum("n").alias("times"))
-        return lines.where("is_line").join(handed, "order_id").select("pizza_id", (F.col("n") * F.col("times")).alias("count"))
-
-    return pairings(new, new.union(old)).union(pairings(old, new))
+    rows = history.add(batch.groupBy("order_id", "pizza_id", "is_line").agg(F.count("*").alias("n")), batch_id)
+    new, old = (F.sum(F.when(F.col("now") == now, F.col("n")).otherwise(0)) for now in (True, False))
+    lines = rows.where("is_line").groupBy("order_id", "pizza_id").agg(new.alias("new_lines"), old.alias("old_lines"))
+    records = rows.where("NOT is_line").groupBy("order_id").agg(new.alias("new_records"), old.alias("old_records"))
+    pairings = F.expr("new_lines * (new_records + old_records) + old_lines * new_records")
+    return lines.join(records, "order_id").select("pizza_id", pairings.alias("count")).where("count > 0")
 
 
 def window_contributions(batch: DataFrame, batch_id: int, history: History) -> DataFrame:
@@ -95,9 +93,10 @@ def window_contributions(batch: DataFrame, batch_id: int, history: History) -> D
 
     ``batch`` has ``window_start`` and ``order_id``.
     """
-    new = history.add(batch.groupBy("window_start", "order_id").agg(F.count("*").alias("pizza_count")), batch_id)
-    seen = history.before(batch_id, new).select("window_start", "order_id").distinct().withColumn("seen", F.lit(True))
-    return new.join(seen, ["window_start", "order_id"], "left").select("window_start", "pizza_count", F.col("seen").isNull().cast("bigint").alias("order_count"))
+    rows = history.add(batch.groupBy("window_start", "order_id").agg(F.count("*").alias("pizza_count")), batch_id)
+    pizzas = F.sum(F.when(F.col("now"), F.col("pizza_count"))).alias("pizza_count")
+    counted = rows.groupBy("window_start", "order_id").agg(pizzas, F.every("now").cast("bigint").alias("order_count"))
+    return counted.where("pizza_count IS NOT NULL").select("window_start", "pizza_count", "order_count")
 
 
 # ---- running queries ------------------------------------------------------------

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ovenline.operators import reports
 from ovenline.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
-from ovenline.streaming import jobs
+from ovenline.streaming import history, jobs
 from tests.conftest import normalised
 from tests.sample import DELIVERIES, LINES
 
@@ -86,13 +87,13 @@ def test_streams_resume_and_match_batch_reports(spark, tmp_path):
 
 def test_looking_back_survives_a_replayed_batch(spark, tmp_path):
     """A batch that is run again, after its history was stored but not its totals, counts once."""
-    history = jobs.History(spark, str(tmp_path / "pairs"), "order_id bigint, pizza_id bigint, is_line boolean, n bigint")
+    pairs = jobs.History(spark, str(tmp_path / "pairs"), "order_id bigint, pizza_id bigint, is_line boolean, n bigint")
     schema = "order_id bigint, pizza_id bigint, is_line boolean"
     batches = [[(1, 5, True), (1, 5, True), (2, 6, True)], [(1, None, False), (1, None, False), (3, None, False)], [(1, 7, True), (3, 5, True), (2, None, False)]]
     found = []
     for n, rows in enumerate(batches):
         for _ in range(2):
-            counts = jobs.product_contributions(spark.createDataFrame(rows, schema), n, history).groupBy("pizza_id").agg(F.sum("count"))
+            counts = jobs.product_contributions(spark.createDataFrame(rows, schema), n, pairs).groupBy("pizza_id").agg(F.sum("count"))
             found.append({r[0]: r[1] for r in counts.collect()})
     assert found == [{}, {}, {5: 4}, {5: 4}, {7: 2, 5: 1, 6: 1}, {7: 2, 5: 1, 6: 1}]
 
@@ -106,3 +107,14 @@ def test_nothing_gathers_in_the_state_store(spark, tmp_path):
     ):
         query.awaitTermination()
         assert query.recentProgress and all(not progress.stateOperators for progress in query.recentProgress)
+
+
+@pytest.mark.parametrize("contributions, schema, stored", [
+    (jobs.product_contributions, "order_id bigint, pizza_id bigint, is_line boolean", "order_id bigint, pizza_id bigint, is_line boolean, n bigint"),
+    (jobs.window_contributions, "window_start timestamp_ntz, order_id bigint", "window_start timestamp_ntz, order_id bigint, pizza_count bigint"),
+], ids=["products", "windows"])
+def test_large_batches_move_their_history_once(spark, tmp_path, monkeypatch, contributions, schema, stored):
+    monkeypatch.setattr(history, "FEW_ROWS", 0)
+    counts = contributions(spark.createDataFrame([], schema), 0, jobs.History(spark, str(tmp_path / "rows"), stored))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= plan.count("Exchange hashpartitioning(") <= 2
