@@ -31,13 +31,14 @@ def stream_pickup_facts(
 ) -> StreamingQuery:
     """Add what arrives in the two folders to the table of facts.
 
-    A batch reaches the table once, each fact once for the batch, and a query started again with the same
-    checkpoint goes on where the last one stopped.
+    A batch reaches the table once, with the earliest time and each pickup of its orders, and a query
+    started again with the same checkpoint goes on where the last one stopped.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again after a stop repeats its facts, which changes no earliest time.
-        batch.distinct().write.mode("append").parquet(facts_folder)
+        first = batch.groupBy("order_id", "pickup").agg(F.min("order_time").alias("order_time"))
+        first.select(*batch.columns).write.mode("append").parquet(facts_folder)
 
     facts = pickup_facts(read_stream(spark, lines_folder, CUSTOMER_ORDERS, files_per_batch), read_stream(spark, deliveries_folder, RUNNER_ORDERS, files_per_batch))
     writer = facts.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)

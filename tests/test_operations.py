@@ -219,3 +219,11 @@ def test_return_forecast_shuffles_customers_not_periods(spark):
     plan = forecast.customer_return_forecast(lines, START)._jdf.queryExecution().optimizedPlan().toString()
     explode, grouping = plan.index("Generate explode"), plan.index("collect_set")
     assert explode < grouping  # the plan lists what comes later first
+
+
+def test_the_lines_of_an_order_are_one_fact(spark, tmp_path):
+    lines = [(1, 7, 1, "", "", dt.datetime(2021, 1, 1, 18, minute)) for minute in range(5)]
+    spark.createDataFrame(lines, CUSTOMER_ORDERS).write.parquet(f"{tmp_path}/lines")
+    spark.createDataFrame([], RUNNER_ORDERS).write.parquet(f"{tmp_path}/deliveries")
+    pickups.stream_pickup_facts(spark, *(f"{tmp_path}/{name}" for name in ("lines", "deliveries", "checkpoint", "facts"))).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/facts").collect()] == [(1, dt.datetime(2021, 1, 1, 18), None)]
