@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -43,7 +44,8 @@ class WordIds(dict):
         self.last: dict[str, bytes | None] = {}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= self.most:
@@ -112,6 +114,7 @@ def packer(sequence: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A function that packs one group of pieces."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
+        word_ids.cache_clear()  # all documents are cut by now; the worker's memory is for packing
         group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
         bins, offsets = first_fit(group.length.to_numpy(), sequence)
         return group.assign(sequence_id=(group.group.to_numpy() << 32) + bins, offset=offsets).drop(columns="group")
@@ -119,7 +122,7 @@ def packer(sequence: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return pack
 
 
-def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096, known_words: int = 400_000, group_bytes: int = 1 << 25) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int = 4096, known_words: int = 400_000, group_bytes: int = 1 << 24) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence`` token ids.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is a tokenizer file that every executor can
@@ -129,8 +132,8 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int =
     of a sequence's pieces, joined by ``offset``, are the sequence.  Repeated rows are packed each for
     themselves.  Groups hold about ``group`` documents, fewer if their texts exceed ``group_bytes``, so each
     leaves at most a sequence or two part empty.  Each Python worker keeps the ids of the last
-    ``known_words`` words and as many older ones, some 220 MB by default; more save time.  An empty table
-    gives no pieces.
+    ``known_words`` words and as many older ones while it cuts documents, some 220 MB by default; more save
+    time.  An empty table gives no pieces.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -144,4 +147,4 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group: int =
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 2048 ids, with the tokenizer in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(read_table(spark, folder, "documents"), tokenizer, known_words=1_200_000)
+    return pack(read_table(spark, folder, "documents"), tokenizer, known_words=600_000)
