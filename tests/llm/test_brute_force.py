@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -369,3 +370,25 @@ def test_a_large_lexicon_gives_the_same_fingerprints(docs, monkeypatch):
     small = sorted(map(str, term_prints.compare_with_edits(docs).collect()))
     monkeypatch.setattr(term_prints, "MOST_BROADCAST", 0)
     assert sorted(map(str, term_prints.compare_with_edits(docs).collect())) == small
+
+
+def test_texts_of_lone_lines_are_not_stored(spark, monkeypatch):
+    """Lines of made-up words: only those that share a pair of words with another are worth comparing."""
+    rows = [(i, " ".join(f"word{i}x{j}" for j in range(12))) for i in range(50)] + [(50, " ".join(f"word0x{j}" for j in range(11)) + " end")]
+    stored, save = [], lines.WorkTables.save
+
+    def watched(tables, df, name):
+        found = save(tables, df, name)
+        stored.extend(found.select("line").collect() if "line" in found.columns else [])
+        return found
+
+    monkeypatch.setattr(lines.WorkTables, "save", watched)
+    found = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, row in found.items() if row.n_removed] == [50]
+    assert len(stored) == 2
+
+
+def test_packing_a_group_frees_the_word_table():
+    packing.word_ids(TOKENIZER, 10)
+    packing.packer(8)(pd.DataFrame({"doc_id": [1], "start": [0], "length": [3], "group": [0]}))
+    assert packing.word_ids.cache_info().currsize == 0
