@@ -80,7 +80,7 @@ def product_contributions(batch: DataFrame, batch_id: int, history: History) ->
     ``batch`` has ``order_id``, ``pizza_id`` and ``is_line``.  Its lines meet all records so far, and its records
     the lines from before.  Equal rows are counted first, so an order with many lines is a few rows.
     """
-    rows = history.add(batch.groupBy("order_id", "pizza_id", "is_line").agg(F.count("*").alias("n")), batch_id)
+    rows = history.add(batch.groupBy("order_id", "pizza_id", "is_line").agg(F.count("*").alias("n")), batch_id).distinct()
     new, old = (F.sum(F.when(F.col("now") == now, F.col("n")).otherwise(0)) for now in (True, False))
     lines = rows.where("is_line").groupBy("order_id", "pizza_id").agg(new.alias("new_lines"), old.alias("old_lines"))
     records = rows.where("NOT is_line").groupBy("order_id").agg(new.alias("new_records"), old.alias("old_records"))

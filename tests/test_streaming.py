@@ -98,6 +98,19 @@ def test_looking_back_survives_a_replayed_batch(spark, tmp_path):
     assert found == [{}, {}, {5: 4}, {5: 4}, {7: 2, 5: 1, 6: 1}, {7: 2, 5: 1, 6: 1}]
 
 
+def test_hours_count_a_replayed_batch_once(spark, tmp_path):
+    """A batch that is run again counts the same lines and orders, and its orders are known to the next batch once."""
+    seen = jobs.History(spark, str(tmp_path / "seen"), "window_start timestamp_ntz, order_id bigint, pizza_count bigint")
+    hour, later = dt.datetime(2024, 5, 1, 10), dt.datetime(2024, 5, 1, 11)
+    found = []
+    for n, rows in enumerate([[(hour, 1), (hour, 1), (hour, 2)], [(hour, 2), (hour, 3), (later, 1)]]):
+        for _ in range(2):
+            batch = spark.createDataFrame(rows, "window_start timestamp_ntz, order_id bigint")
+            sums = jobs.window_contributions(batch, n, seen).groupBy("window_start").agg(F.sum("pizza_count"), F.sum("order_count"))
+            found.append({r[0]: (r[1], r[2]) for r in sums.collect()})
+    assert found == [{hour: (3, 2)}] * 2 + [{hour: (2, 1), later: (1, 1)}] * 2
+
+
 def test_nothing_gathers_in_the_state_store(spark, tmp_path):
     for name, rows, schema in (("lines", LINES, CUSTOMER_ORDERS), ("deliveries", DELIVERIES, RUNNER_ORDERS)):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
