@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,8 +28,11 @@ AT_ONCE = 1000
 #: A single space between two other characters always starts a new word for a byte-level tokenizer.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 
-class WordIds(dict):
+
+class WordIds:
     """Token ids (as little-endian 32-bit bytes) of words, each made once while it stays in use.
 
     A word stands with the space before it.  None marks a part that is no whole word, because more
@@ -41,28 +43,38 @@ class WordIds(dict):
     def __init__(self, path: str, most: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
+        self.known: dict[str, bytes | None] = {}
         self.last: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # the ids of tokens that begin with a space
+        self.spaced[[n for token, n in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.most:
-            self.last = dict(self)
-            self.clear()
-        if word in self.last:
-            ids = self.last[word]
-        else:
-            whole = word and not word[0].isspace() and not word[-1].isspace()
-            ids = self.encode(" " + word) if whole else None
-        self[word] = ids
-        return ids
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Add words that are not in the table, all tokenized in one go: each begins at its space."""
+        new = []
+        for word in words:
+            if word in self.last:
+                self.known[word] = self.last[word]
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                new.append(word)
+            else:
+                self.known[word] = None
+        if new:
+            ids = self.encode(" " + " ".join(new))
+            bounds = [*(4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
+            self.known.update(zip(new, [ids[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
 
     def of_text(self, text: str) -> bytes:
         """The ids of a whole text, the same as from tokenizing it at once."""
         first, *rest = text.split(" ")
-        if not first or first[-1].isspace() or None in (found := list(map(self.__getitem__, rest))):
+        if len(self.known) >= self.most:
+            self.last, self.known = self.known, {}
+        if missing := set(rest).difference(self.known):
+            self.learn(missing)
+        if not first or first[-1].isspace() or None in (found := list(map(self.known.__getitem__, rest))):
             first, *rest = BETWEEN_WORDS.split(text)
             found = [self.encode(" " + part) for part in rest]
         return self.encode(first) + b"".join(found)

@@ -216,6 +216,15 @@ def test_tokens_of_words_are_those_of_the_text(text):
     assert words.of_text(text) == words.encode(text)
 
 
+def test_new_words_of_a_text_are_tokenized_together(monkeypatch):
+    words, plain, calls = packing.WordIds(TOKENIZER, most=3), packing.WordIds(TOKENIZER), []
+    monkeypatch.setattr(words, "encode", lambda text: calls.append(text) or plain.encode(text))
+    for text in ("one two three, four's <|endoftext|> five", "six two seven", "eight one nine"):
+        calls.clear()
+        assert words.of_text(text) == plain.encode(text)
+        assert len(calls) == 2  # the first word, which has no space before it, and all others
+
+
 def test_edited_texts_and_fingerprints(docs, texts):
     found = by_id(term_prints.compare_with_edits(docs))
     ids = sorted(texts, reverse=True)
