@@ -141,6 +141,7 @@ def _descend(docs: list, names: list[str], steps: int) -> Model:
         ]) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2  # Adam
         at = at - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
+    at = at.round(9)  # the last digits of such sums can differ between runs
     return Model({name: float(w) for name, w in zip(names, at) if abs(w) > 1e-3}, float(at[k]), float(at[k + 1]))
 
 
