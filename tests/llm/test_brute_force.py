@@ -397,6 +397,23 @@ def test_texts_of_lone_lines_are_not_stored(spark, monkeypatch):
     assert len(stored) == 2
 
 
+def test_texts_of_unlike_lines_with_a_common_pair_are_not_stored(spark, monkeypatch):
+    """Lines of made-up words that share a long pair: their sketches tell that only two are worth comparing."""
+    rows = [(i, "extraordinarily long-winded-words " + " ".join(f"word{i}x{j}" for j in range(12))) for i in range(50)]
+    rows.append((50, rows[0][1].replace("word0x11", "end")))
+    stored, save = set(), lines.WorkTables.save
+
+    def watched(tables, df, name):
+        found = save(tables, df, name)
+        stored.update(r.line for r in found.select("line").collect()) if "line" in found.columns else None
+        return found
+
+    monkeypatch.setattr(lines.WorkTables, "save", watched)
+    found = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, row in found.items() if row.n_removed] == [50]
+    assert stored == {rows[0][1], rows[50][1]}
+
+
 def test_packing_a_group_frees_the_word_table():
     packing.word_ids(TOKENIZER, 10)
     packing.packer(8)(pd.DataFrame({"doc_id": [1], "start": [0], "length": [3], "group": [0]}))
