@@ -81,6 +81,14 @@ def test_next_bytes_have_probabilities_that_add_up_to_one():
     assert sum(chances) == pytest.approx(1)
 
 
+def test_half_precision_numbers_are_widened_exactly():
+    halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
+    halves = halves[np.isfinite(halves)]
+    out = np.empty(len(halves), np.float32)
+    cm.widened(halves, out)
+    assert (out.view(np.int32) == halves.astype(np.float32).view(np.int32)).all()
+
+
 def test_cutting_long_texts_keeps_every_token():
     text = cm.content([b"a" * 300_000, b"b", *[b"word"] * 70_000])
     model = cm.Model(cm.Code.of(np.ones((256, 256))), np.zeros((cm.CONTEXTS, 16), np.float32), np.zeros((2, cm.CONTEXTS), np.float32))
