courier_shifts: shuffle the trips once for days and shifts

Symptom: courier_shifts shuffled many times what it reads; the trips were dealt anew for repeats, days, the join, orders and hours.
Evidence: on 2.56 million delivery records (0.03 GB) it read the table twice and wrote 811 MB and read 954 MB of shuffles, at 3017 JVM CPU seconds a GB.
Fix: trips are cut at full hours first and dealt by courier and day, where stretches of work and minutes are found together; one row a day tells which shifts cross midnight. Trips of repeated records are kept apart no longer; couriers_out_per_hour drops them where it did before, after the cut.
Effect: at 1 GB of input CPU 1540 -> 830 s, shuffle 8.63 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7443 -> 3001 s, shuffle 52.61 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 1.39 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 1446 -> 752 s, shuffle 7.97 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -10,14 +10,14 @@ from ovenline.functions.text import duration_min
 
 
 def courier_trips(deliveries: DataFrame) -> DataFrame:
-    """Distinct trips: ``runner_id``, ``order_id``, ``start`` (the pickup) and ``end``.
+    """Trips: ``runner_id``, ``order_id``, ``start`` (the pickup) and ``end``; a repeated record repeats its trip.
 
     A trip needs a courier, a real pickup time and a duration above zero.
     """
     parsed = deliveries.select("runner_id", "order_id", parse_timestamp_text("pickup_time").alias("start"), duration_min("duration").alias("minutes"))
     known = parsed.where("runner_id IS NOT NULL AND start IS NOT NULL AND minutes > 0")
     end = F.timestamp_add("MICROSECOND", F.round(F.col("minutes") * 60_000_000).cast("long"), F.col("start"))
-    return known.select("runner_id", "order_id", "start", end.alias("end")).distinct()
+    return known.select("runner_id", "order_id", "start", end.alias("end"))
 
 
 def split_by_hour(trips: DataFrame, *keep: str) -> DataFrame:
@@ -71,30 +71,31 @@ def courier_shifts(deliveries: DataFrame, rest_hours: int = 4) -> DataFrame:
     """Each courier's shifts: ``runner_id``, ``shift_start``, ``shift_end``, ``orders`` and ``minutes_out``.
 
     A trip belongs to the shift before it if it begins at most ``rest_hours`` after the end of all earlier
-    trips.  Trips are gathered within each day first, which leaves a courier a few stretches a day, and
-    those are gathered into shifts.  Minutes are counted once where trips overlap.
+    trips.  Trips are cut at full hours, so each piece lies within one day, and the pieces are dealt by courier and
+    day.  There they are gathered into stretches without a longer rest, and minutes are counted once where trips
+    overlap.  One row a day then tells which stretches continue the shift of an earlier day.
     """
     rest = F.make_dt_interval(hours=F.lit(rest_hours))
-
-    def gathered(rows: DataFrame, *within: str) -> DataFrame:
-        """Number the rows' runs: one ends where no earlier row of the group reaches within the rest time."""
-        order = Window.partitionBy(*within).orderBy("start", "end")
-        reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        begins = F.coalesce((F.col("start") > reached + rest).cast("int"), F.lit(1))
-        return rows.withColumn("_begins", begins).withColumn("run", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_begins")
-
-    trips = gathered(courier_trips(deliveries).withColumn("day", F.col("start").cast("date")), "runner_id", "day")
-    stretches = trips.groupBy("runner_id", "day", F.col("run").alias("stretch")).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    shifts = gathered(stretches, "runner_id").withColumnRenamed("run", "shift")
-    known = trips.withColumnRenamed("run", "stretch").join(shifts.select("runner_id", "day", "stretch", "shift"), ["runner_id", "day", "stretch"])
-    orders = known.select("runner_id", "shift", "order_id").distinct().groupBy("runner_id", "shift").agg(F.count("order_id").alias("orders"))
-
-    pieces = split_by_hour(known, "shift").distinct()
-    earlier = Window.partitionBy("runner_id", "hour_start").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    alone = F.timestamp_diff("MICROSECOND", F.greatest("start", F.max("end").over(earlier)), F.col("end"))
-    minutes = pieces.withColumn("alone", F.greatest(alone, F.lit(0))).groupBy("runner_id", "shift").agg((F.sum("alone") / 60_000_000).alias("minutes_out"))
-    spans = shifts.groupBy("runner_id", "shift").agg(F.min("start").alias("shift_start"), F.max("end").alias("shift_end"))
-    return spans.join(orders, ["runner_id", "shift"]).join(minutes, ["runner_id", "shift"]).select("runner_id", "shift_start", "shift_end", "orders", "minutes_out")
+    pieces = split_by_hour(courier_trips(deliveries), "order_id").withColumn("day", F.col("hour_start").cast("date")).drop("hour_start")
+
+    in_day = Window.partitionBy("runner_id", "day").orderBy("start", "end", "order_id")
+    reached = F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.col("reached").isNull() | (F.col("start") > F.col("reached") + rest)
+    stretch = F.max(F.when(begins, F.col("start"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    alone = F.greatest(F.timestamp_diff("MICROSECOND", F.greatest("start", "reached"), F.col("end")), F.lit(0))
+    worked = pieces.withColumn("reached", reached).withColumn("stretch", stretch).withColumn("alone", alone)
+
+    days = worked.groupBy("runner_id", "day").agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"), F.max("end").alias("end"))
+    by_day = Window.partitionBy("runner_id").orderBy("day")
+    days = days.withColumn("continues", F.coalesce(F.col("first") <= F.lag("end").over(by_day) + rest, F.lit(False)))
+    begun = F.when(~F.col("continues") | (F.col("last") > F.col("first")), F.col("last"))
+    shift_before = F.last(begun, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    overnight = days.withColumn("shift_before", shift_before).where("continues").select("runner_id", "day", "first", "shift_before")
+
+    # Joined on the day alone, which the pieces are dealt by already.
+    shift_start = F.when(F.col("stretch") == F.col("first"), F.col("shift_before")).otherwise(F.col("stretch"))
+    shifts = worked.join(overnight, ["runner_id", "day"], "left").groupBy("runner_id", shift_start.alias("shift_start"))
+    return shifts.agg(F.max("end").alias("shift_end"), F.count_distinct("order_id").alias("orders"), (F.sum("alone") / 60_000_000).alias("minutes_out"))
 
 
 COURIER_SHIFTS_SQL = r"""

@@ -70,6 +70,25 @@ def test_shifts_cross_midnight_and_count_overlaps_once(spark):
     assert found == [(1, at[0], at[1], 3, 50.0), (1, at[2], at[3], 1, 20.0), (2, at[0], at[4], 1, 20.0)]
 
 
+def test_shifts_of_several_days_against_plain_python(spark):
+    """Made-up trips: some last for days, orders come again, some have no number, and records are repeated."""
+    draw = random.Random(5)
+    records = [record(draw.choice([None, *range(40)]), draw.randrange(60 * 24 * 40), runner, str(draw.choice([5, 50, 200, 3000]))) for runner in (1, 1, 1, 2, 3) for _ in range(50)]
+    expected = []
+    for runner in (1, 2, 3):
+        shifts, reached = [], None
+        for start, end, order in sorted(((at := dt.datetime.fromisoformat(r[2])), at + dt.timedelta(minutes=int(r[4])), -1 if r[0] is None else r[0]) for r in records if r[1] == runner):
+            if reached is None or start > reached + dt.timedelta(hours=4):
+                shifts.append([start, end, set(), 0.0])
+            shift, reached = shifts[-1], max(start, reached or start)
+            shift[3] += max((end - reached).total_seconds() / 60, 0)
+            shift[1] = reached = max(end, reached)
+            shift[2] |= {order} - {-1}
+        expected += [(runner, start, end, len(orders), minutes) for start, end, orders, minutes in shifts]
+    found = trips.courier_shifts(spark.createDataFrame(records + records[::3], RUNNER_ORDERS)).collect()
+    assert normalised(map(tuple, found)) == normalised(expected)
+
+
 def menu(spark):
     names = spark.createDataFrame([(1, "'Meat'"), (2, " 'Plain' ")], RAW_SCHEMAS["pizza_names"])
     recipes = spark.createDataFrame([(1, "1, 2"), (1, "2,3"), (9, "3"), (2, None)], RAW_SCHEMAS["pizza_recipes"])

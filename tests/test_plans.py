@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ovenline.operators import ingredients, relational, reports
+from ovenline.operators import ingredients, relational, reports, trips
 from ovenline.sources.tables import read_all_raw
 
 
@@ -44,6 +44,13 @@ def test_per_order_counts_join_without_an_extra_exchange(tables, no_auto_broadca
     assert "TakeOrderedAndProject" in plan
 
 
+def test_shifts_deal_the_delivery_records_once(tables, no_auto_broadcast):
+    """One shuffle of the trips serves days and shifts; the others carry a row a day, an order or a shift."""
+    final = executed(trips.courier_shifts(tables["runner_orders"])).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert final.count("- Exchange hashpartitioning") == 5
+
+
 def test_hot_order_is_split_by_adaptive_execution(spark, no_auto_broadcast):
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1MB",
