@@ -31,6 +31,8 @@ COLUMNAR_FORMATS = ("parquet", "orc")
 LOAD = "load"
 # Column of the staged delivery records that orders them by arrival; hidden from readers.
 ARRIVAL = "arrival"
+# Longest list of files, some 100 bytes each, that is sent to every executor.
+MAX_BROADCAST_FILES = 100_000
 FINISHED = "finished"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.:-]+$")
 
@@ -86,7 +88,9 @@ def _table_location(spark: SparkSession, database: str, name: str) -> str | None
 def with_arrival(df: DataFrame) -> DataFrame:
     """Add ``arrival``: when the rows are staged, the place of their file by name, and their place in it.
 
-    Rows that do not come from files keep the order of their partitions.
+    The numbered files are broadcast, so the rows stay where they are read; only a list of more than
+    ``MAX_BROADCAST_FILES`` is joined by a shuffle.  Rows that do not come from files keep the order of
+    their partitions.
     """
     now = F.lit(time.time_ns() // 1_000_000).alias("at")
     try:
@@ -95,6 +99,7 @@ def with_arrival(df: DataFrame) -> DataFrame:
         return df.withColumn(ARRIVAL, F.struct(now, F.lit(0).alias("file"), F.monotonically_increasing_id().alias("row")))
     number = F.row_number().over(Window.orderBy("_file")).alias("_number")  # one row per file
     files = placed.select("_file").distinct().select("_file", number)
+    files = F.broadcast(files) if len(df.inputFiles()) <= MAX_BROADCAST_FILES else files.hint("merge")
     arrival = F.struct(now, F.col("_number").alias("file"), F.col("_row").alias("row"))
     return placed.join(files, "_file").select(*df.columns, arrival.alias(ARRIVAL))
 

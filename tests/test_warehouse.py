@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from ovenline.plans import warehouse as storage
 from ovenline.plans.incremental import apply_batch
 from ovenline.plans.refresh import full_refresh
 from ovenline.plans.staging import register_staging_tables, stage_tables
@@ -83,6 +84,18 @@ def test_last_arrival_wins_over_files_and_batches(spark, tmp_path, raw):
     assert [r.runner_id for r in upsert_deliveries(warehouse, none).collect()] == [3]
 
 
+def test_records_stay_where_they_are_read_while_their_files_are_numbered(spark, tmp_path, monkeypatch):
+    for name, first in (("b c", 10), ("a%20", 0)):
+        spark.range(first, first + 3).coalesce(1).write.parquet(str(tmp_path / name))
+    records = spark.read.parquet(str(tmp_path / "b c"), str(tmp_path / "a%20"))
+    expected = [(1, row, row) for row in range(3)] + [(2, row, 10 + row) for row in range(3)]
+    for longest, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+        monkeypatch.setattr(storage, "MAX_BROADCAST_FILES", longest)
+        numbered = storage.with_arrival(records)
+        assert join in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.arrival.file, r.arrival.row, r.id) for r in numbered.collect()) == expected
+
+
 def test_text_staging_leaves_the_warehouse_alone(spark, raw, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "wh"))
     full_refresh(raw, warehouse, run_id="day")
