@@ -324,18 +324,19 @@ PUBLISHED_REPORTS = (
 
 
 def published_reports(
-    lines: DataFrame, deliveries: DataFrame, paired: DataFrame | None = None
+    lines: DataFrame, deliveries: DataFrame, paired: DataFrame | None = None, customers: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """The ten published reports as plans, keyed by table name.
 
     ``paired`` may pass delivered lines that were already materialised, so the
-    six delivered reports share one join.
+    six delivered reports share one join; ``customers`` a table of these lines' customers, such as the
+    per-customer product report, which is far shorter than the lines.
     """
     if paired is None:
         paired = delivered_lines(lines, deliveries)
     return {
         "pizza_order_count": pizza_order_count(lines),
-        "unique_customer_count": unique_customer_count(lines),
+        "unique_customer_count": unique_customer_count(lines if customers is None else customers),
         "successful_order_by_runner": successful_order_by_runner(deliveries),
         "type_pizza_delivered": delivered_by_product(paired),
         "pizza_type_ordercount": pizza_type_ordercount(lines),

@@ -70,15 +70,17 @@ def merge_sums(previous: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
     return merged.select(*previous.columns)
 
 
-def _new_customers(lines: DataFrame, prior: Sequence[str], new: str) -> DataFrame:
+def _new_customers(lines: DataFrame, prior: Sequence[str], new: str, customers: DataFrame | None = None) -> DataFrame:
     """One row: distinct customers of load ``new`` (null as a value) not in loads ``prior``.
 
-    Old lines are reduced to distinct customers first, map-side, so no join sees a customer's many
-    lines; only the batch's customers are then looked for.
+    ``customers`` may pass a table of the customers of ``prior``.  Without it, old lines are reduced to
+    distinct customers first, map-side, so no join sees a customer's many lines; only the batch's
+    customers are then looked for.
     """
+    old = _loads(lines, prior) if customers is None else customers
     batch = _loads(lines, [new]).select("customer_id").distinct()
     seen = (
-        rel.restrict_to_keys(_loads(lines, prior).select("customer_id").distinct(), batch, "customer_id", null_safe=True)
+        rel.restrict_to_keys(old.select("customer_id").distinct(), batch, "customer_id", null_safe=True)
         .withColumnRenamed("customer_id", "s")
     )
     unseen = batch.join(seen, F.col("customer_id").eqNullSafe(F.col("s")), "left_anti")
@@ -93,17 +95,19 @@ def updated_report(
     prior: Sequence[str],
     new: str,
     paired: DataFrame | None = None,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Report ``name`` over loads ``prior + [new]``, from its version over ``prior``.
 
     ``lines`` and ``deliveries`` are the staging tables with their ``load``
-    column; ``paired`` may pass :func:`new_pairings` already materialised.
+    column; ``paired`` may pass :func:`new_pairings` already materialised, and ``customers`` a table of
+    the customers of ``prior``.
     """
     if name == "pizza_order_count":
         both = previous.unionByName(reports.pizza_order_count(_loads(lines, [new])))
         return both.agg(F.sum("count").cast("bigint").alias("count"))
     if name == "unique_customer_count":
-        both = previous.unionByName(_new_customers(lines, prior, new))
+        both = previous.unionByName(_new_customers(lines, prior, new, customers))
         return both.agg(F.sum("unique_customer_count").cast("bigint").alias("unique_customer_count"))
     if name == "successful_order_by_runner":
         return merge_sums(previous, reports.successful_order_by_runner(_loads(deliveries, [new])), ["runner_id"])
@@ -203,9 +207,14 @@ def apply_batch(
                     new_pairings(lines, deliveries, list(prior), load).write.parquet(f"{work}/pairings")
                     paired = spark.read.parquet(f"{work}/pairings")
 
-                def update(name: str, prior=prior, load=load, paired=paired) -> None:
+                # The report with a row per customer, as it is before this load joins it.
+                customers = None
+                if "pizza_type_ordercount" in names:
+                    customers = warehouse.table(warehouse.report_database, "pizza_type_ordercount")
+
+                def update(name: str, prior=prior, load=load, paired=paired, customers=customers) -> None:
                     previous = warehouse.table(warehouse.report_database, name)
-                    result = updated_report(name, previous, lines, deliveries, list(prior), load, paired)
+                    result = updated_report(name, previous, lines, deliveries, list(prior), load, paired, customers)
                     warehouse.publish(
                         warehouse.report_database, "reports", name, result, run_token(), [*prior, load], bases
                     )

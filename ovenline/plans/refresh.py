@@ -128,13 +128,21 @@ def full_refresh(
     def publish(name: str) -> Callable[[], None]:
         def step() -> None:
             if name in pending:
-                plan = reports.published_reports(lines, deliveries, shared.get("paired"))[name]
+                customers = None
+                if name == "unique_customer_count" and warehouse.reflects("pizza_type_ordercount", loads, bases):
+                    customers = warehouse.table(warehouse.report_database, "pizza_type_ordercount")
+                plan = reports.published_reports(lines, deliveries, shared.get("paired"), customers)[name]
                 warehouse.publish(warehouse.report_database, "reports", name, plan, version, loads, bases)
             if on_published:
                 on_published(name)
 
         return step
 
+    def publish_customers() -> None:
+        # Customers are counted from the report that has a row for each.
+        publish("pizza_type_ordercount")()
+        publish("unique_customer_count")()
+
     def write_shared_join() -> None:
         # Cut the lineage of the shared join: write it once, scan it per report.
         delivered_lines(lines, deliveries).write.mode("errorifexists").parquet(work)
@@ -143,7 +151,8 @@ def full_refresh(
         if not complete:
             run_concurrently(spark, [write_shared_join], parallelism, group)
         shared["paired"] = spark.read.parquet(work)
-    run_concurrently(spark, [publish(name) for name in reports.PUBLISHED_REPORTS], parallelism, group)
+    others = [name for name in reports.PUBLISHED_REPORTS if name not in ("pizza_type_ordercount", "unique_customer_count")]
+    run_concurrently(spark, [publish_customers, *map(publish, others)], parallelism, group)
     if needs_join and not complete:
         # The intermediate was made by this run and nothing published reads it.
         path, fs = hadoop_path(spark, work)

@@ -235,6 +235,10 @@ class Warehouse:
         pairs = [line[5:].split("=", 1) for line in self._marker(database, name) if line.startswith("base:")]
         return {table: where for table, where in pairs}
 
+    def reflects(self, name: str, loads: Sequence[str], bases: Mapping[str, str]) -> bool:
+        """True when a report was computed from exactly these loads of these staging table versions."""
+        return set(self.loads_of(self.report_database, name)) == set(loads) and self.bases_of(self.report_database, name) == bases
+
     def fact_bases(self) -> dict[str, str]:
         """Current locations of the line and delivery staging tables.
 

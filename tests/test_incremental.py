@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ovenline.operators import reports
+from ovenline.plans import incremental
 from ovenline.plans.incremental import apply_batch
 from ovenline.plans.refresh import Warehouse, full_refresh
 from ovenline.schemas import RAW_SCHEMAS
@@ -60,6 +61,26 @@ def test_batch_applied_twice_equals_rebuild(spark, tmp_path, rebuilt):
     assert contents(spark, "ib_reports") == rebuilt[1]
 
 
+def test_customers_are_counted_without_reading_old_lines(spark, tmp_path, rebuilt, monkeypatch):
+    read, publish = [], Warehouse.publish
+
+    def noted(self, database, layer, name, df, *more):
+        if name == "unique_customer_count":
+            read.append({file.split(f"{tmp_path}/")[1].rsplit("/", 2)[0] for file in df.inputFiles()})
+        return publish(self, database, layer, name, df, *more)
+
+    monkeypatch.setattr(Warehouse, "publish", noted)
+    # The report that names the customers is replaced before they are counted.
+    monkeypatch.setattr(incremental, "run_concurrently", lambda spark, steps, *_: [step() for step in reversed(steps)])
+    warehouse = Warehouse(spark, str(tmp_path), "iu_staging", "iu_reports")
+    full_refresh(tables(spark, LINES, DELIVERIES), warehouse, run_id="day-1")
+    apply_batch(tables(spark, BATCH_LINES, BATCH_DELIVERIES), warehouse, "day-2")
+    assert read == [{"reports/pizza_type_ordercount"}, {"reports/pizza_type_ordercount", "reports/unique_customer_count", "loads/customer_orders"}]
+    found = warehouse.table("iu_reports", "unique_customer_count").first()[0]
+    assert found == len({customer for _, customer, *_ in LINES + BATCH_LINES})
+    assert contents(spark, "iu_reports") == rebuilt[1]
+
+
 def test_two_batches_in_any_split_equal_rebuild(spark, tmp_path, rebuilt):
     warehouse = Warehouse(spark, str(tmp_path), "i2_staging", "i2_reports")
     full_refresh(tables(spark, LINES[:5], DELIVERIES[:3]), warehouse, run_id="day-1")
